@@ -25,10 +25,27 @@ def _finite(x: Column) -> Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
 
 
+def finite_or_null(x: Column) -> Column:
+    """The double itself when finite; null for NaN and infinities."""
+    return F.when(_finite(x), x)
+
+
 def plain_decimal_text(s: Column) -> Column:
-    """Double of a string column when it is a plain finite decimal, else null."""
+    """Double of a string column when it is a plain finite decimal, else null.
+
+    The pattern excludes NaN and infinity words, so only overflow (such as `1e400`) can
+    make the cast infinite.
+    """
     d = F.when(s.rlike(PLAIN_DECIMAL), s.try_cast("double"))
-    return F.when(_finite(d), d)
+    return F.when(F.abs(d) != F.lit(float("inf")), d)
+
+
+def is_number_type(t: Column) -> Column:
+    """True when a variant type name is a JSON number type."""
+    cond = F.lit(False)
+    for p in NUMBER_PREFIXES:
+        cond = cond | t.startswith(p)
+    return cond
 
 
 def variant_type(v: Column) -> Column:

@@ -23,6 +23,7 @@ from candlekeep.sinks.tables import (
 from candlekeep.sources.candle_pages import (
     CANDLE_ROW_COLUMNS, REJECT_COLUMNS, accepted_elements, build_candle_rows, candle_rows,
     check_pages, decode_candles, distinct_candle_rows, distinct_rejects, epoch_conversions,
+    page_verdicts,
     request_intervals,
 )
 
@@ -98,7 +99,7 @@ def replayed_pages(spark: SparkSession, root: str) -> DataFrame:
         )
         .where(F.col("deliveries") > 1)
     )
-    verdicts = check_pages(pages.join(stats.select("request_id"), "request_id", "left_semi"))
+    verdicts = page_verdicts(check_pages(pages.join(stats.select("request_id"), "request_id", "left_semi")))
     accepted = (
         verdicts.where(F.col("reason").isNull())
         .groupBy("request_id").agg(F.countDistinct("page_id").alias("accepted"))
@@ -113,15 +114,15 @@ def first_history_page(spark: SparkSession, root: str) -> DataFrame:
     """Candles of the earliest cold-start probe window that returned any, per series."""
     pages = Tables(spark, root).candle_pages.where(F.col("window_idx").isNotNull())
     series = ["market", "symbol", "interval_label"]
-    accepted = check_pages(pages).where(F.col("reason").isNull())
     firsts = (
-        accepted.where(F.size("elements") > 0)
+        page_verdicts(check_pages(pages))
+        .where(F.col("reason").isNull() & (F.col("n_elements") > 0))
         .groupBy(*series).agg(F.min("window_idx").alias("window_idx"))
     )
-    chosen = accepted.join(firsts, [*series, "window_idx"], "left_semi")
-    rows = candle_rows(accepted_elements(chosen)).join(
-        chosen.select("page_id", "interval_label", "window_idx").dropDuplicates(["page_id"]), "page_id"
-    )
+    # Only the pages of each series' first window are decoded into candles; the join is on
+    # the compact per-series table, so the bodies are not shuffled.
+    chosen = pages.join(firsts, [*series, "window_idx"], "left_semi")
+    rows = candle_rows(accepted_elements(check_pages(chosen)), extra=["interval_label", "window_idx"])
     return rows.dropDuplicates(["page_id", "pos"]).select(
         "market", "symbol", "interval_label", "window_idx", "page_id", "pos", "start_time", "interval_ms",
         *CANDLE_VALUES,

@@ -10,22 +10,26 @@ from candlekeep.sources.tables import table_path
 from candlekeep.streaming.ingest import run_to_end, start_table, stored_table
 
 
-def stream_folder(spark: SparkSession, root: str, landing: str, job: str) -> DataFrame:
-    """Start a candle table from the folder's bars and stream the pages under `landing` into it."""
+def stream_folder(spark: SparkSession, root: str, job: str) -> DataFrame:
+    """Start a candle table from the folder's bars and stream the folder's landed pages into it.
+
+    The table folder is the landing folder; only the candle page files are streamed.
+    """
     t = Tables(spark, root)
     run_dir = t.run_dir(job)
     table = f"{run_dir}/candles"
     start_table(t.bars, table)
-    run_to_end(spark, landing, table, f"{run_dir}/checkpoint", f"{run_dir}/quarantine")
+    run_to_end(spark, root, table, f"{run_dir}/checkpoint", f"{run_dir}/quarantine",
+               file_glob=table_path("", "candle_pages").lstrip("/"))
     return stored_table(spark, table)
 
 
 def stream_candle_pages(spark: SparkSession, root: str) -> DataFrame:
     """The stored candle table after streaming every landed page into a copy of bars."""
-    return stream_folder(spark, root, table_path(root, "candle_pages"), "stream_candle_pages").select(*BARS_COLUMNS)
+    return stream_folder(spark, root, "stream_candle_pages").select(*BARS_COLUMNS)
 
 
 def stream_revisions(spark: SparkSession, root: str) -> DataFrame:
     """As `stream_candle_pages`, keeping each candle's revision order columns."""
-    out = stream_folder(spark, root, table_path(root, "candle_pages"), "stream_revisions")
+    out = stream_folder(spark, root, "stream_revisions")
     return out.select(*SERIES_KEY, "start_time", *CANDLE_VALUES, "fetched_at", "page_id", "pos")

@@ -25,7 +25,7 @@ from candlekeep.schemas import BARS_COLUMNS, CANDLE_KEY, CANDLE_VALUES, SERIES_K
 from candlekeep.sinks.tables import (
     append_upsert_log, read_candle_table, upsert_candle_table, with_day, write_clustered,
 )
-from candlekeep.sources.candle_pages import check_pages, decode_candles
+from candlekeep.sources.candle_pages import check_pages, decode_candles, page_verdicts
 
 RESUME_COLUMNS = ["source", "market", "symbol", "interval_ms", "resume_time", "is_cold"]
 WINDOW_COLUMNS = [*SERIES_KEY, "window_idx", "from_time", "to_time"]
@@ -215,11 +215,11 @@ def ingest_run_report(spark: SparkSession, root: str) -> DataFrame:
         grid.select(F.col("symbol"), F.col("label").alias("interval_label")).distinct(),
         ["symbol", "interval_label"], "left_semi",
     )
-    checked = check_pages(pages).dropDuplicates(["page_id"])
-    page_stats = checked.groupBy("market", "symbol", "interval_label").agg(
+    verdicts = page_verdicts(check_pages(pages)).dropDuplicates(["page_id"])
+    page_stats = verdicts.groupBy("market", "symbol", "interval_label").agg(
         F.count(F.lit(1)).alias("_pages"),
         F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejected"),
-        F.count(F.when(F.col("reason").isNull() & (F.size("elements") > 0), 1)).alias("_nonempty"),
+        F.count(F.when(F.col("reason").isNull() & (F.col("n_elements") > 0), 1)).alias("_nonempty"),
     )
     rows, _ = decode_candles(pages)
     versions = latest_candle_versions(rows)

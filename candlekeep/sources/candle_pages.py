@@ -20,8 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlekeep.functions.epochs import ms_rounded_to_second, ms_truncated_to_second
-from candlekeep.functions.numbers import is_json_number, json_integer, json_number_or_decimal_text
+from candlekeep.functions.numbers import (
+    INTEGER_TYPES, finite_or_null, is_json_number, is_number_type, json_number_or_decimal_text,
+    plain_decimal_text,
+)
 from candlekeep.functions.text import is_blank
+from candlekeep.sources.tables import spread
 
 PAGE_COLUMNS = [
     "page_id", "request_id", "market", "symbol", "interval_label", "window_idx",
@@ -38,14 +42,40 @@ REJECT_COLUMNS = ["page_id", "market", "symbol", "interval_label", "fetched_at",
 PRICE_POSITIONS = [1, 2, 3, 4, 5]
 
 
+def _item_value(x: Column) -> Column:
+    """One item read once: `int` when it is a JSON integer, `num` when it is a finite number
+    or a plain-decimal string; both null otherwise."""
+    t = F.schema_of_variant(x)
+    return F.struct(
+        F.when(t.isin(INTEGER_TYPES), F.try_variant_get(x, "$", "bigint")).alias("int"),
+        F.when(is_number_type(t), finite_or_null(F.try_variant_get(x, "$", "double")))
+        .when(t == "STRING", plain_decimal_text(F.try_variant_get(x, "$", "string")))
+        .alias("num"),
+    )
+
+
+def _parsed_items(e: Column) -> Column:
+    """The items of one page element, each converted exactly once.
+
+    Lambdas of higher-order functions are evaluated without common-subexpression
+    elimination, so every item is converted once here and the checks below only read the
+    fields of these structs. Items after the trade count are ignored and not converted.
+    """
+    return F.transform(
+        F.try_variant_get(e, "$", "array<variant>"),
+        lambda x, i: F.when(i <= 8, _item_value(x)).otherwise(F.struct(
+            F.lit(None).cast("bigint").alias("int"), F.lit(None).cast("double").alias("num"))),
+    )
+
+
 def _element(items: Column, symbol: Column) -> Column:
-    """Parsed fields and first failing check of one page element (an array of variants)."""
+    """Parsed fields and first failing check of one page element (an array of parsed items)."""
     size_ok = items.isNotNull() & (F.size(items) == 12)
-    open_ms = json_integer(F.get(items, 0))
-    close_ms = json_integer(F.get(items, 6))
-    prices = [json_number_or_decimal_text(F.get(items, k)) for k in PRICE_POSITIONS]
-    bv = json_number_or_decimal_text(F.get(items, 7))
-    n = json_integer(F.get(items, 8))
+    open_ms = F.get(items, 0)["int"]
+    close_ms = F.get(items, 6)["int"]
+    prices = [F.get(items, k)["num"] for k in PRICE_POSITIONS]
+    bv = F.get(items, 7)["num"]
+    n = F.get(items, 8)["int"]
     open_sec = ms_truncated_to_second(open_ms)
     close_sec = ms_rounded_to_second(close_ms)
     any_bad_price = F.lit(False)
@@ -78,17 +108,18 @@ def check_pages(pages: DataFrame) -> DataFrame:
 
     Adds `elements` (parsed element structs, null unless the body is a JSON array),
     `reason` (null for an accepted page) and `bad_pos` (index of the first failing element).
+    Everything is one narrow projection per page: no shuffle, whatever the page sizes.
     """
-    parsed = pages.select(*PAGE_COLUMNS, "body", F.try_parse_json("body").alias("_v"))
+    parsed = spread(pages).select(*PAGE_COLUMNS, "body", F.try_parse_json("body").alias("_v"))
     arr = F.try_variant_get("_v", "$", "array<variant>")
-    elements = F.transform(
-        arr, lambda e: _element(F.try_variant_get(e, "$", "array<variant>"), F.col("symbol"))
-    )
     staged = parsed.select(
         *PAGE_COLUMNS,
         (F.col("body").isNull() | F.col("http_status").isNull() | (F.col("http_status") != 200)).alias("_fetch_bad"),
         F.col("_v").isNull().alias("_json_bad"),
-        elements.alias("elements"),
+        F.transform(arr, _parsed_items).alias("_items"),
+    ).select(
+        *PAGE_COLUMNS, "_fetch_bad", "_json_bad",
+        F.transform("_items", lambda items: _element(items, F.col("symbol"))).alias("elements"),
     )
     first_bad = F.array_position(F.transform("elements", lambda x: x["reason"].isNotNull()), True)
     with_first = staged.withColumn("_first_bad", first_bad)
@@ -105,18 +136,43 @@ def check_pages(pages: DataFrame) -> DataFrame:
     return with_first.select(*PAGE_COLUMNS, "elements", reason.alias("reason"), bad_pos.alias("bad_pos"))
 
 
+# Page verdicts gate generators rather than filters. A filter on the verdict would be pushed
+# below the projection that parses the body, with the parse substituted into it, so Spark
+# would parse every body once more for each reference; a generator's output cannot be
+# pushed through, so each body is parsed exactly once.
+
+
 def accepted_elements(checked: DataFrame) -> DataFrame:
     """Exploded elements of accepted pages: page columns plus `pos` and the element struct `e`."""
-    return (
-        checked.where(F.col("reason").isNull())
-        .select(*PAGE_COLUMNS, F.posexplode("elements").alias("pos", "e"))
+    return checked.select(
+        *PAGE_COLUMNS,
+        F.posexplode(F.when(F.col("reason").isNull(), F.col("elements"))).alias("pos", "e"),
+    )
+
+
+def page_verdicts(checked: DataFrame) -> DataFrame:
+    """One compact row per page row: page columns, `reason`, `bad_pos` and `n_elements`.
+
+    `n_elements` is the number of elements of a readable array body, else null.
+    """
+    verdict = F.struct(
+        F.col("reason").alias("reason"),
+        F.col("bad_pos").alias("bad_pos"),
+        F.size("elements").alias("n_elements"),
     )
+    return checked.select(*PAGE_COLUMNS, F.inline(F.array(verdict)))
+
+
+def refused_pages(checked: DataFrame) -> DataFrame:
+    """Page rows refused by decoding, with the first reason and failing element."""
+    return page_verdicts(checked).where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
-def candle_rows(elements: DataFrame) -> DataFrame:
-    """Typed candle rows of exploded accepted elements."""
+def candle_rows(elements: DataFrame, extra: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """Typed candle rows of exploded accepted elements, plus the page columns in `extra`."""
     e = F.col("e")
     return elements.select(
+        *extra,
         "page_id",
         F.col("pos").cast("int").alias("pos"),
         "fetched_at",
@@ -138,7 +194,7 @@ def decode_candles(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     checked = check_pages(pages)
     rows = candle_rows(accepted_elements(checked))
-    rejects = checked.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+    rejects = refused_pages(checked)
     return rows, rejects
 
 

@@ -21,3 +21,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if name not in TABLES:
         raise ValueError(f"unknown table {name!r}; known: {sorted(TABLES)}")
     return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows round-robin over the cluster when the scan gives too few tasks.
+
+    Decoding JSON bodies is CPU-bound. A landing folder of many files already gives one task
+    per file split and is left alone; a few large unsplittable files (one row group each)
+    would otherwise put all the parsing on a handful of cores.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

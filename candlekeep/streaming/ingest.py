@@ -58,15 +58,19 @@ def apply_pages(spark: SparkSession, pages: DataFrame, table_path: str, quaranti
 
 
 def stream_ingest(spark: SparkSession, landing: str, table_path: str, checkpoint: str, quarantine_path: str,
-                  trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the streaming ingest of the page files landing under `landing`.
+                  trigger: dict | None = None, max_files_per_trigger: int | None = None,
+                  file_glob: str | None = None) -> StreamingQuery:
+    """Start the streaming ingest of the page files landing in the folder `landing`.
 
     `trigger` is passed to `DataStreamWriter.trigger` (default: every 30 seconds, the
     service's poll period); `{"availableNow": True}` drains what has landed and stops.
+    `file_glob` keeps only matching file names, for a landing folder shared with other tables.
     """
     reader = spark.readStream.schema(CANDLE_PAGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     pages = reader.parquet(landing)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
@@ -81,10 +85,11 @@ def stream_ingest(spark: SparkSession, landing: str, table_path: str, checkpoint
 
 
 def run_to_end(spark: SparkSession, landing: str, table_path: str, checkpoint: str, quarantine_path: str,
-               max_files_per_trigger: int | None = None) -> None:
+               max_files_per_trigger: int | None = None, file_glob: str | None = None) -> None:
     """Process everything that has landed, then stop."""
     q = stream_ingest(spark, landing, table_path, checkpoint, quarantine_path,
-                      trigger={"availableNow": True}, max_files_per_trigger=max_files_per_trigger)
+                      trigger={"availableNow": True}, max_files_per_trigger=max_files_per_trigger,
+                      file_glob=file_glob)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
