@@ -22,8 +22,8 @@ from candlekeep.sinks.tables import (
 )
 from candlekeep.sources.candle_pages import (
     CANDLE_ROW_COLUMNS, REJECT_COLUMNS, accepted_elements, build_candle_rows, candle_rows,
-    check_pages, decode_candles, distinct_candle_rows, distinct_rejects, epoch_conversions,
-    page_verdicts,
+    DECODED_PAGES_SQL, check_pages, decode_candles, distinct_candle_rows, distinct_rejects,
+    epoch_conversions, page_verdicts,
     request_intervals,
 )
 
@@ -194,3 +194,77 @@ def write_clustered_bars(spark: SparkSession, root: str) -> DataFrame:
     path = f"{t.run_dir('write_clustered')}/candles"
     write_clustered(t.bars, path)
     return read_candle_table(spark, path).select(*BARS_COLUMNS, "day")
+
+
+# Reference SQL (DuckDB, over views named after the tables) stating what each job returns.
+
+DECODE_CANDLE_PAGES_SQL = "WITH" + DECODED_PAGES_SQL + """
+SELECT page_id, pos, fetched_at, market, symbol, interval_ms, start_time, o, h, l, c, v, bv, n FROM elements
+"""
+
+CANDLE_PAGE_REJECTS_SQL = "WITH" + DECODED_PAGES_SQL + """
+SELECT page_id, market, symbol, interval_label, fetched_at, reason, bad_pos FROM verdicts WHERE reason IS NOT NULL
+"""
+
+_LATEST_VERSIONS_CTE = """,
+versions AS (
+  SELECT market, symbol, interval_ms, start_time, o, h, l, c, v, bv, n, fetched_at, page_id, pos
+  FROM (SELECT *, row_number() OVER (PARTITION BY market, symbol, interval_ms, start_time
+                                     ORDER BY fetched_at DESC, page_id DESC, pos DESC) AS rk
+        FROM elements)
+  WHERE rk = 1
+)"""
+
+LATEST_CANDLE_VERSIONS_SQL = "WITH" + DECODED_PAGES_SQL + _LATEST_VERSIONS_CTE + """
+SELECT market, symbol, interval_ms, start_time, o, h, l, c, v, bv, n, fetched_at, page_id FROM versions
+"""
+
+CONVERT_EPOCHS_SQL = "WITH" + DECODED_PAGES_SQL + """
+SELECT page_id, pos, open_ms, close_ms,
+       TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_milliseconds(open_ms) AS open_exact,
+       TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_milliseconds(close_ms) AS close_exact,
+       TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_milliseconds(open_ms - open_ms % 1000) AS open_sec,
+       TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_milliseconds((close_ms + 500) - (close_ms + 500) % 1000) AS close_sec,
+       open_ms AS back_ms
+FROM elements
+"""
+
+LATE_PAGES_SQL = """
+SELECT DISTINCT page_id, market, symbol, interval_label, to_time, fetched_at,
+       (epoch_us(fetched_at) - epoch_us(to_time)) / 3600000000.0 AS lag_hours
+FROM candle_pages
+WHERE epoch_us(fetched_at) - epoch_us(to_time) > 24 * 3600000000
+"""
+
+NORMALIZE_INTERVALS_SQL = """
+SELECT page_id, from_time AS start_time,
+       CASE WHEN reason IS NULL THEN epoch_ms(to_time) - epoch_ms(from_time) END AS interval_ms, reason
+FROM (SELECT DISTINCT page_id, from_time, to_time,
+             CASE WHEN from_time IS NULL OR to_time IS NULL
+                       OR from_time = TIMESTAMPTZ '1970-01-01 00:00:00+00'
+                       OR to_time = TIMESTAMPTZ '1970-01-01 00:00:00+00' THEN 'unset'
+                  WHEN from_time > to_time THEN 'reversed' END AS reason
+      FROM candle_pages)
+"""
+
+REPLAYED_PAGES_SQL = "WITH" + DECODED_PAGES_SQL + """
+SELECT r.request_id, deliveries, pages, deliveries - pages AS replays, first_fetch, last_fetch,
+       (SELECT count(DISTINCT v.page_id) FROM verdicts v WHERE v.request_id = r.request_id AND v.reason IS NULL)
+         AS accepted
+FROM (SELECT request_id, count(*) AS deliveries, count(DISTINCT page_id) AS pages,
+             min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch
+      FROM candle_pages GROUP BY request_id HAVING count(*) > 1) r
+"""
+
+FIRST_HISTORY_PAGE_SQL = "WITH" + DECODED_PAGES_SQL + """,
+firsts AS (
+  SELECT market, symbol, interval_label, min(window_idx) AS window_idx FROM verdicts
+  WHERE reason IS NULL AND window_idx IS NOT NULL AND n_elements > 0
+  GROUP BY market, symbol, interval_label
+)
+SELECT e.market, e.symbol, e.interval_label, e.window_idx, page_id, pos, start_time, interval_ms,
+       o, h, l, c, v, bv, n
+FROM elements e JOIN firsts f
+  ON e.market = f.market AND e.symbol = f.symbol AND e.interval_label = f.interval_label
+ AND e.window_idx = f.window_idx
+"""

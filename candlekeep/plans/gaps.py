@@ -72,3 +72,48 @@ def backfill_gaps(spark: SparkSession, root: str, settings: Settings = DEFAULT)
 def gaps_after_backfill(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Holes that remain after a backfill from the archive."""
     return gap_ops.find_gaps(backfill(spark, Tables(spark, root), settings))
+
+
+# Reference SQL (DuckDB, over views named after the tables) stating what each gap job returns.
+
+_GAPS_CTE = """
+gaps AS (
+  SELECT market, symbol, interval_ms, start_time + to_milliseconds(interval_ms) AS gap_start, nxt AS gap_end
+  FROM (SELECT market, symbol, interval_ms, start_time,
+               lead(start_time) OVER (PARTITION BY market, symbol, interval_ms ORDER BY start_time) AS nxt
+        FROM {table})
+  WHERE nxt IS NOT NULL AND start_time + to_milliseconds(interval_ms) < nxt
+)"""
+
+_CHUNKS_CTE = """
+chunks AS (
+  SELECT market, symbol, interval_ms, gap_start, CAST(k AS INTEGER) AS chunk_idx,
+         gap_start + to_milliseconds(490 * interval_ms * k) AS from_time,
+         least(gap_start + to_milliseconds(490 * interval_ms * k + 500 * interval_ms), gap_end) AS to_time
+  FROM (SELECT *, unnest(range(CAST(ceil((epoch_us(gap_end) - epoch_us(gap_start))
+                                          / (490000.0 * interval_ms)) AS BIGINT))) AS k
+        FROM gaps)
+)"""
+
+FIND_GAPS_SQL = "WITH" + _GAPS_CTE.format(table="bars") + "\nSELECT * FROM gaps"
+
+FIND_GAPS_POOLED_SQL = """
+SELECT market, interval_ms, start_time + to_milliseconds(interval_ms) AS gap_start, nxt AS gap_end
+FROM (SELECT market, interval_ms, start_time,
+             lead(start_time) OVER (PARTITION BY market, interval_ms ORDER BY start_time) AS nxt
+      FROM bars)
+WHERE nxt IS NOT NULL AND start_time + to_milliseconds(interval_ms) < nxt
+"""
+
+CHUNK_RANGES_SQL = "WITH" + _GAPS_CTE.format(table="bars") + "," + _CHUNKS_CTE + "\nSELECT * FROM chunks"
+
+GAP_SUMMARY_SQL = "WITH" + _GAPS_CTE.format(table="bars") + "," + _CHUNKS_CTE + """
+SELECT g.market, g.symbol, g.interval_ms, g.gap_start,
+       count(*) OVER (PARTITION BY g.market, g.symbol, g.interval_ms) AS gaps,
+       (SELECT count(*) FROM chunks c WHERE c.market = g.market AND c.symbol = g.symbol
+          AND c.interval_ms = g.interval_ms AND c.gap_start = g.gap_start) AS chunks,
+       CAST((epoch_ms(g.gap_end) - epoch_ms(g.gap_start)) // g.interval_ms AS BIGINT) AS missing_intervals,
+       strftime(g.gap_start AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') || ' - '
+         || strftime(g.gap_end AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') AS label
+FROM gaps g
+"""

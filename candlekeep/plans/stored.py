@@ -57,3 +57,46 @@ def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def bars_table(spark: SparkSession, root: str) -> DataFrame:
     return Tables(spark, root).bars.select(*BARS_COLUMNS)
+
+
+# Reference SQL (DuckDB, over views named after the tables) stating what each lookup returns.
+
+SELECT_SERIES_SQL = """
+SELECT * FROM bars WHERE market = 'spot' AND symbol = 'QRXUSDZ' AND interval_ms = 60000
+"""
+
+TIME_RANGE_SQL = """
+SELECT * FROM bars
+WHERE start_time BETWEEN TIMESTAMPTZ '2026-01-10 00:00:00+00' AND TIMESTAMPTZ '2026-01-12 00:00:00+00'
+"""
+
+LATEST_CANDLE_OF_SERIES_SQL = """
+SELECT object_id, start_time, o, h, l, c, v, bv, n FROM bars
+WHERE market = 'spot' AND symbol = 'QRXUSDZ' AND interval_ms = 900000
+ORDER BY start_time DESC, object_id DESC LIMIT 1
+"""
+
+NEWEST_CANDLES_SQL = """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY start_time DESC NULLS LAST, object_id ASC) AS INTEGER) AS rank,
+         object_id, market, symbol, interval_ms, start_time
+  FROM bars
+) WHERE rank <= 100
+"""
+
+DUPLICATE_KEYS_SQL = """
+SELECT market, symbol, interval_ms, start_time, count(*) AS copies, count(DISTINCT c) AS distinct_closes
+FROM bars GROUP BY market, symbol, interval_ms, start_time HAVING count(*) > 1
+"""
+
+LATEST_START_SQL = """
+SELECT market, symbol, interval_ms, max(start_time) AS latest_start, min(start_time) AS earliest_start,
+       count(*) AS rows
+FROM bars GROUP BY market, symbol, interval_ms
+"""
+
+DISTINCT_INTERVALS_SQL = """
+SELECT DISTINCT market, symbol, interval_ms,
+       interval_ms IN (60000, 300000, 900000, 1800000, 3600000) AS is_timeframe
+FROM bars
+"""

@@ -295,3 +295,74 @@ def request_intervals(pages: DataFrame) -> DataFrame:
             reason.alias("reason"),
         )
     )
+
+
+# Reference SQL (DuckDB) of page decoding, a WITH-list defining `pages` (one row per page),
+# `verdicts` (page reason and first failing element) and `elements` (candles of accepted
+# pages). Unicode white space is spelled out because `\s` is ASCII-only in DuckDB.
+
+BLANK_SQL = r"regexp_full_match({0}, '[\x{{09}}-\x{{0D}}\x{{85}}\p{{Z}}]*')"
+
+PLAIN_DECIMAL_SQL = "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
+
+_INT_ITEM = "CASE WHEN json_type({e}, '$[{k}]') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract({e}, '$[{k}]') AS BIGINT) END"
+_NUM_ITEM = (
+    "CASE WHEN json_type({e}, '$[{k}]') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+    "THEN CASE WHEN isfinite(TRY_CAST(json_extract({e}, '$[{k}]') AS DOUBLE)) "
+    "THEN TRY_CAST(json_extract({e}, '$[{k}]') AS DOUBLE) END "
+    "WHEN json_type({e}, '$[{k}]') = 'VARCHAR' "
+    "THEN CASE WHEN regexp_full_match(json_extract_string({e}, '$[{k}]'), '" + PLAIN_DECIMAL_SQL + "') "
+    "AND isfinite(TRY_CAST(json_extract_string({e}, '$[{k}]') AS DOUBLE)) "
+    "THEN TRY_CAST(json_extract_string({e}, '$[{k}]') AS DOUBLE) END END"
+)
+
+DECODED_PAGES_SQL = f"""
+pages AS (SELECT DISTINCT * FROM candle_pages),
+page_checks AS (
+  SELECT *, CASE WHEN http_status IS DISTINCT FROM 200 OR body IS NULL THEN 'fetch'
+                 WHEN NOT json_valid(body) THEN 'json'
+                 WHEN json_type(body) <> 'ARRAY' THEN 'not_array' END AS page_reason
+  FROM pages
+),
+raw_elements AS (
+  SELECT page_id, market, symbol, interval_label, window_idx, fetched_at, unnest(arr) AS e,
+         CAST(unnest(range(len(arr))) AS INTEGER) AS pos
+  FROM (SELECT *, json_extract(body, '$[*]') AS arr FROM page_checks WHERE page_reason IS NULL)
+),
+typed AS (
+  SELECT *, {_INT_ITEM.format(e="e", k=0)} AS open_ms, {_INT_ITEM.format(e="e", k=6)} AS close_ms,
+         {_NUM_ITEM.format(e="e", k=1)} AS o, {_NUM_ITEM.format(e="e", k=2)} AS h,
+         {_NUM_ITEM.format(e="e", k=3)} AS l, {_NUM_ITEM.format(e="e", k=4)} AS c,
+         {_NUM_ITEM.format(e="e", k=5)} AS v, {_NUM_ITEM.format(e="e", k=7)} AS bv,
+         {_INT_ITEM.format(e="e", k=8)} AS n,
+         json_type(e) = 'ARRAY' AND json_array_length(e) = 12 AS size_ok
+  FROM raw_elements
+),
+checked AS (
+  SELECT *, open_ms - open_ms % 1000 AS open_sec, (close_ms + 500) - (close_ms + 500) % 1000 AS close_sec,
+         CASE WHEN NOT size_ok THEN 'length'
+              WHEN open_ms IS NULL THEN 'open_time'
+              WHEN o IS NULL OR h IS NULL OR l IS NULL OR c IS NULL OR v IS NULL THEN 'price'
+              WHEN bv IS NULL THEN 'quote_volume'
+              WHEN n IS NULL THEN 'trade_count'
+              WHEN close_ms IS NULL THEN 'close_time'
+              WHEN symbol IS NULL OR {BLANK_SQL.format("symbol")} THEN 'symbol'
+              WHEN open_ms - open_ms % 1000 > (close_ms + 500) - (close_ms + 500) % 1000 THEN 'time_order'
+         END AS reason
+  FROM typed
+),
+verdicts AS (
+  SELECT p.page_id, p.request_id, p.market, p.symbol, p.interval_label, p.window_idx, p.fetched_at,
+         coalesce(p.page_reason, b.reason) AS reason, CASE WHEN p.page_reason IS NULL THEN b.pos END AS bad_pos,
+         CASE WHEN p.page_reason IS NULL THEN json_array_length(p.body) END AS n_elements
+  FROM page_checks p
+  LEFT JOIN (SELECT page_id, arg_min(reason, pos) AS reason, min(pos) AS pos
+             FROM checked WHERE reason IS NOT NULL GROUP BY page_id) b USING (page_id)
+),
+elements AS (
+  SELECT c.page_id, c.pos, c.fetched_at, c.market, c.symbol, c.interval_label, c.window_idx,
+         open_ms, close_ms, close_sec - open_sec AS interval_ms,
+         TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_milliseconds(open_sec) AS start_time,
+         o, h, l, c, v, bv, n
+  FROM checked c JOIN verdicts USING (page_id) WHERE verdicts.reason IS NULL
+)"""
