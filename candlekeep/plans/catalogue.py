@@ -19,7 +19,8 @@ from candlekeep.plans.settings import DEFAULT, Settings
 from candlekeep.schemas import FUTURES_LISTINGS, SPOT_LISTINGS
 from candlekeep.sinks.tables import UPSERT_LOG, write_parquet
 from candlekeep.sources.catalogue import (
-    LISTING_PREFIX, catalogue_rejects as decode_rejects, decode_catalogue, futures_number_checks,
+    CATALOGUE_REJECTS_SQL, FUTURES_NUMERIC_STRINGS, LISTING_PREFIX, catalogue_rejects as decode_rejects,
+    catalogue_sql, decode_catalogue, futures_number_checks,
 )
 
 LISTING_SCHEMAS = {"spot": SPOT_LISTINGS, "futures": FUTURES_LISTINGS}
@@ -175,3 +176,103 @@ def duplicate_listing_keys(spark: SparkSession, root: str) -> DataFrame:
     """Instrument keys stored more than once in either listings table."""
     t = Tables(spark, root)
     return listings.duplicate_listing_keys(t.spot_listings, t.futures_listings)
+
+
+# Reference SQL (DuckDB, over views named after the tables) stating what each job returns.
+
+_SPOT_COLUMNS = ", ".join(c for c in _flat_columns("spot") if c not in ("object_id", "updated_at", "source", "symbol", "status", "base_asset", "quote_asset", "order_types"))
+_FUTURES_COLUMNS = ", ".join(c for c in _flat_columns("futures") if c not in ("object_id", "updated_at", "source", "symbol", "status", "base_asset", "quote_asset", "order_types"))
+
+DECODE_SPOT_CATALOGUE_SQL = "WITH" + catalogue_sql("spot") + f"""
+SELECT snapshot_id, pos, updated_at, source, symbol, status, base_asset, quote_asset, order_types, {_SPOT_COLUMNS}
+FROM spot_elements WHERE drop_reason IS NULL
+"""
+
+DECODE_FUTURES_CATALOGUE_SQL = "WITH" + catalogue_sql("futures") + f"""
+SELECT snapshot_id, pos, updated_at, source, symbol, status, base_asset, quote_asset, order_types, {_FUTURES_COLUMNS}
+FROM futures_elements WHERE drop_reason IS NULL
+"""
+
+COERCE_NUMBERS_SQL = "WITH" + catalogue_sql("futures") + ",\nfields AS (SELECT unnest(['" + "', '".join(
+    name for name, _ in FUTURES_NUMERIC_STRINGS) + """']) AS field)
+SELECT snapshot_id, pos, field, raw, value, value IS NOT NULL AS ok FROM (
+  SELECT c.snapshot_id, c.pos, f.field, json_extract_string(c.e, '$.' || f.field) AS raw,
+         CASE WHEN json_type(c.e, '$.' || f.field) IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+              THEN CASE WHEN isfinite(TRY_CAST(json_extract(c.e, '$.' || f.field) AS DOUBLE))
+                        THEN TRY_CAST(json_extract(c.e, '$.' || f.field) AS DOUBLE) END
+              WHEN json_type(c.e, '$.' || f.field) = 'VARCHAR'
+              THEN CASE WHEN regexp_full_match(json_extract_string(c.e, '$.' || f.field),
+                                               '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+                         AND isfinite(TRY_CAST(json_extract_string(c.e, '$.' || f.field) AS DOUBLE))
+                        THEN TRY_CAST(json_extract_string(c.e, '$.' || f.field) AS DOUBLE) END END AS value
+  FROM futures_checked c JOIN futures_snaps s USING (snapshot_id), fields f
+  WHERE s.reason IS NULL
+)
+"""
+
+COUNT_ASSETS_SQL = """
+SELECT market, source, count(*) AS assets, count(DISTINCT symbol) AS symbols FROM (
+  SELECT 'spot' AS market, source, symbol FROM spot_listings
+  UNION ALL SELECT 'futures', source, symbol FROM futures_listings
+) GROUP BY market, source
+"""
+
+DUPLICATE_LISTING_KEYS_SQL = """
+SELECT market, source, symbol, count(*) AS copies, max(updated_at) AS latest_update FROM (
+  SELECT 'spot' AS market, source, symbol, updated_at FROM spot_listings
+  UNION ALL SELECT 'futures', source, symbol, updated_at FROM futures_listings
+) GROUP BY market, source, symbol HAVING count(*) > 1
+"""
+
+SELECT_WATCHED_ASSETS_SQL = r"""
+SELECT object_id, updated_at, source, symbol, status, base_asset, quote_asset, order_types
+FROM spot_listings
+WHERE source = 'vexa' AND symbol IN (
+  SELECT regexp_replace(symbol, '^[\x{09}-\x{0D}\x{85}\p{Z}]+|[\x{09}-\x{0D}\x{85}\p{Z}]+$', '', 'g') AS s
+  FROM watchlist WHERE NOT regexp_full_match(symbol, '[\x{09}-\x{0D}\x{85}\p{Z}]*')
+)
+"""
+
+AUDIT_SYMBOL_PARTS_SQL = """
+SELECT market, object_id, symbol, missing FROM (
+  SELECT market, object_id, symbol,
+         CASE WHEN base_asset <> '' AND NOT contains(symbol, base_asset) THEN base_asset
+              WHEN quote_asset <> '' AND NOT contains(symbol, quote_asset) THEN quote_asset END AS missing
+  FROM (SELECT 'spot' AS market, object_id, symbol, base_asset, quote_asset FROM spot_listings
+        UNION ALL SELECT 'futures', object_id, symbol, base_asset, quote_asset FROM futures_listings)
+) WHERE missing IS NOT NULL
+"""
+
+_BLANK = r"({0} IS NULL OR regexp_full_match({0}, '[\x{{09}}-\x{{0D}}\x{{85}}\p{{Z}}]*'))"
+
+
+def _first_blank_sql(paths: list[str]) -> str:
+    return "CASE " + " ".join(f"WHEN {_BLANK.format(p)} THEN '{p}'" for p in paths) + " END"
+
+
+AUDIT_BLANK_FIELDS_SQL = f"""
+SELECT market, object_id, blank_field FROM (
+  SELECT 'spot' AS market, object_id,
+         {_first_blank_sql(audit.string_paths(SPOT_LISTINGS))} AS blank_field FROM spot_listings
+  UNION ALL
+  SELECT 'futures' AS market, object_id,
+         {_first_blank_sql(audit.string_paths(FUTURES_LISTINGS))} AS blank_field FROM futures_listings
+) WHERE blank_field IS NOT NULL
+"""
+
+_SPOT_FLAT = ", ".join(c if c in [f.name for f in SPOT_LISTINGS.fields] else f"data.{c} AS {c}"
+                       for c in _flat_columns("spot"))
+
+DROP_FIELD_SQL = "SELECT " + ", ".join(
+    c if c in [f.name for f in SPOT_LISTINGS.fields] else f"data.{c} AS {c}"
+    for c in _flat_columns("spot") if c != "oto_allowed"
+) + " FROM spot_listings"
+
+DELETE_BY_ID_SQL = f"""
+SELECT {_SPOT_FLAT} FROM spot_listings
+WHERE lower(object_id) NOT IN (
+  SELECT lower(id) FROM (SELECT object_id AS id FROM spot_listings WHERE status IS DISTINCT FROM 'TRADING'
+                         UNION ALL SELECT 'zz-not-an-id' UNION ALL SELECT '000000000000000000000000')
+  WHERE regexp_full_match(id, '[0-9a-fA-F]{{24}}')
+)
+"""

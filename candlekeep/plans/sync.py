@@ -284,3 +284,125 @@ def service_startup(spark: SparkSession, root: str, settings: Settings = DEFAULT
     listings = bootstrap(spark, t, t.run_dir("service_startup"))
     return _plan(t, settings, listings=listings)
 
+
+
+# Reference SQL (DuckDB, over views named after the tables) stating what each planning job
+# returns, for source 'vexa' and now = 2026-02-02 00:00:00 UTC.
+
+_WS = r"[\x{09}-\x{0D}\x{85}\p{Z}]"
+_TRIMMED = "regexp_replace(symbol, '^" + _WS + "+|" + _WS + "+$', '', 'g')"
+
+_GRID_CTE = f"""
+grid AS (
+  SELECT DISTINCT w.source, 'spot' AS market, {_TRIMMED} AS symbol, t.label, t.interval_ms
+  FROM watchlist w JOIN timeframes t ON w.timeframe = t.label
+  WHERE w.source = 'vexa' AND {_TRIMMED} <> ''
+    AND {_TRIMMED} IN (SELECT symbol FROM spot_listings WHERE source = 'vexa')
+),
+resume AS (
+  SELECT g.source, g.market, g.symbol, g.interval_ms,
+         coalesce(max(b.start_time), TIMESTAMPTZ '2023-02-02 00:00:00+00') AS resume_time,
+         max(b.start_time) IS NULL AS is_cold
+  FROM grid g LEFT JOIN bars b
+    ON b.market = g.market AND b.symbol = g.symbol AND b.interval_ms = g.interval_ms
+  GROUP BY g.source, g.market, g.symbol, g.interval_ms
+),
+incremental AS (
+  SELECT market, symbol, interval_ms, 0 AS window_idx,
+         resume_time - to_milliseconds(20 * interval_ms) AS from_time,
+         resume_time + to_milliseconds(950 * interval_ms) AS to_time
+  FROM resume WHERE NOT is_cold
+),
+cold AS (
+  SELECT market, symbol, interval_ms, CAST(k AS INTEGER) AS window_idx,
+         TIMESTAMPTZ '2023-02-02 00:00:00+00' + to_milliseconds(970 * interval_ms * k - 20 * interval_ms) AS from_time,
+         TIMESTAMPTZ '2023-02-02 00:00:00+00' + to_milliseconds(970 * interval_ms * (k + 1) - 20 * interval_ms) AS to_time
+  FROM (SELECT *, unnest(range(CAST(ceil((epoch_ms(TIMESTAMPTZ '2026-02-02 00:00:00+00')
+                                          - epoch_ms(TIMESTAMPTZ '2023-02-02 00:00:00+00'))
+                                         / (970.0 * interval_ms)) AS BIGINT))) AS k
+        FROM resume WHERE is_cold)
+),
+plan AS (
+  SELECT market || '|' || symbol || '|' || interval_ms || '|' || window_idx AS request_key,
+         market, symbol, interval_ms, is_cold, window_idx, from_time, to_time
+  FROM (SELECT *, false AS is_cold FROM incremental UNION ALL SELECT *, true AS is_cold FROM cold)
+)"""
+
+TIMEFRAME_SPANS_SQL = """
+SELECT label, interval_ms, 970 * interval_ms AS max_request_ms, 20 * interval_ms AS overlap_ms,
+       950 * interval_ms AS step_ms
+FROM timeframes
+"""
+
+SERIES_GRID_SQL = "WITH" + _GRID_CTE + "\nSELECT source, market, symbol, label, interval_ms FROM grid"
+
+RESUME_POINTS_SQL = "WITH" + _GRID_CTE + "\nSELECT * FROM resume"
+
+DUE_SERIES_SQL = "WITH" + _GRID_CTE + """
+SELECT * FROM resume WHERE is_cold OR resume_time <= TIMESTAMPTZ '2026-02-01 00:00:00+00'
+"""
+
+INCREMENTAL_WINDOWS_SQL = "WITH" + _GRID_CTE + "\nSELECT * FROM incremental"
+
+COLD_START_WINDOWS_SQL = "WITH" + _GRID_CTE + "\nSELECT * FROM cold"
+
+CATCH_UP_WINDOWS_SQL = "WITH" + _GRID_CTE + """
+SELECT market, symbol, interval_ms, CAST(k AS INTEGER) AS window_idx,
+       lo + to_milliseconds(950 * interval_ms * k) AS from_time,
+       least(lo + to_milliseconds(950 * interval_ms * k + 970 * interval_ms), TIMESTAMPTZ '2026-02-02 00:00:00+00') AS to_time
+FROM (SELECT *, unnest(range(CAST(greatest(0, ceil((epoch_ms(TIMESTAMPTZ '2026-02-02 00:00:00+00') - epoch_ms(lo))
+                                                 / (950.0 * interval_ms))) AS BIGINT))) AS k
+      FROM (SELECT *, resume_time - to_milliseconds(20 * interval_ms) AS lo FROM resume WHERE NOT is_cold))
+"""
+
+PLAN_SYNC_REQUESTS_SQL = "WITH" + _GRID_CTE + "\nSELECT * FROM plan"
+
+REQUEST_URLS_SQL = "WITH" + _GRID_CTE + """
+SELECT request_key,
+       CASE WHEN symbol IS NULL OR regexp_full_match(symbol, '""" + _WS + """*') THEN NULL
+            ELSE CASE market WHEN 'spot' THEN 'https://spot.invalid/api/v3/klines'
+                             WHEN 'futures' THEN 'https://futures.invalid/fapi/v1/klines' END
+                 || '?symbol=' || upper(symbol) || '&interval=' || t.label
+                 || '&startTime=' || epoch_ms(from_time) || '&endTime=' || epoch_ms(to_time) || '&limit=1000'
+       END AS url,
+       CASE WHEN symbol IS NULL OR regexp_full_match(symbol, '""" + _WS + """*') THEN 'empty symbol' END AS error
+FROM plan p LEFT JOIN timeframes t USING (interval_ms)
+"""
+
+WATCHLIST_PROBLEMS_SQL = f"""
+WITH staged AS (
+  SELECT w.*, {_TRIMMED} AS sym,
+         CASE WHEN source <> 'vexa' THEN 'other_source'
+              WHEN {_TRIMMED} = '' THEN 'blank_symbol'
+              WHEN timeframe IS NULL OR timeframe NOT IN (SELECT label FROM timeframes) THEN 'timeframe'
+              WHEN {_TRIMMED} NOT IN (SELECT symbol FROM spot_listings WHERE source = 'vexa') THEN 'not_listed'
+         END AS base
+  FROM watchlist w
+)
+SELECT entry_id, source, symbol, timeframe, reason FROM (
+  SELECT *, coalesce(base, CASE WHEN row_number() OVER (PARTITION BY base IS NULL, sym, timeframe
+                                                        ORDER BY entry_id) > 1
+                                 AND base IS NULL THEN 'repeat' END) AS reason
+  FROM staged
+) WHERE reason IS NOT NULL
+"""
+
+SERIES_HEALTH_REPORT_SQL = "WITH" + _GRID_CTE + ", " + """
+gaps AS (
+  SELECT market, symbol, interval_ms,
+         (epoch_ms(nxt) - epoch_ms(start_time) - interval_ms) // interval_ms AS missing
+  FROM (SELECT market, symbol, interval_ms, start_time,
+               lead(start_time) OVER (PARTITION BY market, symbol, interval_ms ORDER BY start_time) AS nxt
+        FROM bars)
+  WHERE nxt IS NOT NULL AND start_time + to_milliseconds(interval_ms) < nxt
+)
+SELECT r.source, r.market, r.symbol, r.interval_ms, r.resume_time, r.is_cold,
+       r.is_cold OR r.resume_time <= TIMESTAMPTZ '2026-02-01 00:00:00+00' AS due,
+       (SELECT count(*) FROM bars b WHERE b.market = r.market AND b.symbol = r.symbol
+          AND b.interval_ms = r.interval_ms) AS rows,
+       (SELECT count(*) FROM gaps g WHERE g.market = r.market AND g.symbol = r.symbol
+          AND g.interval_ms = r.interval_ms) AS gaps,
+       CAST(coalesce((SELECT sum(missing) FROM gaps g WHERE g.market = r.market AND g.symbol = r.symbol
+          AND g.interval_ms = r.interval_ms), 0) AS BIGINT) AS missing_intervals
+FROM resume r
+"""
