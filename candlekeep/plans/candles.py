@@ -268,3 +268,42 @@ FROM elements e JOIN firsts f
   ON e.market = f.market AND e.symbol = f.symbol AND e.interval_label = f.interval_label
  AND e.window_idx = f.window_idx
 """
+
+# The stored table after merging the newest versions of `batch_versions` into bars: every
+# stored row of a batch key is replaced by the batch row, other rows stay. Written rows get
+# an open object_id, left null here.
+_MERGED_CTE = """,
+merged AS (
+  SELECT object_id, market, symbol, interval_ms, start_time, o, h, l, c, v, bv, n,
+         CAST(NULL AS TIMESTAMPTZ) AS fetched_at, CAST(NULL AS BIGINT) AS page_id, CAST(NULL AS INTEGER) AS pos
+  FROM bars b
+  WHERE NOT EXISTS (SELECT 1 FROM {batch} x WHERE x.market = b.market AND x.symbol = b.symbol
+                      AND x.interval_ms = b.interval_ms AND x.start_time = b.start_time)
+  UNION ALL
+  SELECT CAST(NULL AS VARCHAR), market, symbol, interval_ms, start_time, o, h, l, c, v, bv, n, fetched_at, page_id, pos
+  FROM {batch}
+)"""
+
+INGEST_CANDLE_PAGES_SQL = "WITH" + DECODED_PAGES_SQL + _LATEST_VERSIONS_CTE + _MERGED_CTE.format(batch="versions") + """
+SELECT object_id, market, symbol, interval_ms, start_time, o, h, l, c, v, bv, n FROM merged
+"""
+
+STREAM_RESTART_EQUIVALENCE_SQL = "WITH" + DECODED_PAGES_SQL + _LATEST_VERSIONS_CTE + _MERGED_CTE.format(batch="versions") + """
+SELECT market, symbol, interval_ms, start_time, o, h, l, c, v, bv, n FROM merged
+"""
+
+STREAM_REVISIONS_SQL = "WITH" + DECODED_PAGES_SQL + _LATEST_VERSIONS_CTE + _MERGED_CTE.format(batch="versions") + """
+SELECT market, symbol, interval_ms, start_time, o, h, l, c, v, bv, n, fetched_at, page_id, pos FROM merged
+"""
+
+UPSERT_CANDLES_SQL = "WITH" + DECODED_PAGES_SQL + """,
+day_versions AS (
+  SELECT market, symbol, interval_ms, start_time, o, h, l, c, v, bv, n, fetched_at, page_id, pos
+  FROM (SELECT *, row_number() OVER (PARTITION BY market, symbol, interval_ms, start_time
+                                     ORDER BY fetched_at DESC, page_id DESC, pos DESC) AS rk
+        FROM elements
+        WHERE fetched_at >= TIMESTAMPTZ '2026-01-20 00:00:00+00' AND fetched_at < TIMESTAMPTZ '2026-01-21 00:00:00+00')
+  WHERE rk = 1
+)""" + _MERGED_CTE.format(batch="day_versions") + """
+SELECT object_id, market, symbol, interval_ms, start_time, o, h, l, c, v, bv, n FROM merged
+"""

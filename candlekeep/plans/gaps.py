@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlekeep.operators import gaps as gap_ops
 from candlekeep.operators.fetch import fetch_ranges as range_join
-from candlekeep.plans.candles import candle_versions, merge_candles
+from candlekeep.plans.candles import _LATEST_VERSIONS_CTE, candle_versions, merge_candles
+from candlekeep.sources.candle_pages import DECODED_PAGES_SQL
 from candlekeep.plans.common import Tables
 from candlekeep.plans.settings import DEFAULT, Settings
 from candlekeep.schemas import CANDLE_KEY, CANDLE_VALUES
@@ -117,3 +118,45 @@ SELECT g.market, g.symbol, g.interval_ms, g.gap_start,
          || strftime(g.gap_end AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') AS label
 FROM gaps g
 """
+
+_ARCHIVE_ANSWERS_CTE = """,
+answers AS (
+  SELECT * FROM (
+    SELECT q.market, q.symbol, q.interval_ms, q.gap_start, q.chunk_idx, a.start_time,
+           a.o, a.h, a.l, a.c, a.v, a.bv, a.n,
+           row_number() OVER (PARTITION BY q.market, q.symbol, q.interval_ms, q.gap_start, q.chunk_idx
+                              ORDER BY a.start_time) AS rk
+    FROM chunks q JOIN (
+      SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY market, upper(symbol), interval_ms, start_time
+                                                  ORDER BY fetched_at DESC, page_id DESC) AS dup
+                     FROM versions) WHERE dup = 1
+    ) a ON a.market = q.market AND a.interval_ms = q.interval_ms AND upper(a.symbol) = upper(q.symbol)
+       AND a.start_time BETWEEN q.from_time AND q.to_time
+  ) WHERE rk <= 1000
+)"""
+
+FETCH_RANGES_SQL = ("WITH" + _GAPS_CTE.format(table="bars") + "," + _CHUNKS_CTE + "," + DECODED_PAGES_SQL
+                    + _LATEST_VERSIONS_CTE + _ARCHIVE_ANSWERS_CTE + """
+SELECT market, symbol, interval_ms, gap_start, chunk_idx, start_time, o, h, l, c, v, bv, n FROM answers
+""")
+
+_BACKFILLED_CTE = """,
+repairs AS (SELECT DISTINCT ON (market, symbol, interval_ms, start_time)
+                   market, symbol, interval_ms, start_time, o, h, l, c, v, bv, n FROM answers),
+backfilled AS (
+  SELECT object_id, market, symbol, interval_ms, start_time, o, h, l, c, v, bv, n FROM bars b
+  WHERE NOT EXISTS (SELECT 1 FROM repairs r WHERE r.market = b.market AND r.symbol = b.symbol
+                      AND r.interval_ms = b.interval_ms AND r.start_time = b.start_time)
+  UNION ALL SELECT CAST(NULL AS VARCHAR), * FROM repairs
+)"""
+
+BACKFILL_GAPS_SQL = ("WITH" + _GAPS_CTE.format(table="bars") + "," + _CHUNKS_CTE + "," + DECODED_PAGES_SQL
+                     + _LATEST_VERSIONS_CTE + _ARCHIVE_ANSWERS_CTE + _BACKFILLED_CTE + """
+SELECT * FROM backfilled
+""")
+
+GAPS_AFTER_BACKFILL_SQL = ("WITH" + _GAPS_CTE.format(table="bars") + "," + _CHUNKS_CTE + "," + DECODED_PAGES_SQL
+                           + _LATEST_VERSIONS_CTE + _ARCHIVE_ANSWERS_CTE + _BACKFILLED_CTE + ","
+                           + _GAPS_CTE.replace("gaps AS", "remaining AS").format(table="backfilled") + """
+SELECT * FROM remaining
+""")
