@@ -100,7 +100,8 @@ FetchFn = Callable[[dict], tuple[int | None, str | None]]
 
 
 def fetch_with(requests: DataFrame, fetch: FetchFn, parallelism: int = 2,
-               pause_s: float = 0.0, group_by: tuple[str, ...] = ("market", "symbol", "interval_ms")) -> DataFrame:
+               pause_s: float = 0.0, group_by: tuple[str, ...] = ("market", "symbol", "interval_ms"),
+               payload: tuple[str, ...] = ()) -> DataFrame:
     """Answer planned requests with a caller-supplied function, at most `parallelism` at a time.
 
     `fetch(request)` receives one request as a dict (request_key, market, symbol,
@@ -108,13 +109,14 @@ def fetch_with(requests: DataFrame, fetch: FetchFn, parallelism: int = 2,
     exception becomes a page with a null status and the error text. Requests are
     hash-partitioned by series into `parallelism` tasks, so concurrency towards the source
     is bounded and a series' windows are fetched in order by one task, with `pause_s`
-    seconds between calls. Returns one landed page row per request (PAGE_SCHEMA), ready for
+    seconds between calls. Columns named in `payload` are handed to `fetch` with the request
+    but not returned. Returns one landed page row per request (PAGE_SCHEMA), ready for
     `sources.candle_pages.decode_candles` once its `interval_label` is attached. Fetching has
     side effects, so callers should write the pages before decoding them.
     """
     cols = [f.name for f in PAGE_SCHEMA.fields if f.name not in ("fetched_at", "http_status", "body", "error")]
     ordered = (
-        requests.select(*cols)
+        requests.select(*cols, *payload)
         .repartition(parallelism, *group_by)
         .sortWithinPartitions(*group_by, "window_idx")
     )
@@ -133,7 +135,8 @@ def fetch_with(requests: DataFrame, fetch: FetchFn, parallelism: int = 2,
                     error = None
                 except Exception as exc:
                     status, body, error = None, None, f"{type(exc).__name__}: {exc}"
-                out.append({**rec, "fetched_at": fetched_at, "http_status": status, "body": body, "error": error})
+                kept = {c: rec[c] for c in cols}
+                out.append({**kept, "fetched_at": fetched_at, "http_status": status, "body": body, "error": error})
             yield pd.DataFrame(out, columns=[f.name for f in PAGE_SCHEMA.fields])
 
     return ordered.mapInPandas(run, PAGE_SCHEMA)

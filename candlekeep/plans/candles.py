@@ -288,22 +288,6 @@ INGEST_CANDLE_PAGES_SQL = "WITH" + DECODED_PAGES_SQL + _LATEST_VERSIONS_CTE + _M
 SELECT object_id, market, symbol, interval_ms, start_time, o, h, l, c, v, bv, n FROM merged
 """
 
-STREAM_RESTART_EQUIVALENCE_SQL = "WITH" + DECODED_PAGES_SQL + _LATEST_VERSIONS_CTE + _MERGED_CTE.format(batch="versions") + """
-SELECT market, symbol, interval_ms, start_time, o, h, l, c, v, bv, n FROM merged
-"""
-
 STREAM_REVISIONS_SQL = "WITH" + DECODED_PAGES_SQL + _LATEST_VERSIONS_CTE + _MERGED_CTE.format(batch="versions") + """
 SELECT market, symbol, interval_ms, start_time, o, h, l, c, v, bv, n, fetched_at, page_id, pos FROM merged
 """
-
-UPSERT_CANDLES_SQL = "WITH" + DECODED_PAGES_SQL + """,
-day_versions AS (
-  SELECT market, symbol, interval_ms, start_time, o, h, l, c, v, bv, n, fetched_at, page_id, pos
-  FROM (SELECT *, row_number() OVER (PARTITION BY market, symbol, interval_ms, start_time
-                                     ORDER BY fetched_at DESC, page_id DESC, pos DESC) AS rk
-        FROM elements
-        WHERE fetched_at >= TIMESTAMPTZ '2026-01-20 00:00:00+00' AND fetched_at < TIMESTAMPTZ '2026-01-21 00:00:00+00')
-  WHERE rk = 1
-)""" + _MERGED_CTE.format(batch="day_versions") + """
-SELECT object_id, market, symbol, interval_ms, start_time, o, h, l, c, v, bv, n FROM merged
-"""

@@ -260,19 +260,10 @@ SELECT market, object_id, blank_field FROM (
 ) WHERE blank_field IS NOT NULL
 """
 
-_SPOT_FLAT = ", ".join(c if c in [f.name for f in SPOT_LISTINGS.fields] else f"data.{c} AS {c}"
+SPOT_FLAT_COLUMNS_SQL = ", ".join(c if c in [f.name for f in SPOT_LISTINGS.fields] else f"data.{c} AS {c}"
                        for c in _flat_columns("spot"))
 
 DROP_FIELD_SQL = "SELECT " + ", ".join(
     c if c in [f.name for f in SPOT_LISTINGS.fields] else f"data.{c} AS {c}"
     for c in _flat_columns("spot") if c != "oto_allowed"
 ) + " FROM spot_listings"
-
-DELETE_BY_ID_SQL = f"""
-SELECT {_SPOT_FLAT} FROM spot_listings
-WHERE lower(object_id) NOT IN (
-  SELECT lower(id) FROM (SELECT object_id AS id FROM spot_listings WHERE status IS DISTINCT FROM 'TRADING'
-                         UNION ALL SELECT 'zz-not-an-id' UNION ALL SELECT '000000000000000000000000')
-  WHERE regexp_full_match(id, '[0-9a-fA-F]{{24}}')
-)
-"""
