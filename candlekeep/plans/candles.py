@@ -22,20 +22,34 @@ from candlekeep.sinks.tables import (
 )
 from candlekeep.sources.candle_pages import (
     CANDLE_ROW_COLUMNS, REJECT_COLUMNS, accepted_elements, build_candle_rows, candle_rows,
-    DECODED_PAGES_SQL, check_pages, decode_candles, distinct_candle_rows, distinct_rejects,
-    epoch_conversions, page_verdicts,
+    DECODED_PAGES_SQL, check_pages, decode_candles, decoded_and_refused, distinct_candle_rows,
+    distinct_rejects, epoch_conversions, page_verdicts, split_decoded,
     request_intervals,
 )
 
 VERSION_COLUMNS = [*CANDLE_KEY, *CANDLE_VALUES, "fetched_at", "page_id"]
 
 
+def land_decoded(spark: SparkSession, pages: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Decode pages in one pass, write candles and refused pages under `path`, return both read back.
+
+    Rows are one per (page_id, pos) and rejects one per page. The refused pages under
+    `path/kind=refused` are the quarantine table of the run.
+    """
+    decoded_and_refused(pages).write.mode("overwrite").partitionBy("kind").parquet(path)
+    return split_decoded(spark.read.parquet(path))
+
+
+def landed_candles(spark: SparkSession, path: str) -> DataFrame:
+    """Candle rows of a landed decode, repeated deliveries included (the newest-version pick ignores them)."""
+    return spark.read.parquet(path).where(F.col("kind") == "candle").select(*CANDLE_ROW_COLUMNS)
+
+
 def decode_candle_pages(spark: SparkSession, root: str) -> DataFrame:
     """Typed candle rows of every accepted page, one per (page_id, pos); rejected pages are quarantined."""
     t = Tables(spark, root)
-    rows, rejects = decode_candles(t.candle_pages)
-    write_parquet(distinct_rejects(rejects), f"{t.run_dir('decode_candle_pages')}/quarantine")
-    return distinct_candle_rows(rows).select(*CANDLE_ROW_COLUMNS)
+    rows, _ = land_decoded(spark, t.candle_pages, f"{t.run_dir('decode_candle_pages')}/decoded")
+    return rows.select(*CANDLE_ROW_COLUMNS)
 
 
 def candle_page_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -155,10 +169,10 @@ def merge_candles(spark: SparkSession, run_dir: str, stored: DataFrame, batch: D
 
 def ingest_pages(spark: SparkSession, run_dir: str, pages: DataFrame, stored: DataFrame) -> DataFrame:
     """Batch ingest: quarantine refused pages, then upsert the newest version of every key."""
-    rows, rejects = decode_candles(pages)
-    write_parquet(distinct_rejects(rejects), f"{run_dir}/quarantine")
+    decoded = f"{run_dir}/decoded"
+    decoded_and_refused(pages).write.mode("overwrite").partitionBy("kind").parquet(decoded)
     versions = f"{run_dir}/versions"
-    write_parquet(newest_versions(rows), versions)
+    write_parquet(newest_versions(landed_candles(spark, decoded)), versions)
     batch = spark.read.parquet(versions)
     return merge_candles(spark, run_dir, stored, batch)
 

@@ -198,6 +198,32 @@ def decode_candles(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, rejects
 
 
+def decoded_and_refused(pages: DataFrame) -> DataFrame:
+    """Candle rows of accepted pages and one row per refused page, from a single parse.
+
+    `kind` is 'candle' for a candle row (candle columns set) and 'refused' for a refused page
+    (`reason` and `bad_pos` set). Writing this once, partitioned by `kind`, lands both the
+    candles and the quarantine with one pass over the bodies.
+    """
+    checked = check_pages(pages)
+    # A refused page has no elements, so the outer explode gives it one row with a null
+    # element; an accepted empty page gives such a row too and is dropped. The condition
+    # reads the generated element, so it cannot be pushed into the parse.
+    exploded = checked.select(
+        *PAGE_COLUMNS, "reason", "bad_pos",
+        F.posexplode_outer(F.when(F.col("reason").isNull(), F.col("elements"))).alias("pos", "e"),
+    ).where(F.col("reason").isNotNull() | F.col("e").isNotNull())
+    rows = candle_rows(exploded, extra=["interval_label", "reason", "bad_pos"])
+    return rows.withColumn("kind", F.when(F.col("reason").isNull(), F.lit("candle")).otherwise(F.lit("refused")))
+
+
+def split_decoded(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`(rows, rejects)` of a landed `decoded_and_refused` table, one row per page element or page."""
+    rows = distinct_candle_rows(landed.where(F.col("kind") == "candle").select(*CANDLE_ROW_COLUMNS))
+    rejects = distinct_rejects(landed.where(F.col("kind") == "refused").select(*REJECT_COLUMNS))
+    return rows, rejects
+
+
 def distinct_candle_rows(rows: DataFrame) -> DataFrame:
     """One row per (page_id, pos): copies of a page decode to identical rows."""
     return rows.dropDuplicates(["page_id", "pos"])

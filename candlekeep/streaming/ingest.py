@@ -27,7 +27,7 @@ from candlekeep.operators.merge import derived_id, upsert_newest
 from candlekeep.operators.versions import latest_candle_versions
 from candlekeep.schemas import BARS_COLUMNS, CANDLE_KEY, CANDLE_PAGES, REVISION
 from candlekeep.sinks.tables import read_candle_table, upsert_candle_table, with_day, write_clustered
-from candlekeep.sources.candle_pages import decode_candles
+from candlekeep.sources.candle_pages import CANDLE_ROW_COLUMNS, REJECT_COLUMNS, decoded_and_refused
 
 STORED_COLUMNS = [*BARS_COLUMNS, *REVISION]
 
@@ -43,10 +43,20 @@ def start_table(starting: DataFrame, path: str) -> None:
     write_clustered(with_day(table), path, dynamic=False)
 
 
-def apply_pages(spark: SparkSession, pages: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Merge one batch of landed pages into the table at `table_path` by revision order."""
-    rows, rejects = decode_candles(pages)
-    rejects.dropDuplicates(["page_id"]).write.mode("append").parquet(quarantine_path)
+def apply_pages(spark: SparkSession, pages: DataFrame, table_path: str, quarantine_path: str,
+                batch_id: int = 0) -> None:
+    """Merge one batch of landed pages into the table at `table_path` by revision order.
+
+    The batch is decoded once into a folder of its own beside the table (replaced if the
+    batch is replayed); its refused pages go to the batch's partition of the quarantine and
+    the merge reads the landed candle rows, so the bodies are parsed once per batch.
+    """
+    decoded = f"{table_path.rstrip('/')}.batches/batch_id={batch_id}"
+    decoded_and_refused(pages).write.mode("overwrite").partitionBy("kind").parquet(decoded)
+    landed = spark.read.parquet(decoded)
+    (landed.where(F.col("kind") == "refused").select(*REJECT_COLUMNS).dropDuplicates(["page_id"])
+     .write.mode("overwrite").parquet(f"{quarantine_path.rstrip('/')}/batch_id={batch_id}"))
+    rows = landed.where(F.col("kind") == "candle").select(*CANDLE_ROW_COLUMNS)
     batch = latest_candle_versions(rows).withColumn(
         "object_id", derived_id("market", "symbol", "interval_ms", F.unix_micros("start_time"), *REVISION)
     ).select(*STORED_COLUMNS)
@@ -74,7 +84,7 @@ def stream_ingest(spark: SparkSession, landing: str, table_path: str, checkpoint
     pages = reader.parquet(landing)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_pages(batch.sparkSession, batch, table_path, quarantine_path)
+        apply_pages(batch.sparkSession, batch, table_path, quarantine_path, batch_id)
 
     return (
         pages.writeStream.foreachBatch(each_batch)
