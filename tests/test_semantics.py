@@ -215,3 +215,37 @@ def test_due_boundary(spark):
 
 def test_years_before_leap_day():
     assert planning.years_before(datetime(2024, 2, 29, tzinfo=UTC), 3) == datetime(2021, 2, 28, tzinfo=UTC)
+
+
+def probe(page_id, window_idx, body, status=200, symbol="ABCUSDZ"):
+    text = None if body is None else json.dumps(body)
+    return (page_id, page_id, "spot", symbol, "1m", window_idx, minute(0), minute(10), minute(100 + page_id),
+            status, text, None)
+
+
+def test_first_history_page_keeps_first_window_with_candles(spark):
+    import tempfile
+
+    import duckdb
+
+    from candlekeep.plans.candles import FIRST_HISTORY_PAGE_SQL, first_history_page
+    from tests.frames import assert_same_rows
+
+    pages = [
+        probe(1, 0, []),
+        probe(2, 1, None, status=429),
+        probe(3, 2, [element(OPEN), element(OPEN + MIN)]),
+        probe(3, 2, [element(OPEN), element(OPEN + MIN)]),
+        probe(4, 3, [element(OPEN + 2 * MIN)]),
+        probe(5, 1, [element(OPEN, price="x")]),
+        probe(6, 0, [], symbol="OTHERZ"),
+        probe(7, None, [element(OPEN)]),
+    ]
+    folder = tempfile.mkdtemp(prefix="candlekeep-probes-")
+    spark.createDataFrame(pages, CANDLE_PAGES).coalesce(1).write.parquet(f"{folder}/candle_pages.parquet")
+    got = first_history_page(spark, folder)
+    assert sorted((r.page_id, r.pos, r.window_idx) for r in got.collect()) == [(3, 0, 2), (3, 1, 2)]
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW candle_pages AS SELECT * FROM read_parquet('{folder}/candle_pages.parquet')")
+    assert_same_rows(got, con.sql(FIRST_HISTORY_PAGE_SQL).df())
