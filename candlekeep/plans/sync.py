@@ -19,6 +19,9 @@ from candlekeep.operators.merge import check_keys, upsert
 from candlekeep.operators.versions import latest_candle_versions
 from candlekeep.plans.candles import _with_written_id, candle_versions, merge_candles
 from candlekeep.plans.catalogue import bootstrap
+from candlekeep.plans.candles import _LATEST_VERSIONS_CTE
+from candlekeep.sources.candle_pages import DECODED_PAGES_SQL
+from candlekeep.sources.catalogue import catalogue_sql
 from candlekeep.plans.common import Tables
 from candlekeep.plans.settings import DEFAULT, Settings
 from candlekeep.schemas import BARS_COLUMNS, CANDLE_KEY, CANDLE_VALUES, SERIES_KEY
@@ -292,12 +295,20 @@ def service_startup(spark: SparkSession, root: str, settings: Settings = DEFAULT
 _WS = r"[\x{09}-\x{0D}\x{85}\p{Z}]"
 _TRIMMED = "regexp_replace(symbol, '^" + _WS + "+|" + _WS + "+$', '', 'g')"
 
-_GRID_CTE = f"""
+_LISTED_SYMBOLS = "SELECT symbol FROM spot_listings WHERE source = 'vexa'"
+
+
+def _grid_cte(listed: str) -> str:
+    """Planning WITH-list for watched symbols listed in the `listed` subquery."""
+    return _GRID_TEMPLATE.replace("{listed}", listed)
+
+
+_GRID_TEMPLATE = f"""
 grid AS (
   SELECT DISTINCT w.source, 'spot' AS market, {_TRIMMED} AS symbol, t.label, t.interval_ms
   FROM watchlist w JOIN timeframes t ON w.timeframe = t.label
   WHERE w.source = 'vexa' AND {_TRIMMED} <> ''
-    AND {_TRIMMED} IN (SELECT symbol FROM spot_listings WHERE source = 'vexa')
+    AND {_TRIMMED} IN ({{listed}})
 ),
 resume AS (
   SELECT g.source, g.market, g.symbol, g.interval_ms,
@@ -328,6 +339,8 @@ plan AS (
   FROM (SELECT *, false AS is_cold FROM incremental UNION ALL SELECT *, true AS is_cold FROM cold)
 )"""
 
+_GRID_CTE = _grid_cte(_LISTED_SYMBOLS)
+
 TIMEFRAME_SPANS_SQL = """
 SELECT label, interval_ms, 970 * interval_ms AS max_request_ms, 20 * interval_ms AS overlap_ms,
        950 * interval_ms AS step_ms
@@ -406,3 +419,76 @@ SELECT r.source, r.market, r.symbol, r.interval_ms, r.resume_time, r.is_cold,
           AND g.interval_ms = r.interval_ms), 0) AS BIGINT) AS missing_intervals
 FROM resume r
 """
+
+SERVICE_STARTUP_SQL = "WITH" + catalogue_sql("spot") + "," + _grid_cte(
+    _LISTED_SYMBOLS + " UNION SELECT symbol FROM spot_elements WHERE drop_reason IS NULL AND source = 'vexa'"
+    " AND NOT EXISTS (SELECT 1 FROM spot_listings WHERE source = 'vexa')"
+) + "\nSELECT * FROM plan"
+
+# The archive answers of one sync run and the candle table after it; object_id of written
+# rows is open, left null here.
+SYNC_ONCE_SQL = "WITH" + _GRID_CTE + "," + DECODED_PAGES_SQL + _LATEST_VERSIONS_CTE + """,
+archive AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY market, upper(symbol), interval_ms, start_time
+                                              ORDER BY fetched_at DESC, page_id DESC) AS dup
+                 FROM versions WHERE interval_ms IN (SELECT interval_ms FROM timeframes))
+  WHERE dup = 1
+),
+answers AS (
+  SELECT * FROM (
+    SELECT p.market, p.symbol, p.interval_ms, p.is_cold, p.window_idx, a.start_time,
+           a.o, a.h, a.l, a.c, a.v, a.bv, a.n,
+           row_number() OVER (PARTITION BY p.request_key ORDER BY a.start_time) AS rk
+    FROM plan p JOIN archive a
+      ON a.market = p.market AND a.interval_ms = p.interval_ms AND upper(a.symbol) = upper(p.symbol)
+     AND a.start_time BETWEEN p.from_time AND p.to_time
+  ) WHERE rk <= 1000
+),
+kept AS (
+  SELECT * FROM answers s
+  WHERE NOT is_cold OR window_idx = (SELECT min(window_idx) FROM answers x WHERE x.market = s.market
+                                       AND x.symbol = s.symbol AND x.interval_ms = s.interval_ms)
+),
+returned AS (SELECT DISTINCT ON (market, symbol, interval_ms, start_time)
+                    market, symbol, interval_ms, start_time, o, h, l, c, v, bv, n FROM kept)
+SELECT object_id, market, symbol, interval_ms, start_time, o, h, l, c, v, bv, n FROM bars b
+WHERE NOT EXISTS (SELECT 1 FROM returned r WHERE r.market = b.market AND r.symbol = b.symbol
+                    AND r.interval_ms = b.interval_ms AND r.start_time = b.start_time)
+UNION ALL
+SELECT CAST(NULL AS VARCHAR), * FROM returned
+"""
+
+INGEST_RUN_REPORT_SQL = "WITH" + DECODED_PAGES_SQL + _LATEST_VERSIONS_CTE + f""",
+report_grid AS (
+  SELECT DISTINCT w.source, {_TRIMMED} AS symbol, t.interval_ms, t.label
+  FROM watchlist w JOIN timeframes t ON w.timeframe = t.label
+  WHERE {_TRIMMED} <> ''
+),
+per_market AS (
+  SELECT g.source, v.market, g.symbol, g.interval_ms,
+         count(DISTINCT v.page_id) AS n_pages,
+         count(DISTINCT CASE WHEN v.reason IS NOT NULL THEN v.page_id END) AS rejected,
+         count(DISTINCT CASE WHEN v.reason IS NULL AND v.n_elements > 0 THEN v.page_id END) AS nonempty
+  FROM report_grid g JOIN verdicts v ON v.symbol = g.symbol AND v.interval_label = g.label
+  GROUP BY g.source, v.market, g.symbol, g.interval_ms
+),
+written AS (
+  SELECT market, symbol, interval_ms, count(*) AS written FROM versions x
+  WHERE NOT EXISTS (SELECT 1 FROM bars b WHERE b.market = x.market AND b.symbol = x.symbol
+                      AND b.interval_ms = x.interval_ms AND b.start_time = x.start_time
+                      AND b.o IS NOT DISTINCT FROM x.o AND b.h IS NOT DISTINCT FROM x.h
+                      AND b.l IS NOT DISTINCT FROM x.l AND b.c IS NOT DISTINCT FROM x.c
+                      AND b.v IS NOT DISTINCT FROM x.v AND b.bv IS NOT DISTINCT FROM x.bv
+                      AND b.n IS NOT DISTINCT FROM x.n)
+  GROUP BY market, symbol, interval_ms
+)
+SELECT p.source, p.market, p.symbol, p.interval_ms, coalesce(w.written, 0) AS written, p.rejected,
+       CASE WHEN p.rejected = p.n_pages THEN 'failed' WHEN coalesce(w.written, 0) > 0 THEN 'written'
+            WHEN p.nonempty > 0 THEN 'fresh' ELSE 'empty' END AS status
+FROM per_market p LEFT JOIN written w USING (market, symbol, interval_ms)
+UNION ALL
+SELECT g.source, CAST(NULL AS VARCHAR), g.symbol, g.interval_ms, 0, 0, 'empty'
+FROM (SELECT DISTINCT source, symbol, interval_ms FROM report_grid) g
+WHERE NOT EXISTS (SELECT 1 FROM per_market p WHERE p.source = g.source AND p.symbol = g.symbol
+                    AND p.interval_ms = g.interval_ms)
+"""

@@ -45,6 +45,8 @@ CASES = {
     "request_urls": (sync.request_urls, sync.REQUEST_URLS_SQL),
     "watchlist_problems": (sync.watchlist_problems, sync.WATCHLIST_PROBLEMS_SQL),
     "series_health_report": (sync.series_health_report, sync.SERIES_HEALTH_REPORT_SQL),
+    "service_startup": (sync.service_startup, sync.SERVICE_STARTUP_SQL),
+    "ingest_run_report": (sync.ingest_run_report, sync.INGEST_RUN_REPORT_SQL),
     "decode_spot_catalogue": (catalogue.decode_spot_catalogue, catalogue.DECODE_SPOT_CATALOGUE_SQL),
     "decode_futures_catalogue": (catalogue.decode_futures_catalogue, catalogue.DECODE_FUTURES_CATALOGUE_SQL),
     "catalogue_rejects": (catalogue.catalogue_rejects, catalogue.CATALOGUE_REJECTS_SQL),
@@ -62,6 +64,7 @@ OPEN_ID_CASES = {
     "ingest_candle_pages": (candles.ingest_candle_pages, candles.INGEST_CANDLE_PAGES_SQL),
     "stream_candle_pages": (streams.stream_candle_pages, candles.INGEST_CANDLE_PAGES_SQL),
     "backfill_gaps": (gaps.backfill_gaps, gaps.BACKFILL_GAPS_SQL),
+    "sync_once": (sync.sync_once, sync.SYNC_ONCE_SQL),
 }
 
 FOLDERS = ["sf0.001", "odd"]
