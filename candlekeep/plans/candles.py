@@ -305,3 +305,12 @@ SELECT object_id, market, symbol, interval_ms, start_time, o, h, l, c, v, bv, n
 STREAM_REVISIONS_SQL = "WITH" + DECODED_PAGES_SQL + _LATEST_VERSIONS_CTE + _MERGED_CTE.format(batch="versions") + """
 SELECT market, symbol, interval_ms, start_time, o, h, l, c, v, bv, n, fetched_at, page_id, pos FROM merged
 """
+
+# The upsert log row of a batch ingest of all pages; elapsed_s is wall time and open.
+UPSERT_LOG_SQL = "WITH" + DECODED_PAGES_SQL + _LATEST_VERSIONS_CTE + """
+SELECT 'bars' AS table_name, min(start_time) AS first_start_time, max(start_time) AS last_start_time,
+       count(*) AS row_count, CAST(NULL AS DOUBLE) AS elapsed_s,
+       'bars: ' || count(*) || ' rows ' || coalesce(strftime(min(start_time) AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S'), '')
+         || ' - ' || coalesce(strftime(max(start_time) AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S'), '') AS line
+FROM versions
+"""

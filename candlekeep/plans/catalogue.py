@@ -267,3 +267,30 @@ DROP_FIELD_SQL = "SELECT " + ", ".join(
     c if c in [f.name for f in SPOT_LISTINGS.fields] else f"data.{c} AS {c}"
     for c in _flat_columns("spot") if c != "oto_allowed"
 ) + " FROM spot_listings"
+
+
+def _refresh_sql(market: str, only_new_sources: bool) -> str:
+    """Stored listings after upserting the newest decoded entry per (source, symbol); object_id open."""
+    table = LISTING_TABLES[market]
+    schema = LISTING_SCHEMAS[market]
+    top = [f.name for f in schema.fields]
+    flat = ", ".join(c if c in top else f"data.{c} AS {c}" for c in _flat_columns(market))
+    values = ", ".join(c for c in _flat_columns(market) if c != "object_id")
+    new_only = f"AND source NOT IN (SELECT source FROM {table})" if only_new_sources else ""
+    return "WITH" + catalogue_sql(market) + f""",
+batch AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY source, symbol
+                                              ORDER BY updated_at DESC, snapshot_id DESC, pos DESC) AS rk
+                 FROM {market}_elements WHERE drop_reason IS NULL {new_only})
+  WHERE rk = 1
+)
+SELECT {flat} FROM {table} s
+WHERE NOT EXISTS (SELECT 1 FROM batch b WHERE b.source = s.source AND b.symbol = s.symbol)
+UNION ALL
+SELECT CAST(NULL AS VARCHAR) AS object_id, {values} FROM batch
+"""
+
+
+REFRESH_LISTINGS_SQL = _refresh_sql("spot", only_new_sources=False)
+REFRESH_FUTURES_LISTINGS_SQL = _refresh_sql("futures", only_new_sources=False)
+BOOTSTRAP_LISTINGS_SQL = _refresh_sql("spot", only_new_sources=True)

@@ -102,3 +102,21 @@ def test_values_and_defaults(spark, folder):
     assert sorted(fut) == ["ABCUSDZ", "JKLUSDZ"]
     assert fut["JKLUSDZ"].delivery_date.astimezone(UTC) == datetime(1970, 1, 1, tzinfo=UTC)
     assert fut["JKLUSDZ"].trigger_protect == 0.05
+
+
+def test_bootstrap_loads_only_sources_without_listings(spark, folder):
+    from candlekeep.schemas import SPOT_LISTINGS
+
+    data = (8.0, 8.0, 8.0, 8.0, 8.0, True, True, True, True, True, True, True, False)
+    stored = [("0123456789abcdef01234567", FETCHED, "orbix", "XYZUSDZ", "TRADING", "XYZ", "USDZ", ["LIMIT"], data)]
+    spark.createDataFrame(stored, SPOT_LISTINGS).coalesce(1).write.mode("overwrite").parquet(f"{folder}/spot_listings.parquet")
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in ("catalogue_snapshots", "spot_listings"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    got = catalogue.bootstrap_listings(spark, folder)
+    assert_same_rows(got, con.sql(catalogue.BOOTSTRAP_LISTINGS_SQL).df(), ignore=("object_id",))
+    assert sorted((r.source, r.symbol) for r in got.collect()) == [
+        ("orbix", "XYZUSDZ"), ("vexa", "12345"), ("vexa", "ABCUSDZ"), ("vexa", "DEFUSDZ"), ("vexa", "GHIUSDZ")]
+    again = catalogue.refresh_listings(spark, folder)
+    assert_same_rows(again, con.sql(catalogue.REFRESH_LISTINGS_SQL).df(), ignore=("object_id",))

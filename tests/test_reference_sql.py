@@ -65,6 +65,9 @@ OPEN_ID_CASES = {
     "stream_candle_pages": (streams.stream_candle_pages, candles.INGEST_CANDLE_PAGES_SQL),
     "backfill_gaps": (gaps.backfill_gaps, gaps.BACKFILL_GAPS_SQL),
     "sync_once": (sync.sync_once, sync.SYNC_ONCE_SQL),
+    "refresh_listings": (catalogue.refresh_listings, catalogue.REFRESH_LISTINGS_SQL),
+    "refresh_futures_listings": (catalogue.refresh_futures_listings, catalogue.REFRESH_FUTURES_LISTINGS_SQL),
+    "bootstrap_listings": (catalogue.bootstrap_listings, catalogue.BOOTSTRAP_LISTINGS_SQL),
 }
 
 FOLDERS = ["sf0.001", "odd"]
@@ -86,3 +89,11 @@ def test_written_tables_match_reference_sql(spark, tables, folder, name):
     got = job(spark, root)
     assert_same_rows(got, duck(root).sql(sql).df(), ignore=("object_id",))
     assert got.select("object_id").distinct().count() == got.count()
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_upsert_log(spark, tables, folder):
+    root = f"{tables}/{folder}"
+    got = candles.upsert_log(spark, root)
+    assert_same_rows(got, duck(root).sql(candles.UPSERT_LOG_SQL).df(), ignore=("elapsed_s",))
+    assert got.where("elapsed_s >= 0").count() == 1
