@@ -83,3 +83,19 @@ def test_series_filter_reaches_the_scan(spark, tables):
     plan = physical_plan(stored.select_series(spark, f"{tables}/sf0.001"))
     pushed = plan.split("PushedFilters: ")[1].split("]")[0]
     assert "EqualTo(symbol,QRXUSDZ)" in pushed and "EqualTo(interval_ms,60000)" in pushed
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_sync_until_current_is_a_fixed_point(spark, tables, folder):
+    from candlekeep.plans import sync
+    from candlekeep.plans.common import Tables
+    from candlekeep.plans.settings import DEFAULT
+
+    root = f"{tables}/{folder}"
+    final = sync.sync_until_current(spark, root)
+    t = Tables(spark, root)
+    candles = final.withColumn("object_id", F.lit(""))
+    once_more = sync.sync_run(spark, t, candles, sync.sync_archive(t), DEFAULT)
+    after = upsert(candles, once_more.withColumn("object_id", F.lit("")), CANDLE_KEY)
+    assert spark_rows(after, VALUE_COLUMNS) == spark_rows(candles, VALUE_COLUMNS)
+    assert final.count() >= t.bars.count() - t.bars.groupBy(*CANDLE_KEY).count().where("count > 1").count()
