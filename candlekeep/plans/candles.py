@@ -99,8 +99,8 @@ def late_pages(spark: SparkSession, root: str, hours: float = 24.0) -> DataFrame
 def replayed_pages(spark: SparkSession, root: str) -> DataFrame:
     """Requests with more than one landed page row: deliveries, distinct pages, replays, fetch span, accepted.
 
-    Replayed requests are found from the narrow (request_id, page_id, fetched_at) columns
-    first; only their pages are then parsed to count accepted ones.
+    Page verdicts are computed in one narrow pass and only their compact rows
+    (request_id, page_id, verdict) are aggregated and joined; no page body is shuffled.
     """
     pages = Tables(spark, root).candle_pages
     stats = (
@@ -113,9 +113,8 @@ def replayed_pages(spark: SparkSession, root: str) -> DataFrame:
         )
         .where(F.col("deliveries") > 1)
     )
-    verdicts = page_verdicts(check_pages(pages.join(stats.select("request_id"), "request_id", "left_semi")))
     accepted = (
-        verdicts.where(F.col("reason").isNull())
+        page_verdicts(check_pages(pages)).where(F.col("reason").isNull())
         .groupBy("request_id").agg(F.countDistinct("page_id").alias("accepted"))
     )
     return stats.join(accepted, "request_id", "left").select(

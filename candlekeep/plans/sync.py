@@ -28,7 +28,7 @@ from candlekeep.schemas import BARS_COLUMNS, CANDLE_KEY, CANDLE_VALUES, SERIES_K
 from candlekeep.sinks.tables import (
     append_upsert_log, read_candle_table, upsert_candle_table, with_day, write_clustered,
 )
-from candlekeep.sources.candle_pages import check_pages, decode_candles, page_verdicts
+from candlekeep.sources.candle_pages import CANDLE_ROW_COLUMNS, decode_candles, decoded_and_refused
 
 RESUME_COLUMNS = ["source", "market", "symbol", "interval_ms", "resume_time", "is_cold"]
 WINDOW_COLUMNS = [*SERIES_KEY, "window_idx", "from_time", "to_time"]
@@ -214,18 +214,23 @@ def ingest_run_report(spark: SparkSession, root: str) -> DataFrame:
         .join(F.broadcast(tf), "label")
         .select("source", "symbol", "label", "interval_ms").distinct()
     )
-    pages = t.candle_pages.join(
-        grid.select(F.col("symbol"), F.col("label").alias("interval_label")).distinct(),
-        ["symbol", "interval_label"], "left_semi",
-    )
-    verdicts = page_verdicts(check_pages(pages)).dropDuplicates(["page_id"])
-    page_stats = verdicts.groupBy("market", "symbol", "interval_label").agg(
-        F.count(F.lit(1)).alias("_pages"),
-        F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejected"),
-        F.count(F.when(F.col("reason").isNull() & (F.col("n_elements") > 0), 1)).alias("_nonempty"),
+    # One narrow pass decodes every page; only compact rows (page keys, landed candles and
+    # refused page ids) are joined and aggregated afterwards, so no page body is shuffled.
+    decoded = f"{t.run_dir('ingest_run_report')}/decoded"
+    decoded_and_refused(t.candle_pages).write.mode("overwrite").partitionBy("kind").parquet(decoded)
+    landed = spark.read.parquet(decoded)
+    refused = landed.where(F.col("kind") == "refused").select("page_id", F.lit(True).alias("_refused")).distinct()
+    nonempty = landed.where(F.col("kind") == "candle").select("page_id", F.lit(True).alias("_nonempty")).distinct()
+    page_stats = (
+        t.candle_pages.select("page_id", "market", "symbol", "interval_label").dropDuplicates(["page_id"])
+        .join(refused, "page_id", "left").join(nonempty, "page_id", "left")
+        .groupBy("market", "symbol", "interval_label").agg(
+            F.count(F.lit(1)).alias("_pages"),
+            F.count("_refused").alias("rejected"),
+            F.count("_nonempty").alias("_nonempty"),
+        )
     )
-    rows, _ = decode_candles(pages)
-    versions = latest_candle_versions(rows)
+    versions = latest_candle_versions(landed.where(F.col("kind") == "candle").select(*CANDLE_ROW_COLUMNS))
     stored = t.bars.select(*CANDLE_KEY, *CANDLE_VALUES)
     same = [versions[c].eqNullSafe(stored[c]) for c in CANDLE_KEY + CANDLE_VALUES]
     cond = same[0]
