@@ -18,7 +18,7 @@ from candlekeep.operators.versions import latest_candle_versions as newest_versi
 from candlekeep.plans.common import Tables
 from candlekeep.schemas import BARS_COLUMNS, CANDLE_KEY, CANDLE_VALUES
 from candlekeep.sinks.tables import (
-    append_upsert_log, read_candle_table, with_day, write_clustered, write_parquet,
+    append_upsert_log, land_decoded_pages, read_candle_table, with_day, write_clustered, write_parquet,
 )
 from candlekeep.sources.candle_pages import (
     CANDLE_ROW_COLUMNS, REJECT_COLUMNS, accepted_elements, build_candle_rows, candle_rows,
@@ -36,13 +36,12 @@ def land_decoded(spark: SparkSession, pages: DataFrame, path: str) -> tuple[Data
     Rows are one per (page_id, pos) and rejects one per page. The refused pages under
     `path/kind=refused` are the quarantine table of the run.
     """
-    decoded_and_refused(pages).write.mode("overwrite").partitionBy("kind").parquet(path)
-    return split_decoded(spark.read.parquet(path))
+    return split_decoded(land_decoded_pages(spark, pages, path))
 
 
-def landed_candles(spark: SparkSession, path: str) -> DataFrame:
+def landed_candles(landed: DataFrame) -> DataFrame:
     """Candle rows of a landed decode, repeated deliveries included (the newest-version pick ignores them)."""
-    return spark.read.parquet(path).where(F.col("kind") == "candle").select(*CANDLE_ROW_COLUMNS)
+    return landed.where(F.col("kind") == "candle").select(*CANDLE_ROW_COLUMNS)
 
 
 def decode_candle_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -124,19 +123,22 @@ def replayed_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def first_history_page(spark: SparkSession, root: str) -> DataFrame:
-    """Candles of the earliest cold-start probe window that returned any, per series."""
-    pages = Tables(spark, root).candle_pages.where(F.col("window_idx").isNotNull())
+    """Candles of the earliest cold-start probe window that returned any, per series.
+
+    Probe pages are decoded once and landed; the first window per series is then picked from
+    the compact candle rows, so no page body is parsed twice or shuffled.
+    """
+    t = Tables(spark, root)
+    probes = t.candle_pages.where(F.col("window_idx").isNotNull())
+    landed = land_decoded_pages(spark, probes, f"{t.run_dir('first_history_page')}/decoded")
     series = ["market", "symbol", "interval_label"]
-    firsts = (
-        page_verdicts(check_pages(pages))
-        .where(F.col("reason").isNull() & (F.col("n_elements") > 0))
-        .groupBy(*series).agg(F.min("window_idx").alias("window_idx"))
+    rows = (
+        landed.where(F.col("kind") == "candle")
+        .select(*series, "window_idx", "page_id", "pos", "start_time", "interval_ms", *CANDLE_VALUES)
+        .dropDuplicates(["page_id", "pos"])
     )
-    # Only the pages of each series' first window are decoded into candles; the join is on
-    # the compact per-series table, so the bodies are not shuffled.
-    chosen = pages.join(firsts, [*series, "window_idx"], "left_semi")
-    rows = candle_rows(accepted_elements(check_pages(chosen)), extra=["interval_label", "window_idx"])
-    return rows.dropDuplicates(["page_id", "pos"]).select(
+    firsts = rows.groupBy(*series).agg(F.min("window_idx").alias("window_idx"))
+    return rows.join(firsts, [*series, "window_idx"], "left_semi").select(
         "market", "symbol", "interval_label", "window_idx", "page_id", "pos", "start_time", "interval_ms",
         *CANDLE_VALUES,
     )
@@ -168,10 +170,9 @@ def merge_candles(spark: SparkSession, run_dir: str, stored: DataFrame, batch: D
 
 def ingest_pages(spark: SparkSession, run_dir: str, pages: DataFrame, stored: DataFrame) -> DataFrame:
     """Batch ingest: quarantine refused pages, then upsert the newest version of every key."""
-    decoded = f"{run_dir}/decoded"
-    decoded_and_refused(pages).write.mode("overwrite").partitionBy("kind").parquet(decoded)
+    landed = land_decoded_pages(spark, pages, f"{run_dir}/decoded")
     versions = f"{run_dir}/versions"
-    write_parquet(newest_versions(landed_candles(spark, decoded)), versions)
+    write_parquet(newest_versions(landed_candles(landed)), versions)
     batch = spark.read.parquet(versions)
     return merge_candles(spark, run_dir, stored, batch)
 

@@ -26,9 +26,9 @@ from candlekeep.plans.common import Tables
 from candlekeep.plans.settings import DEFAULT, Settings
 from candlekeep.schemas import BARS_COLUMNS, CANDLE_KEY, CANDLE_VALUES, SERIES_KEY
 from candlekeep.sinks.tables import (
-    append_upsert_log, read_candle_table, upsert_candle_table, with_day, write_clustered,
+    append_upsert_log, land_decoded_pages, read_candle_table, upsert_candle_table, with_day, write_clustered,
 )
-from candlekeep.sources.candle_pages import CANDLE_ROW_COLUMNS, decode_candles, decoded_and_refused
+from candlekeep.sources.candle_pages import CANDLE_ROW_COLUMNS, decode_candles
 
 RESUME_COLUMNS = ["source", "market", "symbol", "interval_ms", "resume_time", "is_cold"]
 WINDOW_COLUMNS = [*SERIES_KEY, "window_idx", "from_time", "to_time"]
@@ -216,9 +216,7 @@ def ingest_run_report(spark: SparkSession, root: str) -> DataFrame:
     )
     # One narrow pass decodes every page; only compact rows (page keys, landed candles and
     # refused page ids) are joined and aggregated afterwards, so no page body is shuffled.
-    decoded = f"{t.run_dir('ingest_run_report')}/decoded"
-    decoded_and_refused(t.candle_pages).write.mode("overwrite").partitionBy("kind").parquet(decoded)
-    landed = spark.read.parquet(decoded)
+    landed = land_decoded_pages(spark, t.candle_pages, f"{t.run_dir('ingest_run_report')}/decoded")
     refused = landed.where(F.col("kind") == "refused").select("page_id", F.lit(True).alias("_refused")).distinct()
     nonempty = landed.where(F.col("kind") == "candle").select("page_id", F.lit(True).alias("_nonempty")).distinct()
     page_stats = (

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candlekeep.schemas import BARS, BARS_COLUMNS
+from candlekeep.sources.candle_pages import decoded_and_refused
 
 CANDLE_PARTITIONS = ["market", "interval_ms", "day"]
 
@@ -141,3 +142,14 @@ def append_upsert_log(spark: SparkSession, log_path: str, batch: DataFrame, tabl
 
 def bars_columns(df: DataFrame) -> DataFrame:
     return df.select(*BARS_COLUMNS)
+
+
+def land_decoded_pages(spark: SparkSession, pages: DataFrame, path: str) -> DataFrame:
+    """Decode pages in one pass, write them under `path` partitioned by `kind`, and read them back.
+
+    `kind=candle` holds candle rows and `kind=refused` the refused pages (the quarantine).
+    The read uses the declared schema, so a run that lands nothing reads back empty.
+    """
+    decoded = decoded_and_refused(pages)
+    decoded.write.mode("overwrite").partitionBy("kind").parquet(path)
+    return spark.read.schema(decoded.schema).parquet(path)

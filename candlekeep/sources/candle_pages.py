@@ -213,7 +213,7 @@ def decoded_and_refused(pages: DataFrame) -> DataFrame:
         *PAGE_COLUMNS, "reason", "bad_pos",
         F.posexplode_outer(F.when(F.col("reason").isNull(), F.col("elements"))).alias("pos", "e"),
     ).where(F.col("reason").isNotNull() | F.col("e").isNotNull())
-    rows = candle_rows(exploded, extra=["interval_label", "reason", "bad_pos"])
+    rows = candle_rows(exploded, extra=["interval_label", "window_idx", "reason", "bad_pos"])
     return rows.withColumn("kind", F.when(F.col("reason").isNull(), F.lit("candle")).otherwise(F.lit("refused")))
 
 

@@ -26,8 +26,10 @@ from pyspark.sql.streaming import StreamingQuery
 from candlekeep.operators.merge import derived_id, upsert_newest
 from candlekeep.operators.versions import latest_candle_versions
 from candlekeep.schemas import BARS_COLUMNS, CANDLE_KEY, CANDLE_PAGES, REVISION
-from candlekeep.sinks.tables import read_candle_table, upsert_candle_table, with_day, write_clustered
-from candlekeep.sources.candle_pages import CANDLE_ROW_COLUMNS, REJECT_COLUMNS, decoded_and_refused
+from candlekeep.sinks.tables import (
+    land_decoded_pages, read_candle_table, upsert_candle_table, with_day, write_clustered,
+)
+from candlekeep.sources.candle_pages import CANDLE_ROW_COLUMNS, REJECT_COLUMNS
 
 STORED_COLUMNS = [*BARS_COLUMNS, *REVISION]
 
@@ -51,9 +53,7 @@ def apply_pages(spark: SparkSession, pages: DataFrame, table_path: str, quaranti
     batch is replayed); its refused pages go to the batch's partition of the quarantine and
     the merge reads the landed candle rows, so the bodies are parsed once per batch.
     """
-    decoded = f"{table_path.rstrip('/')}.batches/batch_id={batch_id}"
-    decoded_and_refused(pages).write.mode("overwrite").partitionBy("kind").parquet(decoded)
-    landed = spark.read.parquet(decoded)
+    landed = land_decoded_pages(spark, pages, f"{table_path.rstrip('/')}.batches/batch_id={batch_id}")
     (landed.where(F.col("kind") == "refused").select(*REJECT_COLUMNS).dropDuplicates(["page_id"])
      .write.mode("overwrite").parquet(f"{quarantine_path.rstrip('/')}/batch_id={batch_id}"))
     rows = landed.where(F.col("kind") == "candle").select(*CANDLE_ROW_COLUMNS)
