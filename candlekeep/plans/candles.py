@@ -144,7 +144,8 @@ def first_history_page(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _with_written_id(batch: DataFrame) -> DataFrame:
+def with_written_id(batch: DataFrame) -> DataFrame:
+    """Give written candles an id derived from their key and revision, so a replayed write repeats it."""
     order = [c for c in ("fetched_at", "page_id", "pos") if c in batch.columns]
     return batch.withColumn(
         "object_id",
@@ -162,7 +163,7 @@ def merge_candles(spark: SparkSession, run_dir: str, stored: DataFrame, batch: D
     """
     check_keys(batch, ["market", "symbol"])
     started = time.time()
-    merged = upsert(stored.select(*BARS_COLUMNS), _with_written_id(batch), CANDLE_KEY)
+    merged = upsert(stored.select(*BARS_COLUMNS), with_written_id(batch), CANDLE_KEY)
     write_clustered(with_day(merged), f"{run_dir}/candles", dynamic=False)
     append_upsert_log(spark, f"{run_dir}/upsert_log", batch, table_name, started)
     return read_candle_table(spark, f"{run_dir}/candles").select(*BARS_COLUMNS)
@@ -220,7 +221,7 @@ CANDLE_PAGE_REJECTS_SQL = "WITH" + DECODED_PAGES_SQL + """
 SELECT page_id, market, symbol, interval_label, fetched_at, reason, bad_pos FROM verdicts WHERE reason IS NOT NULL
 """
 
-_LATEST_VERSIONS_CTE = """,
+LATEST_VERSIONS_CTE = """,
 versions AS (
   SELECT market, symbol, interval_ms, start_time, o, h, l, c, v, bv, n, fetched_at, page_id, pos
   FROM (SELECT *, row_number() OVER (PARTITION BY market, symbol, interval_ms, start_time
@@ -229,7 +230,7 @@ versions AS (
   WHERE rk = 1
 )"""
 
-LATEST_CANDLE_VERSIONS_SQL = "WITH" + DECODED_PAGES_SQL + _LATEST_VERSIONS_CTE + """
+LATEST_CANDLE_VERSIONS_SQL = "WITH" + DECODED_PAGES_SQL + LATEST_VERSIONS_CTE + """
 SELECT market, symbol, interval_ms, start_time, o, h, l, c, v, bv, n, fetched_at, page_id FROM versions
 """
 
@@ -286,7 +287,7 @@ FROM elements e JOIN firsts f
 # The stored table after merging the newest versions of `batch_versions` into bars: every
 # stored row of a batch key is replaced by the batch row, other rows stay. Written rows get
 # an open object_id, left null here.
-_MERGED_CTE = """,
+MERGED_CTE = """,
 merged AS (
   SELECT object_id, market, symbol, interval_ms, start_time, o, h, l, c, v, bv, n,
          CAST(NULL AS TIMESTAMPTZ) AS fetched_at, CAST(NULL AS BIGINT) AS page_id, CAST(NULL AS INTEGER) AS pos
@@ -298,16 +299,16 @@ merged AS (
   FROM {batch}
 )"""
 
-INGEST_CANDLE_PAGES_SQL = "WITH" + DECODED_PAGES_SQL + _LATEST_VERSIONS_CTE + _MERGED_CTE.format(batch="versions") + """
+INGEST_CANDLE_PAGES_SQL = "WITH" + DECODED_PAGES_SQL + LATEST_VERSIONS_CTE + MERGED_CTE.format(batch="versions") + """
 SELECT object_id, market, symbol, interval_ms, start_time, o, h, l, c, v, bv, n FROM merged
 """
 
-STREAM_REVISIONS_SQL = "WITH" + DECODED_PAGES_SQL + _LATEST_VERSIONS_CTE + _MERGED_CTE.format(batch="versions") + """
+STREAM_REVISIONS_SQL = "WITH" + DECODED_PAGES_SQL + LATEST_VERSIONS_CTE + MERGED_CTE.format(batch="versions") + """
 SELECT market, symbol, interval_ms, start_time, o, h, l, c, v, bv, n, fetched_at, page_id, pos FROM merged
 """
 
 # The upsert log row of a batch ingest of all pages; elapsed_s is wall time and open.
-UPSERT_LOG_SQL = "WITH" + DECODED_PAGES_SQL + _LATEST_VERSIONS_CTE + """
+UPSERT_LOG_SQL = "WITH" + DECODED_PAGES_SQL + LATEST_VERSIONS_CTE + """
 SELECT 'bars' AS table_name, min(start_time) AS first_start_time, max(start_time) AS last_start_time,
        count(*) AS row_count, CAST(NULL AS DOUBLE) AS elapsed_s,
        'bars: ' || count(*) || ' rows ' || coalesce(strftime(min(start_time) AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S'), '')

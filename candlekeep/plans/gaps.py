@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlekeep.operators import gaps as gap_ops
 from candlekeep.operators.fetch import fetch_ranges as range_join
-from candlekeep.plans.candles import _LATEST_VERSIONS_CTE, candle_versions, merge_candles
+from candlekeep.plans.candles import LATEST_VERSIONS_CTE, candle_versions, merge_candles
 from candlekeep.sources.candle_pages import DECODED_PAGES_SQL
 from candlekeep.plans.common import Tables
 from candlekeep.plans.settings import DEFAULT, Settings
@@ -136,7 +136,7 @@ answers AS (
 )"""
 
 FETCH_RANGES_SQL = ("WITH" + _GAPS_CTE.format(table="bars") + "," + _CHUNKS_CTE + "," + DECODED_PAGES_SQL
-                    + _LATEST_VERSIONS_CTE + _ARCHIVE_ANSWERS_CTE + """
+                    + LATEST_VERSIONS_CTE + _ARCHIVE_ANSWERS_CTE + """
 SELECT market, symbol, interval_ms, gap_start, chunk_idx, start_time, o, h, l, c, v, bv, n FROM answers
 """)
 
@@ -151,12 +151,12 @@ backfilled AS (
 )"""
 
 BACKFILL_GAPS_SQL = ("WITH" + _GAPS_CTE.format(table="bars") + "," + _CHUNKS_CTE + "," + DECODED_PAGES_SQL
-                     + _LATEST_VERSIONS_CTE + _ARCHIVE_ANSWERS_CTE + _BACKFILLED_CTE + """
+                     + LATEST_VERSIONS_CTE + _ARCHIVE_ANSWERS_CTE + _BACKFILLED_CTE + """
 SELECT * FROM backfilled
 """)
 
 GAPS_AFTER_BACKFILL_SQL = ("WITH" + _GAPS_CTE.format(table="bars") + "," + _CHUNKS_CTE + "," + DECODED_PAGES_SQL
-                           + _LATEST_VERSIONS_CTE + _ARCHIVE_ANSWERS_CTE + _BACKFILLED_CTE + ","
+                           + LATEST_VERSIONS_CTE + _ARCHIVE_ANSWERS_CTE + _BACKFILLED_CTE + ","
                            + _GAPS_CTE.replace("gaps AS", "remaining AS").format(table="backfilled") + """
 SELECT * FROM remaining
 """)

@@ -17,9 +17,9 @@ from candlekeep.operators.fetch import fetch_ranges
 from candlekeep.operators.gaps import find_gaps, missing_intervals
 from candlekeep.operators.merge import check_keys, upsert
 from candlekeep.operators.versions import latest_candle_versions
-from candlekeep.plans.candles import _with_written_id, candle_versions, merge_candles
+from candlekeep.plans.candles import with_written_id, candle_versions, merge_candles
 from candlekeep.plans.catalogue import bootstrap
-from candlekeep.plans.candles import _LATEST_VERSIONS_CTE
+from candlekeep.plans.candles import LATEST_VERSIONS_CTE
 from candlekeep.sources.candle_pages import DECODED_PAGES_SQL
 from candlekeep.sources.catalogue import catalogue_sql
 from candlekeep.plans.common import Tables
@@ -61,8 +61,9 @@ def _resume(t: Tables, settings: Settings, candles: DataFrame | None = None,
                                   default_start(settings))
 
 
-def _plan(t: Tables, settings: Settings, candles: DataFrame | None = None,
-          listings: DataFrame | None = None) -> DataFrame:
+def planned_requests(t: Tables, settings: Settings, candles: DataFrame | None = None,
+                     listings: DataFrame | None = None) -> DataFrame:
+    """The requests of one sync run over `candles` (default: the folder's bars) and `listings`."""
     resume = _resume(t, settings, candles, listings)
     return planning.plan_sync_requests(resume, default_start(settings), settings.now,
                                        settings.sync_overlap, settings.span_intervals)
@@ -118,13 +119,13 @@ def catch_up_windows(spark: SparkSession, root: str, settings: Settings = DEFAUL
 def plan_sync_requests(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """The requests one sync run issues."""
     validate(settings)
-    return _plan(Tables(spark, root), settings)
+    return planned_requests(Tables(spark, root), settings)
 
 
 def request_urls(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """The exchange address of every planned request."""
     t = Tables(spark, root)
-    return planning.request_urls(_plan(t, settings), t.timeframes, settings.spot_base_url,
+    return planning.request_urls(planned_requests(t, settings), t.timeframes, settings.spot_base_url,
                                  settings.futures_base_url, settings.page_limit)
 
 
@@ -148,7 +149,7 @@ def answer_requests(requests: DataFrame, archive: DataFrame, settings: Settings)
 def sync_run(spark: SparkSession, t: Tables, candles: DataFrame, archive: DataFrame,
              settings: Settings) -> DataFrame:
     """The candles one sync run returns for the table `candles`."""
-    return answer_requests(_plan(t, settings, candles), archive, settings)
+    return answer_requests(planned_requests(t, settings, candles), archive, settings)
 
 
 def sync_once(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -195,7 +196,7 @@ def sync_until_current(spark: SparkSession, root: str, settings: Settings = DEFA
         )
         check_keys(batch, ["market", "symbol"])
         upsert_candle_table(
-            spark, table, _with_written_id(batch),
+            spark, table, with_written_id(batch),
             lambda stored, b: upsert(stored.select(*BARS_COLUMNS), b, CANDLE_KEY),
         )
         append_upsert_log(spark, f"{run_dir}/upsert_log", batch, "bars", 0.0)
@@ -288,7 +289,7 @@ def service_startup(spark: SparkSession, root: str, settings: Settings = DEFAULT
     validate(settings)
     t = Tables(spark, root)
     listings = bootstrap(spark, t, t.run_dir("service_startup"))
-    return _plan(t, settings, listings=listings)
+    return planned_requests(t, settings, listings=listings)
 
 
 
@@ -430,7 +431,7 @@ SERVICE_STARTUP_SQL = "WITH" + catalogue_sql("spot") + "," + _grid_cte(
 
 # The archive answers of one sync run and the candle table after it; object_id of written
 # rows is open, left null here.
-SYNC_ONCE_SQL = "WITH" + _GRID_CTE + "," + DECODED_PAGES_SQL + _LATEST_VERSIONS_CTE + """,
+SYNC_ONCE_SQL = "WITH" + _GRID_CTE + "," + DECODED_PAGES_SQL + LATEST_VERSIONS_CTE + """,
 archive AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY market, upper(symbol), interval_ms, start_time
                                               ORDER BY fetched_at DESC, page_id DESC) AS dup
@@ -461,7 +462,7 @@ UNION ALL
 SELECT CAST(NULL AS VARCHAR), * FROM returned
 """
 
-INGEST_RUN_REPORT_SQL = "WITH" + DECODED_PAGES_SQL + _LATEST_VERSIONS_CTE + f""",
+INGEST_RUN_REPORT_SQL = "WITH" + DECODED_PAGES_SQL + LATEST_VERSIONS_CTE + f""",
 report_grid AS (
   SELECT DISTINCT w.source, {_TRIMMED} AS symbol, t.interval_ms, t.label
   FROM watchlist w JOIN timeframes t ON w.timeframe = t.label
