@@ -249,3 +249,24 @@ def test_first_history_page_keeps_first_window_with_candles(spark):
     con.execute("SET TimeZone = 'UTC'")
     con.execute(f"CREATE VIEW candle_pages AS SELECT * FROM read_parquet('{folder}/candle_pages.parquet')")
     assert_same_rows(got, con.sql(FIRST_HISTORY_PAGE_SQL).df())
+
+
+def test_clustered_rewrite_replaces_only_touched_days(spark):
+    import os
+    import tempfile
+
+    from candlekeep.sinks.tables import read_candle_table, with_day, write_clustered
+
+    day = 24 * 60
+    table = f"{tempfile.mkdtemp(prefix='candlekeep-clustered-')}/candles"
+    first = bars(spark, [("spot", "A", MIN, minute(k), 1.0, 1) for k in (0, 1, day, day + 1)])
+    write_clustered(with_day(first), table, dynamic=False)
+    folders = sorted(os.listdir(f"{table}/market=spot/interval_ms={MIN}"))
+    assert folders == ["day=2026-01-05", "day=2026-01-06"]
+    second = bars(spark, [("spot", "A", MIN, minute(day + 5), 2.0, 2)])
+    write_clustered(with_day(second), table, dynamic=True)
+    got = sorted(((aware(r.start_time) - T0) // timedelta(minutes=1), r.bv) for r in read_candle_table(spark, table).collect())
+    assert got == [(0, 1.0), (1, 1.0), (day + 5, 2.0)]
+    back = read_candle_table(spark, table).select(*first.columns)
+    assert sorted(map(tuple, back.where(F.col("bv") == 1.0).collect()), key=str) == \
+        sorted(map(tuple, first.where(F.col("start_time") < minute(day)).collect()), key=str)
