@@ -165,6 +165,39 @@ def sync_once(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> D
     return merge_candles(spark, run_dir, t.bars, spark.read.parquet(batch_path))
 
 
+def catch_up_requests(t: Tables, settings: Settings, candles: DataFrame | None = None) -> DataFrame:
+    """Requests of a catch-up run: every window from each known series' overlap point up to now,
+    and all probe windows of each cold series."""
+    resume = _resume(t, settings, candles)
+    known = planning.catch_up_windows(resume, settings.now, settings.sync_overlap, settings.span_intervals)
+    cold = planning.cold_start_windows(resume, default_start(settings), settings.now,
+                                       settings.sync_overlap, settings.span_intervals)
+    windows = known.withColumn("is_cold", F.lit(False)).unionByName(cold.withColumn("is_cold", F.lit(True)))
+    return windows.select(
+        planning.request_key("market", "symbol", "interval_ms", "window_idx").alias("request_key"),
+        *SERIES_KEY, "is_cold", "window_idx", "from_time", "to_time",
+    )
+
+
+def catch_up_sync(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    """The stored candle table after one catch-up run answered from the landed archive.
+
+    Unlike `sync_once`, which advances a known series by one page per run, a catch-up run
+    requests every window from twenty intervals before the series' latest candle up to now,
+    so one run brings every known series current; cold series keep their first probe window
+    that returned candles. All windows of all series are answered by one range join.
+    """
+    validate(settings)
+    t = Tables(spark, root)
+    run_dir = t.run_dir("catch_up_sync")
+    archive_path = f"{run_dir}/archive"
+    sync_archive(t).write.parquet(archive_path)
+    batch = answer_requests(catch_up_requests(t, settings), spark.read.parquet(archive_path), settings)
+    batch_path = f"{run_dir}/batch"
+    batch.write.parquet(batch_path)
+    return merge_candles(spark, run_dir, t.bars, spark.read.parquet(batch_path))
+
+
 def sync_until_current(spark: SparkSession, root: str, settings: Settings = DEFAULT,
                        max_runs: int = 10_000) -> DataFrame:
     """Repeat sync runs against the landed archive until no watched series advances.
@@ -431,7 +464,7 @@ SERVICE_STARTUP_SQL = "WITH" + catalogue_sql("spot") + "," + _grid_cte(
 
 # The archive answers of one sync run and the candle table after it; object_id of written
 # rows is open, left null here.
-SYNC_ONCE_SQL = "WITH" + _GRID_CTE + "," + DECODED_PAGES_SQL + LATEST_VERSIONS_CTE + """,
+_SYNC_RUN_SQL = """,
 archive AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY market, upper(symbol), interval_ms, start_time
                                               ORDER BY fetched_at DESC, page_id DESC) AS dup
@@ -443,7 +476,7 @@ answers AS (
     SELECT p.market, p.symbol, p.interval_ms, p.is_cold, p.window_idx, a.start_time,
            a.o, a.h, a.l, a.c, a.v, a.bv, a.n,
            row_number() OVER (PARTITION BY p.request_key ORDER BY a.start_time) AS rk
-    FROM plan p JOIN archive a
+    FROM {requests} p JOIN archive a
       ON a.market = p.market AND a.interval_ms = p.interval_ms AND upper(a.symbol) = upper(p.symbol)
      AND a.start_time BETWEEN p.from_time AND p.to_time
   ) WHERE rk <= 1000
@@ -462,6 +495,29 @@ UNION ALL
 SELECT CAST(NULL AS VARCHAR), * FROM returned
 """
 
+SYNC_ONCE_SQL = "WITH" + _GRID_CTE + "," + DECODED_PAGES_SQL + LATEST_VERSIONS_CTE + _SYNC_RUN_SQL.replace(
+    "{requests}", "plan")
+
+# Catch-up windows of known series and probe windows of cold series, keyed like the plan.
+_CATCH_UP_CTE = """,
+catch_up AS (
+  SELECT market, symbol, interval_ms, CAST(k AS INTEGER) AS window_idx,
+         lo + to_milliseconds(950 * interval_ms * k) AS from_time,
+         least(lo + to_milliseconds(950 * interval_ms * k + 970 * interval_ms),
+               TIMESTAMPTZ '2026-02-02 00:00:00+00') AS to_time
+  FROM (SELECT *, unnest(range(CAST(greatest(0, ceil((epoch_ms(TIMESTAMPTZ '2026-02-02 00:00:00+00') - epoch_ms(lo))
+                                                   / (950.0 * interval_ms))) AS BIGINT))) AS k
+        FROM (SELECT *, resume_time - to_milliseconds(20 * interval_ms) AS lo FROM resume WHERE NOT is_cold))
+),
+catch_up_plan AS (
+  SELECT market || '|' || symbol || '|' || interval_ms || '|' || window_idx AS request_key,
+         market, symbol, interval_ms, is_cold, window_idx, from_time, to_time
+  FROM (SELECT *, false AS is_cold FROM catch_up UNION ALL SELECT *, true AS is_cold FROM cold)
+)"""
+
+CATCH_UP_SYNC_SQL = ("WITH" + _GRID_CTE + _CATCH_UP_CTE + "," + DECODED_PAGES_SQL + LATEST_VERSIONS_CTE
+                     + _SYNC_RUN_SQL.replace("{requests}", "catch_up_plan"))
+
 INGEST_RUN_REPORT_SQL = "WITH" + DECODED_PAGES_SQL + LATEST_VERSIONS_CTE + f""",
 report_grid AS (
   SELECT DISTINCT w.source, {_TRIMMED} AS symbol, t.interval_ms, t.label
