@@ -35,16 +35,18 @@ def usable_watch_entries(watchlist: DataFrame, timeframes: DataFrame, source: st
     return entries.join(F.broadcast(timeframes.select("label", "interval_ms")), "label", "inner")
 
 
-def series_grid(watchlist: DataFrame, listings: DataFrame, timeframes: DataFrame, source: str) -> DataFrame:
+def series_grid(watchlist: DataFrame, listings: DataFrame, timeframes: DataFrame, source: str,
+                market: str = "spot") -> DataFrame:
     """One row per distinct watched (source, symbol, timeframe) whose symbol is listed for the source.
 
-    Listing status is ignored; the symbol must equal a stored listing symbol exactly.
+    `listings` are the stored instruments of `market`. Listing status is ignored; the symbol
+    must equal a stored listing symbol exactly.
     """
     listed = listings.where(F.col("source") == source).select("symbol").distinct()
     return (
         usable_watch_entries(watchlist, timeframes, source)
         .join(listed, "symbol", "left_semi")
-        .select("source", F.lit("spot").alias("market"), "symbol", "label", "interval_ms")
+        .select("source", F.lit(market).alias("market"), "symbol", "label", "interval_ms")
         .distinct()
     )
 

@@ -50,21 +50,22 @@ def default_start(settings: Settings):
     return planning.years_before(settings.now, settings.lookback_years)
 
 
-def _grid(t: Tables, settings: Settings, listings: DataFrame | None = None) -> DataFrame:
-    return planning.series_grid(t.watchlist, listings if listings is not None else t.spot_listings,
-                                t.timeframes, settings.source)
+def _grid(t: Tables, settings: Settings, listings: DataFrame | None = None, market: str = "spot") -> DataFrame:
+    if listings is None:
+        listings = t.spot_listings if market == "spot" else t.futures_listings
+    return planning.series_grid(t.watchlist, listings, t.timeframes, settings.source, market)
 
 
 def _resume(t: Tables, settings: Settings, candles: DataFrame | None = None,
-            listings: DataFrame | None = None) -> DataFrame:
-    return planning.resume_points(_grid(t, settings, listings), candles if candles is not None else t.bars,
-                                  default_start(settings))
+            listings: DataFrame | None = None, market: str = "spot") -> DataFrame:
+    return planning.resume_points(_grid(t, settings, listings, market),
+                                  candles if candles is not None else t.bars, default_start(settings))
 
 
 def planned_requests(t: Tables, settings: Settings, candles: DataFrame | None = None,
-                     listings: DataFrame | None = None) -> DataFrame:
-    """The requests of one sync run over `candles` (default: the folder's bars) and `listings`."""
-    resume = _resume(t, settings, candles, listings)
+                     listings: DataFrame | None = None, market: str = "spot") -> DataFrame:
+    """The requests of one sync run of `market` over `candles` (default: the folder's bars) and `listings`."""
+    resume = _resume(t, settings, candles, listings, market)
     return planning.plan_sync_requests(resume, default_start(settings), settings.now,
                                        settings.sync_overlap, settings.span_intervals)
 
@@ -165,6 +166,24 @@ def sync_once(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> D
     return merge_candles(spark, run_dir, t.bars, spark.read.parquet(batch_path))
 
 
+def futures_sync(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    """The stored candle table after one sync run of the watched futures instruments.
+
+    As `sync_once`, with the series grid built from the futures listings and candles written
+    under market 'futures'.
+    """
+    validate(settings)
+    t = Tables(spark, root)
+    run_dir = t.run_dir("futures_sync")
+    archive_path = f"{run_dir}/archive"
+    sync_archive(t).write.parquet(archive_path)
+    requests = planned_requests(t, settings, market="futures")
+    batch = answer_requests(requests, spark.read.parquet(archive_path), settings)
+    batch_path = f"{run_dir}/batch"
+    batch.write.parquet(batch_path)
+    return merge_candles(spark, run_dir, t.bars, spark.read.parquet(batch_path))
+
+
 def catch_up_requests(t: Tables, settings: Settings, candles: DataFrame | None = None) -> DataFrame:
     """Requests of a catch-up run: every window from each known series' overlap point up to now,
     and all probe windows of each cold series."""
@@ -515,6 +534,10 @@ catch_up_plan AS (
   FROM (SELECT *, false AS is_cold FROM catch_up UNION ALL SELECT *, true AS is_cold FROM cold)
 )"""
 
+FUTURES_SYNC_SQL = ("WITH" + _grid_cte("SELECT symbol FROM futures_listings WHERE source = 'vexa'").replace(
+    "'spot' AS market", "'futures' AS market") + "," + DECODED_PAGES_SQL + LATEST_VERSIONS_CTE
+    + _SYNC_RUN_SQL.replace("{requests}", "plan"))
+
 CATCH_UP_SYNC_SQL = ("WITH" + _GRID_CTE + _CATCH_UP_CTE + "," + DECODED_PAGES_SQL + LATEST_VERSIONS_CTE
                      + _SYNC_RUN_SQL.replace("{requests}", "catch_up_plan"))
 

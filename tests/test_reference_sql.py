@@ -66,6 +66,7 @@ OPEN_ID_CASES = {
     "backfill_gaps": (gaps.backfill_gaps, gaps.BACKFILL_GAPS_SQL),
     "sync_once": (sync.sync_once, sync.SYNC_ONCE_SQL),
     "catch_up_sync": (sync.catch_up_sync, sync.CATCH_UP_SYNC_SQL),
+    "futures_sync": (sync.futures_sync, sync.FUTURES_SYNC_SQL),
     "refresh_listings": (catalogue.refresh_listings, catalogue.REFRESH_LISTINGS_SQL),
     "refresh_futures_listings": (catalogue.refresh_futures_listings, catalogue.REFRESH_FUTURES_LISTINGS_SQL),
     "bootstrap_listings": (catalogue.bootstrap_listings, catalogue.BOOTSTRAP_LISTINGS_SQL),
