@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlekeep.operators import gaps as gap_ops
 from candlekeep.operators.fetch import fetch_ranges as range_join
@@ -54,10 +55,15 @@ def fetch_ranges(spark: SparkSession, root: str, settings: Settings = DEFAULT) -
     return _backfill_rows(Tables(spark, root), settings)
 
 
-def backfill(spark: SparkSession, t: Tables, settings: Settings = DEFAULT) -> DataFrame:
-    """Refill all interior gaps from the archive in independent chunks and upsert the repairs."""
-    run_dir = t.run_dir("backfill_gaps")
-    returned = _backfill_rows(t, settings)
+def backfill(spark: SparkSession, t: Tables, settings: Settings = DEFAULT, run_dir: str | None = None) -> DataFrame:
+    """Refill all interior gaps from the archive in independent chunks and upsert the repairs.
+
+    The chunk answers are kept under `run_dir/answers`; the repaired table is returned.
+    """
+    run_dir = run_dir or t.run_dir("backfill_gaps")
+    answers_path = f"{run_dir}/answers"
+    _backfill_rows(t, settings).write.mode("overwrite").parquet(answers_path)
+    returned = spark.read.parquet(answers_path)
     # Overlapping chunks return some candles twice; the values are the same archive version.
     batch = returned.select(*CANDLE_KEY, *CANDLE_VALUES).dropDuplicates(CANDLE_KEY)
     batch_path = f"{run_dir}/batch"
@@ -65,6 +71,34 @@ def backfill(spark: SparkSession, t: Tables, settings: Settings = DEFAULT) -> Da
     return merge_candles(spark, run_dir, t.bars, spark.read.parquet(batch_path))
 
 
+def backfill_run_report(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Per stored series with gaps, what one backfill run did.
+
+    gaps and chunks count the gaps found and the request chunks cut from them,
+    chunks_answered the chunks that returned any candle, candles_written the distinct
+    candles upserted, and gaps_left the gaps of the series in the repaired table (a candle
+    inside a long hole can split it in two).
+    """
+    t = Tables(spark, root)
+    run_dir = t.run_dir("backfill_run_report")
+    series = ["market", "symbol", "interval_ms"]
+    found = gap_ops.find_gaps(t.bars)
+    repaired = backfill(spark, t, settings, run_dir)
+    answers = spark.read.parquet(f"{run_dir}/answers")
+    per_series = found.groupBy(*series).agg(F.count(F.lit(1)).alias("gaps"))
+    chunk_counts = gap_chunks(found, settings).groupBy(*series).agg(F.count(F.lit(1)).alias("chunks"))
+    answered = answers.groupBy(*series).agg(
+        F.countDistinct("gap_start", "chunk_idx").alias("chunks_answered"),
+        F.countDistinct("start_time").alias("candles_written"),
+    )
+    left = gap_ops.find_gaps(repaired).groupBy(*series).agg(F.count(F.lit(1)).alias("gaps_left"))
+    counts = ["chunks", "chunks_answered", "candles_written", "gaps_left"]
+    return (
+        per_series.join(chunk_counts, series, "left").join(answered, series, "left").join(left, series, "left")
+        .select(*series, "gaps", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])
+    )
+
+
 def backfill_gaps(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """The stored candle table after refilling every gap the archive can fill."""
     return backfill(spark, Tables(spark, root), settings)
@@ -160,3 +194,18 @@ GAPS_AFTER_BACKFILL_SQL = ("WITH" + _GAPS_CTE.format(table="bars") + "," + _CHUN
                            + _GAPS_CTE.replace("gaps AS", "remaining AS").format(table="backfilled") + """
 SELECT * FROM remaining
 """)
+
+BACKFILL_RUN_REPORT_SQL = ("WITH" + _GAPS_CTE.format(table="bars") + "," + _CHUNKS_CTE + "," + DECODED_PAGES_SQL
+                           + LATEST_VERSIONS_CTE + _ARCHIVE_ANSWERS_CTE + _BACKFILLED_CTE + ","
+                           + _GAPS_CTE.replace("gaps AS", "remaining AS").format(table="backfilled") + """
+SELECT g.market, g.symbol, g.interval_ms, count(*) AS gaps,
+       (SELECT count(*) FROM chunks c WHERE c.market = g.market AND c.symbol = g.symbol
+          AND c.interval_ms = g.interval_ms) AS chunks,
+       (SELECT count(DISTINCT (a.gap_start, a.chunk_idx)) FROM answers a WHERE a.market = g.market
+          AND a.symbol = g.symbol AND a.interval_ms = g.interval_ms) AS chunks_answered,
+       (SELECT count(DISTINCT a.start_time) FROM answers a WHERE a.market = g.market
+          AND a.symbol = g.symbol AND a.interval_ms = g.interval_ms) AS candles_written,
+       (SELECT count(*) FROM remaining r WHERE r.market = g.market AND r.symbol = g.symbol
+          AND r.interval_ms = g.interval_ms) AS gaps_left
+FROM gaps g GROUP BY g.market, g.symbol, g.interval_ms
+""")

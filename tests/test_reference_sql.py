@@ -25,6 +25,7 @@ CASES = {
     "gap_summary": (gaps.gap_summary, gaps.GAP_SUMMARY_SQL),
     "fetch_ranges": (gaps.fetch_ranges, gaps.FETCH_RANGES_SQL),
     "gaps_after_backfill": (gaps.gaps_after_backfill, gaps.GAPS_AFTER_BACKFILL_SQL),
+    "backfill_run_report": (gaps.backfill_run_report, gaps.BACKFILL_RUN_REPORT_SQL),
     "decode_candle_pages": (candles.decode_candle_pages, candles.DECODE_CANDLE_PAGES_SQL),
     "candle_page_rejects": (candles.candle_page_rejects, candles.CANDLE_PAGE_REJECTS_SQL),
     "latest_candle_versions": (candles.latest_candle_versions, candles.LATEST_CANDLE_VERSIONS_SQL),
