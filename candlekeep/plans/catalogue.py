@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlekeep.operators import audit, listings
@@ -294,3 +294,54 @@ SELECT CAST(NULL AS VARCHAR) AS object_id, {values} FROM batch
 REFRESH_LISTINGS_SQL = _refresh_sql("spot", only_new_sources=False)
 REFRESH_FUTURES_LISTINGS_SQL = _refresh_sql("futures", only_new_sources=False)
 BOOTSTRAP_LISTINGS_SQL = _refresh_sql("spot", only_new_sources=True)
+
+
+_CHANGE_KEYS = ("snapshot_id", "pos", "updated_at", "source", "symbol")
+
+
+def _compared_fields(market: str) -> list[str]:
+    return [c for c in LISTING_PREFIX + [c for c in _flat_columns(market) if c not in LISTING_PREFIX]
+            if c not in _CHANGE_KEYS and c != "object_id"]
+
+
+def listing_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue fields that changed between consecutive decoded entries of an instrument.
+
+    Entries of one (market, source, symbol) are ordered by fetch time, then snapshot and
+    position; each entry after the first gives one row per field whose value differs from
+    the entry before it, such as a status change or a new margin requirement.
+    """
+    t = Tables(spark, root)
+    out = None
+    for market in ("spot", "futures"):
+        rows, _ = decode_catalogue(t.catalogue_snapshots, market)
+        fields = _compared_fields(market)
+        order = Window.partitionBy("source", "symbol").orderBy("updated_at", "snapshot_id", "pos")
+        staged = rows.select(
+            "snapshot_id", "pos", "updated_at", "source", "symbol",
+            F.lag("snapshot_id").over(order).alias("prev_snapshot_id"),
+            F.array(*[F.when(~F.col(c).eqNullSafe(F.lag(c).over(order)), F.lit(c)) for c in fields]).alias("_changed"),
+        )
+        changes = staged.where(F.col("prev_snapshot_id").isNotNull()).select(
+            F.lit(market).alias("market"), "source", "symbol", "snapshot_id", "pos", "updated_at", "prev_snapshot_id",
+            F.explode(F.filter("_changed", lambda x: x.isNotNull())).alias("field"),
+        )
+        out = changes if out is None else out.unionByName(changes)
+    return out
+
+
+def _listing_changes_sql(market: str) -> str:
+    fields = _compared_fields(market)
+    lagged = ", ".join(
+        f"CASE WHEN {c} IS DISTINCT FROM lag({c}) OVER w THEN '{c}' END" for c in fields)
+    return f"""
+SELECT '{market}' AS market, source, symbol, snapshot_id, pos, updated_at, prev_snapshot_id, field FROM (
+  SELECT source, symbol, snapshot_id, pos, updated_at, lag(snapshot_id) OVER w AS prev_snapshot_id,
+         unnest(list_filter([{lagged}], lambda x: x IS NOT NULL)) AS field
+  FROM {market}_elements WHERE drop_reason IS NULL
+  WINDOW w AS (PARTITION BY source, symbol ORDER BY updated_at, snapshot_id, pos)
+) WHERE prev_snapshot_id IS NOT NULL"""
+
+
+LISTING_CHANGES_SQL = ("WITH" + catalogue_sql("spot") + "," + catalogue_sql("futures")
+                       + _listing_changes_sql("spot") + "\nUNION ALL" + _listing_changes_sql("futures") + "\n")

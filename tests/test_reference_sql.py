@@ -54,6 +54,7 @@ CASES = {
     "coerce_numbers": (catalogue.coerce_numbers, catalogue.COERCE_NUMBERS_SQL),
     "count_assets": (catalogue.count_assets, catalogue.COUNT_ASSETS_SQL),
     "duplicate_listing_keys": (catalogue.duplicate_listing_keys, catalogue.DUPLICATE_LISTING_KEYS_SQL),
+    "listing_changes": (catalogue.listing_changes, catalogue.LISTING_CHANGES_SQL),
     "select_watched_assets": (catalogue.select_watched_assets, catalogue.SELECT_WATCHED_ASSETS_SQL),
     "audit_symbol_parts": (catalogue.audit_symbol_parts, catalogue.AUDIT_SYMBOL_PARTS_SQL),
     "audit_blank_fields": (catalogue.audit_blank_fields, catalogue.AUDIT_BLANK_FIELDS_SQL),
