@@ -29,6 +29,7 @@ from candlekeep.sinks.tables import (
     append_upsert_log, land_decoded_pages, read_candle_table, upsert_candle_table, with_day, write_clustered,
 )
 from candlekeep.sources.candle_pages import CANDLE_ROW_COLUMNS, decode_candles
+from candlekeep.sources.tables import broadcast_if_small
 
 RESUME_COLUMNS = ["source", "market", "symbol", "interval_ms", "resume_time", "is_cold"]
 WINDOW_COLUMNS = [*SERIES_KEY, "window_idx", "from_time", "to_time"]
@@ -130,10 +131,25 @@ def request_urls(spark: SparkSession, root: str, settings: Settings = DEFAULT) -
                                  settings.futures_base_url, settings.page_limit)
 
 
-def sync_archive(t: Tables) -> DataFrame:
-    """Newest decoded candle versions whose interval is a configured timeframe."""
+def sync_archive(t: Tables, series: DataFrame | None = None) -> DataFrame:
+    """Newest decoded candle versions whose interval is a configured timeframe.
+
+    With `series` (rows of market and symbol), only pages of those markets and upper-cased
+    symbols are decoded: a request only ever matches candles of its own market and
+    upper-cased symbol, so the answers are the same and the rest of the archive is never
+    parsed. The symbol set is broadcast when its size is checked small, so no page body
+    is shuffled.
+    """
+    pages = t.candle_pages
+    if series is not None:
+        wanted = series.select("market", F.upper("symbol").alias("_usym")).distinct()
+        pages = (
+            pages.withColumn("_usym", F.upper("symbol"))
+            .join(broadcast_if_small(wanted), ["market", "_usym"], "left_semi")
+            .drop("_usym")
+        )
     lengths = t.timeframes.select("interval_ms").distinct()
-    return candle_versions(t.candle_pages).join(F.broadcast(lengths), "interval_ms", "left_semi")
+    return candle_versions(pages).join(F.broadcast(lengths), "interval_ms", "left_semi")
 
 
 def answer_requests(requests: DataFrame, archive: DataFrame, settings: Settings) -> DataFrame:
@@ -159,7 +175,7 @@ def sync_once(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> D
     t = Tables(spark, root)
     run_dir = t.run_dir("sync_once")
     archive_path = f"{run_dir}/archive"
-    sync_archive(t).write.parquet(archive_path)
+    sync_archive(t, _grid(t, settings)).write.parquet(archive_path)
     batch = sync_run(spark, t, t.bars, spark.read.parquet(archive_path), settings)
     batch_path = f"{run_dir}/batch"
     batch.write.parquet(batch_path)
@@ -176,7 +192,7 @@ def futures_sync(spark: SparkSession, root: str, settings: Settings = DEFAULT) -
     t = Tables(spark, root)
     run_dir = t.run_dir("futures_sync")
     archive_path = f"{run_dir}/archive"
-    sync_archive(t).write.parquet(archive_path)
+    sync_archive(t, _grid(t, settings, market="futures")).write.parquet(archive_path)
     requests = planned_requests(t, settings, market="futures")
     batch = answer_requests(requests, spark.read.parquet(archive_path), settings)
     batch_path = f"{run_dir}/batch"
@@ -210,7 +226,7 @@ def catch_up_sync(spark: SparkSession, root: str, settings: Settings = DEFAULT)
     t = Tables(spark, root)
     run_dir = t.run_dir("catch_up_sync")
     archive_path = f"{run_dir}/archive"
-    sync_archive(t).write.parquet(archive_path)
+    sync_archive(t, _grid(t, settings)).write.parquet(archive_path)
     batch = answer_requests(catch_up_requests(t, settings), spark.read.parquet(archive_path), settings)
     batch_path = f"{run_dir}/batch"
     batch.write.parquet(batch_path)
@@ -232,7 +248,7 @@ def sync_until_current(spark: SparkSession, root: str, settings: Settings = DEFA
     table = f"{run_dir}/candles"
     write_clustered(with_day(t.bars.select(*BARS_COLUMNS)), table, dynamic=False)
     archive_path = f"{run_dir}/archive"
-    sync_archive(t).write.parquet(archive_path)
+    sync_archive(t, _grid(t, settings)).write.parquet(archive_path)
     archive = spark.read.parquet(archive_path)
     for run in range(max_runs):
         candles = read_candle_table(spark, table).select(*BARS_COLUMNS)
