@@ -164,13 +164,30 @@ def request_key(*cols: str):
 
 def plan_sync_requests(due: DataFrame, default_start: datetime, now: datetime,
                        overlap: int = 20, span: int = 970) -> DataFrame:
-    """The requests of one sync run: one window per known series, all probes per cold series."""
-    windows = incremental_windows(due, overlap, span).withColumn("is_cold", F.lit(False)).unionByName(
-        cold_start_windows(due, default_start, now, overlap, span).withColumn("is_cold", F.lit(True))
-    )
-    return windows.select(
+    """The requests of one sync run: one window per known series, all probes per cold series.
+
+    One pass over the resume points: a known series explodes to its single incremental
+    window and a cold one to its probe windows, so the resume points (an aggregate over the
+    stored candles) are computed once, not once per kind of window.
+    """
+    d_us = F.unix_micros(F.lit(default_start))
+    now_us = F.unix_micros(F.lit(now))
+    i_us = F.col("interval_ms") * 1000
+    step = i_us * span
+    n_probes = F.when(now_us > d_us, F.ceil((now_us - d_us) / step)).otherwise(0).cast("int")
+    windows = F.when(
+        F.col("is_cold"),
+        F.when(n_probes > 0, F.sequence(F.lit(0), n_probes - 1)).otherwise(F.array().cast("array<int>")),
+    ).otherwise(F.array(F.lit(0)))
+    exploded = due.select(*SERIES_KEY, "resume_time", "is_cold", F.explode(windows).alias("window_idx"))
+    cold_lo = d_us - i_us * overlap + step * F.col("window_idx")
+    known_lo = F.unix_micros("resume_time") - i_us * overlap
+    lo = F.when(F.col("is_cold"), cold_lo).otherwise(known_lo)
+    hi = F.when(F.col("is_cold"), cold_lo + step).otherwise(F.unix_micros("resume_time") + i_us * (span - overlap))
+    return exploded.select(
         request_key("market", "symbol", "interval_ms", "window_idx").alias("request_key"),
-        *SERIES_KEY, "is_cold", "window_idx", "from_time", "to_time",
+        *SERIES_KEY, "is_cold", F.col("window_idx").cast("int").alias("window_idx"),
+        F.timestamp_micros(lo).alias("from_time"), F.timestamp_micros(hi).alias("to_time"),
     )
 
 

@@ -152,21 +152,26 @@ def sync_archive(t: Tables, series: DataFrame | None = None) -> DataFrame:
     return candle_versions(pages).join(F.broadcast(lengths), "interval_ms", "left_semi")
 
 
-def answer_requests(requests: DataFrame, archive: DataFrame, settings: Settings) -> DataFrame:
+def answer_requests(requests: DataFrame, archive: DataFrame, settings: Settings, work: str | None = None) -> DataFrame:
     """Candles returned for a run's requests, cold series keeping only their first non-empty probe.
 
-    Returned rows carry the request's symbol and one row per candle key.
+    Returned rows carry the request's symbol and one row per candle key. The answers are
+    read twice (for each cold series' first window and for the rows kept), so with a `work`
+    folder they are written there once and read back instead of being joined again.
     """
     returned = fetch_ranges(requests, archive, ["request_key", "is_cold", "window_idx"], limit=settings.page_limit)
+    if work is not None:
+        returned.write.mode("overwrite").parquet(work)
+        returned = returned.sparkSession.read.parquet(work)
     first = returned.groupBy(*SERIES_KEY).agg(F.min("window_idx").alias("_first"))
     kept = returned.join(first, SERIES_KEY).where(~F.col("is_cold") | (F.col("window_idx") == F.col("_first")))
     return kept.select(*CANDLE_KEY, *CANDLE_VALUES).dropDuplicates(CANDLE_KEY)
 
 
 def sync_run(spark: SparkSession, t: Tables, candles: DataFrame, archive: DataFrame,
-             settings: Settings) -> DataFrame:
+             settings: Settings, work: str | None = None) -> DataFrame:
     """The candles one sync run returns for the table `candles`."""
-    return answer_requests(planned_requests(t, settings, candles), archive, settings)
+    return answer_requests(planned_requests(t, settings, candles), archive, settings, work)
 
 
 def sync_once(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -176,7 +181,7 @@ def sync_once(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> D
     run_dir = t.run_dir("sync_once")
     archive_path = f"{run_dir}/archive"
     sync_archive(t, _grid(t, settings)).write.parquet(archive_path)
-    batch = sync_run(spark, t, t.bars, spark.read.parquet(archive_path), settings)
+    batch = sync_run(spark, t, t.bars, spark.read.parquet(archive_path), settings, f"{run_dir}/answers")
     batch_path = f"{run_dir}/batch"
     batch.write.parquet(batch_path)
     return merge_candles(spark, run_dir, t.bars, spark.read.parquet(batch_path))
@@ -194,7 +199,7 @@ def futures_sync(spark: SparkSession, root: str, settings: Settings = DEFAULT) -
     archive_path = f"{run_dir}/archive"
     sync_archive(t, _grid(t, settings, market="futures")).write.parquet(archive_path)
     requests = planned_requests(t, settings, market="futures")
-    batch = answer_requests(requests, spark.read.parquet(archive_path), settings)
+    batch = answer_requests(requests, spark.read.parquet(archive_path), settings, f"{run_dir}/answers")
     batch_path = f"{run_dir}/batch"
     batch.write.parquet(batch_path)
     return merge_candles(spark, run_dir, t.bars, spark.read.parquet(batch_path))
@@ -227,7 +232,8 @@ def catch_up_sync(spark: SparkSession, root: str, settings: Settings = DEFAULT)
     run_dir = t.run_dir("catch_up_sync")
     archive_path = f"{run_dir}/archive"
     sync_archive(t, _grid(t, settings)).write.parquet(archive_path)
-    batch = answer_requests(catch_up_requests(t, settings), spark.read.parquet(archive_path), settings)
+    batch = answer_requests(catch_up_requests(t, settings), spark.read.parquet(archive_path), settings,
+                            f"{run_dir}/answers")
     batch_path = f"{run_dir}/batch"
     batch.write.parquet(batch_path)
     return merge_candles(spark, run_dir, t.bars, spark.read.parquet(batch_path))
@@ -254,7 +260,7 @@ def sync_until_current(spark: SparkSession, root: str, settings: Settings = DEFA
         candles = read_candle_table(spark, table).select(*BARS_COLUMNS)
         resume = _resume(t, settings, candles)
         batch_path = f"{run_dir}/runs/{run}"
-        sync_run(spark, t, candles, archive, settings).write.parquet(batch_path)
+        sync_run(spark, t, candles, archive, settings, f"{run_dir}/answers/{run}").write.parquet(batch_path)
         batch = spark.read.parquet(batch_path)
         advanced = (
             batch.groupBy(*SERIES_KEY).agg(F.max("start_time").alias("_new"))
