@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from candlekeep.operators.merge import check_keys, derived_id, upsert
 from candlekeep.operators.versions import latest_candle_versions as newest_versions
 from candlekeep.plans.common import Tables
+from candlekeep.sources.tables import broadcast_if_small
 from candlekeep.schemas import BARS_COLUMNS, CANDLE_KEY, CANDLE_VALUES
 from candlekeep.sinks.tables import (
     append_upsert_log, land_decoded_pages, read_candle_table, with_day, write_clustered, write_parquet,
@@ -57,6 +58,21 @@ def candle_page_rejects(spark: SparkSession, root: str) -> DataFrame:
     return distinct_rejects(rejects).select(*REJECT_COLUMNS)
 
 
+def pages_of_series(pages: DataFrame, series: DataFrame) -> DataFrame:
+    """Pages whose market and upper-cased symbol are those of a row of `series`.
+
+    Range requests match candles by market and upper-cased symbol, so an archive answering
+    the requests of `series` needs only these pages decoded. The symbol set is broadcast
+    when its size is checked small, so no page body is shuffled.
+    """
+    wanted = series.select("market", F.upper("symbol").alias("_usym")).distinct()
+    return (
+        pages.withColumn("_usym", F.upper("symbol"))
+        .join(broadcast_if_small(wanted), ["market", "_usym"], "left_semi")
+        .drop("_usym")
+    )
+
+
 def candle_versions(pages: DataFrame) -> DataFrame:
     """The newest version of every candle key among accepted pages."""
     rows, _ = decode_candles(pages)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from candlekeep.operators import gaps as gap_ops
 from candlekeep.operators.fetch import fetch_ranges as range_join
-from candlekeep.plans.candles import LATEST_VERSIONS_CTE, candle_versions, merge_candles
+from candlekeep.plans.candles import LATEST_VERSIONS_CTE, candle_versions, merge_candles, pages_of_series
 from candlekeep.sources.candle_pages import DECODED_PAGES_SQL
 from candlekeep.plans.common import Tables
 from candlekeep.plans.settings import DEFAULT, Settings
@@ -45,8 +45,10 @@ def gap_summary(spark: SparkSession, root: str, settings: Settings = DEFAULT) ->
 
 
 def _backfill_rows(t: Tables, settings: Settings) -> DataFrame:
-    chunks = gap_chunks(gap_ops.find_gaps(t.bars), settings)
-    archive = candle_versions(t.candle_pages)
+    gaps = gap_ops.find_gaps(t.bars)
+    chunks = gap_chunks(gaps, settings)
+    # Only pages of series with gaps can answer a chunk, so only those are decoded.
+    archive = candle_versions(pages_of_series(t.candle_pages, gaps))
     return range_join(chunks, archive, CHUNK_KEY, limit=settings.page_limit)
 
 

@@ -17,7 +17,7 @@ from candlekeep.operators.fetch import fetch_ranges
 from candlekeep.operators.gaps import find_gaps, missing_intervals
 from candlekeep.operators.merge import check_keys, upsert
 from candlekeep.operators.versions import latest_candle_versions
-from candlekeep.plans.candles import with_written_id, candle_versions, merge_candles
+from candlekeep.plans.candles import candle_versions, merge_candles, pages_of_series, with_written_id
 from candlekeep.plans.catalogue import bootstrap
 from candlekeep.plans.candles import LATEST_VERSIONS_CTE
 from candlekeep.sources.candle_pages import DECODED_PAGES_SQL
@@ -29,7 +29,6 @@ from candlekeep.sinks.tables import (
     append_upsert_log, land_decoded_pages, read_candle_table, upsert_candle_table, with_day, write_clustered,
 )
 from candlekeep.sources.candle_pages import CANDLE_ROW_COLUMNS, decode_candles
-from candlekeep.sources.tables import broadcast_if_small
 
 RESUME_COLUMNS = ["source", "market", "symbol", "interval_ms", "resume_time", "is_cold"]
 WINDOW_COLUMNS = [*SERIES_KEY, "window_idx", "from_time", "to_time"]
@@ -140,14 +139,7 @@ def sync_archive(t: Tables, series: DataFrame | None = None) -> DataFrame:
     parsed. The symbol set is broadcast when its size is checked small, so no page body
     is shuffled.
     """
-    pages = t.candle_pages
-    if series is not None:
-        wanted = series.select("market", F.upper("symbol").alias("_usym")).distinct()
-        pages = (
-            pages.withColumn("_usym", F.upper("symbol"))
-            .join(broadcast_if_small(wanted), ["market", "_usym"], "left_semi")
-            .drop("_usym")
-        )
+    pages = t.candle_pages if series is None else pages_of_series(t.candle_pages, series)
     lengths = t.timeframes.select("interval_ms").distinct()
     return candle_versions(pages).join(F.broadcast(lengths), "interval_ms", "left_semi")
 
