@@ -44,8 +44,12 @@ def gap_summary(spark: SparkSession, root: str, settings: Settings = DEFAULT) ->
     return gap_ops.gap_summary(gaps, settings.backfill_chunk, settings.backfill_overlap)
 
 
-def _backfill_rows(t: Tables, settings: Settings) -> DataFrame:
+def _backfill_rows(t: Tables, settings: Settings, work: str | None = None) -> DataFrame:
     gaps = gap_ops.find_gaps(t.bars)
+    if work is not None:
+        # The gaps are read three times (size check, chunks, page filter): write them once.
+        gaps.write.mode("overwrite").parquet(f"{work}/gaps")
+        gaps = t.spark.read.parquet(f"{work}/gaps")
     chunks = gap_chunks(gaps, settings)
     # Only pages of series with gaps can answer a chunk, so only those are decoded.
     archive = candle_versions(pages_of_series(t.candle_pages, gaps))
@@ -64,7 +68,7 @@ def backfill(spark: SparkSession, t: Tables, settings: Settings = DEFAULT, run_d
     """
     run_dir = run_dir or t.run_dir("backfill_gaps")
     answers_path = f"{run_dir}/answers"
-    _backfill_rows(t, settings).write.mode("overwrite").parquet(answers_path)
+    _backfill_rows(t, settings, run_dir).write.mode("overwrite").parquet(answers_path)
     returned = spark.read.parquet(answers_path)
     # Overlapping chunks return some candles twice; the values are the same archive version.
     batch = returned.select(*CANDLE_KEY, *CANDLE_VALUES).dropDuplicates(CANDLE_KEY)
