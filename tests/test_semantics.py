@@ -270,3 +270,24 @@ def test_clustered_rewrite_replaces_only_touched_days(spark):
     back = read_candle_table(spark, table).select(*first.columns)
     assert sorted(map(tuple, back.where(F.col("bv") == 1.0).collect()), key=str) == \
         sorted(map(tuple, first.where(F.col("start_time") < minute(day)).collect()), key=str)
+
+
+def test_ingest_quarantines_refused_pages_and_logs_the_batch(spark):
+    import tempfile
+
+    from candlekeep.plans.candles import ingest_pages
+
+    run_dir = tempfile.mkdtemp(prefix="candlekeep-ingest-")
+    stored = bars(spark, [("spot", "ABCUSDZ", MIN, minute(0), 5.0, 5)])
+    pages = spark.createDataFrame([
+        page(1, [element(OPEN, price="2"), element(OPEN + MIN, price="2")]),
+        page(2, [element(OPEN, price="9"), element(OPEN + MIN)[:11]], fetched=minute(500)),
+        page(3, "[[1,", fetched=minute(600)),
+    ], CANDLE_PAGES)
+    out = ingest_pages(spark, run_dir, pages, stored)
+    assert sorted((aware(r.start_time), r.o) for r in out.collect()) == [(minute(0), 2.0), (minute(1), 2.0)]
+    quarantine = spark.read.parquet(f"{run_dir}/decoded").where(F.col("kind") == "refused")
+    assert sorted((r.page_id, r.reason) for r in quarantine.collect()) == [(2, "length"), (3, "json")]
+    (log,) = spark.read.parquet(f"{run_dir}/upsert_log").collect()
+    assert (log.table_name, log.row_count) == ("bars", 2)
+    assert log.line == "bars: 2 rows 2026-01-05 00:00:00 - 2026-01-05 00:01:00"
