@@ -291,3 +291,22 @@ def test_ingest_quarantines_refused_pages_and_logs_the_batch(spark):
     (log,) = spark.read.parquet(f"{run_dir}/upsert_log").collect()
     assert (log.table_name, log.row_count) == ("bars", 2)
     assert log.line == "bars: 2 rows 2026-01-05 00:00:00 - 2026-01-05 00:01:00"
+
+
+def test_clustered_files_are_sorted_by_symbol_and_start(spark):
+    import glob
+    import tempfile
+
+    import pyarrow.parquet as pq
+
+    from candlekeep.sinks.tables import with_day, write_clustered
+
+    table = f"{tempfile.mkdtemp(prefix='candlekeep-sorted-')}/candles"
+    rows = [("spot", s, MIN, minute(k), 1.0, 1) for s in ("B", "A", "C") for k in (7, 3, 1500, 5, 2900)]
+    write_clustered(with_day(bars(spark, rows)), table, dynamic=False)
+    files = glob.glob(f"{table}/**/*.parquet", recursive=True)
+    assert files
+    for path in files:
+        t = pq.read_table(path, columns=["symbol", "start_time"]).to_pylist()
+        keys = [(r["symbol"], r["start_time"]) for r in t]
+        assert keys == sorted(keys)
