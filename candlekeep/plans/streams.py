@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
+from candlekeep.plans.candles import CANDLE_PAGE_REJECTS_SQL
 from candlekeep.plans.common import Tables
 from candlekeep.schemas import BARS_COLUMNS, CANDLE_VALUES, SERIES_KEY
+from candlekeep.sources.candle_pages import QUARANTINE, REJECT_COLUMNS
 from candlekeep.sources.tables import table_path
 from candlekeep.streaming.ingest import run_to_end, start_table, stored_table
 
@@ -15,13 +18,31 @@ def stream_folder(spark: SparkSession, root: str, job: str) -> DataFrame:
 
     The table folder is the landing folder; only the candle page files are streamed.
     """
+    return stored_table(spark, _stream_run(spark, root, job) + "/candles")
+
+
+def _stream_run(spark: SparkSession, root: str, job: str) -> str:
+    """Run the streaming ingest of the folder's pages to the end; returns the run folder."""
     t = Tables(spark, root)
     run_dir = t.run_dir(job)
     table = f"{run_dir}/candles"
     start_table(t.bars, table)
     run_to_end(spark, root, table, f"{run_dir}/checkpoint", f"{run_dir}/quarantine",
                file_glob=table_path("", "candle_pages").lstrip("/"))
-    return stored_table(spark, table)
+    return run_dir
+
+
+def stream_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """The refused pages of every streaming micro-batch, read back with the batch id.
+
+    Each micro-batch replaces its own partition of the quarantine, so a replayed batch
+    leaves one copy; a page refused in two batches (delivered twice) appears once per batch.
+    """
+    quarantine = f"{_stream_run(spark, root, 'stream_quarantine')}/quarantine"
+    schema = T.StructType(list(QUARANTINE.fields) + [T.StructField("batch_id", T.LongType())])
+    return spark.read.schema(schema).option("basePath", quarantine).parquet(quarantine).select(
+        "batch_id", *REJECT_COLUMNS
+    )
 
 
 def stream_candle_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -33,3 +54,10 @@ def stream_revisions(spark: SparkSession, root: str) -> DataFrame:
     """As `stream_candle_pages`, keeping each candle's revision order columns."""
     out = stream_folder(spark, root, "stream_revisions")
     return out.select(*SERIES_KEY, "start_time", *CANDLE_VALUES, "fetched_at", "page_id", "pos")
+
+
+# The single candle page file of a table folder lands as one micro-batch (id 0), so its
+# quarantine is the page rejects with that batch id.
+STREAM_QUARANTINE_SQL = """
+SELECT CAST(0 AS BIGINT) AS batch_id, * FROM (
+""" + CANDLE_PAGE_REJECTS_SQL + ")"

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from candlekeep.functions.epochs import ms_rounded_to_second, ms_truncated_to_second
 from candlekeep.functions.numbers import (
@@ -39,6 +40,16 @@ CANDLE_ROW_COLUMNS = [
 
 REJECT_COLUMNS = ["page_id", "market", "symbol", "interval_label", "fetched_at", "reason", "bad_pos"]
 
+QUARANTINE = T.StructType([
+    T.StructField("page_id", T.LongType()),
+    T.StructField("market", T.StringType()),
+    T.StructField("symbol", T.StringType()),
+    T.StructField("interval_label", T.StringType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("bad_pos", T.IntegerType()),
+])
+
 PRICE_POSITIONS = [1, 2, 3, 4, 5]
 
 

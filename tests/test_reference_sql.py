@@ -35,6 +35,7 @@ CASES = {
     "replayed_pages": (candles.replayed_pages, candles.REPLAYED_PAGES_SQL),
     "first_history_page": (candles.first_history_page, candles.FIRST_HISTORY_PAGE_SQL),
     "stream_revisions": (streams.stream_revisions, candles.STREAM_REVISIONS_SQL),
+    "stream_quarantine": (streams.stream_quarantine, streams.STREAM_QUARANTINE_SQL),
     "timeframe_spans": (sync.timeframe_spans, sync.TIMEFRAME_SPANS_SQL),
     "series_grid": (sync.series_grid, sync.SERIES_GRID_SQL),
     "resume_points": (sync.resume_points, sync.RESUME_POINTS_SQL),
