@@ -9,6 +9,7 @@ Scale: sorting a whole series in one task would put a hot instrument (which may
 third of all rows) on one executor. Rows are therefore ordered within (series, day) buckets,
 which bounds a task to one day of one series, and the pairs that straddle two buckets are
 found from each bucket's first and last start, a table of two rows per series-day.
+Overlapping neighbours are found the same way with the opposite predicate.
 """
 
 from __future__ import annotations
@@ -19,14 +20,11 @@ from pyspark.sql import functions as F
 DAY_MS = 86_400_000
 
 
-def find_gaps(candles: DataFrame, keys: list[str] | tuple[str, ...] = ("market", "symbol"),
-              bucket_ms: int = DAY_MS) -> DataFrame:
-    """Gaps `[gap_start, gap_end)` of every series `(*keys, interval_ms)`.
+def _neighbours(candles: DataFrame, series: list[str], keep, bucket_ms: int) -> DataFrame:
+    """Neighbour pairs `(_t, _next)` of each series in start order (epoch micros) that `keep` accepts.
 
-    `keys=("market",)` pools all symbols of a market and interval, as an unfiltered lookup
-    does, so one symbol's rows can hide another's holes.
+    `keep(t, next, step)` is a predicate on the pair and the series' interval in micros.
     """
-    series = [*keys, "interval_ms"]
     rows = candles.select(*series, F.unix_micros("start_time").alias("_t")).withColumn(
         "_b", F.floor(F.col("_t") / F.lit(bucket_ms * 1000))
     )
@@ -34,24 +32,54 @@ def find_gaps(candles: DataFrame, keys: list[str] | tuple[str, ...] = ("market",
 
     in_bucket = (
         rows.withColumn("_next", F.lead("_t").over(Window.partitionBy(*series, "_b").orderBy("_t")))
-        .where(F.col("_next").isNotNull() & (F.col("_t") + step < F.col("_next")))
+        .where(F.col("_next").isNotNull() & keep(F.col("_t"), F.col("_next"), step))
         .select(*series, "_t", "_next")
     )
 
     bounds = rows.groupBy(*series, "_b").agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"))
     across = (
         bounds.withColumn("_next", F.lead("_first").over(Window.partitionBy(*series).orderBy("_b")))
-        .where(F.col("_next").isNotNull() & (F.col("_last") + step < F.col("_next")))
+        .where(F.col("_next").isNotNull() & keep(F.col("_last"), F.col("_next"), step))
         .select(*series, F.col("_last").alias("_t"), "_next")
     )
+    return in_bucket.unionByName(across)
+
+
+def find_gaps(candles: DataFrame, keys: list[str] | tuple[str, ...] = ("market", "symbol"),
+              bucket_ms: int = DAY_MS) -> DataFrame:
+    """Gaps `[gap_start, gap_end)` of every series `(*keys, interval_ms)`.
 
-    return in_bucket.unionByName(across).select(
+    `keys=("market",)` pools all symbols of a market and interval, as an unfiltered lookup
+    does, so one symbol's rows can hide another's holes.
+    """
+    series = [*keys, "interval_ms"]
+    pairs = _neighbours(candles, series, lambda t, nxt, step: t + step < nxt, bucket_ms)
+    return pairs.select(
         *series,
-        F.timestamp_micros(F.col("_t") + step).alias("gap_start"),
+        F.timestamp_micros(F.col("_t") + F.col("interval_ms") * 1000).alias("gap_start"),
         F.timestamp_micros("_next").alias("gap_end"),
     )
 
 
+def find_overlaps(candles: DataFrame, keys: list[str] | tuple[str, ...] = ("market", "symbol"),
+                  bucket_ms: int = DAY_MS) -> DataFrame:
+    """Neighbours of a series where the next candle starts before this one ends.
+
+    The counterpart of `find_gaps`: a repeated start (`next_start == start_time`) or an
+    off-grid start inside the previous candle is not a gap, but it means the stored series
+    holds more than one candle for some instant. `overlap_ms` is how far they overlap.
+    """
+    series = [*keys, "interval_ms"]
+    pairs = _neighbours(candles, series, lambda t, nxt, step: nxt < t + step, bucket_ms)
+    return pairs.select(
+        *series,
+        F.timestamp_micros("_t").alias("start_time"),
+        F.timestamp_micros("_next").alias("next_start"),
+        F.expr("(_t + interval_ms * 1000 - _next) div 1000").alias("overlap_ms"),
+        F.when(F.col("_next") == F.col("_t"), F.lit("duplicate")).otherwise(F.lit("overlap")).alias("kind"),
+    )
+
+
 def _check_chunking(size: int, overlap: int) -> int:
     if size <= 0 or overlap < 0 or overlap >= size:
         raise ValueError(f"need 0 <= overlap < size, got size={size}, overlap={overlap}")

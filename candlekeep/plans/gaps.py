@@ -27,6 +27,11 @@ def find_gaps_pooled(spark: SparkSession, root: str) -> DataFrame:
     return gap_ops.find_gaps(Tables(spark, root).bars, keys=("market",))
 
 
+def overlapping_candles(spark: SparkSession, root: str) -> DataFrame:
+    """Stored neighbours of a series that overlap: a repeated start or one inside the previous candle."""
+    return gap_ops.find_overlaps(Tables(spark, root).bars)
+
+
 def gap_chunks(gaps: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     return gap_ops.chunk_ranges(gaps, settings.backfill_chunk, settings.backfill_overlap).select(
         *GAP_KEY, "chunk_idx", "from_time", "to_time"
@@ -146,6 +151,16 @@ FROM (SELECT market, interval_ms, start_time,
 WHERE nxt IS NOT NULL AND start_time + to_milliseconds(interval_ms) < nxt
 """
 
+OVERLAPPING_CANDLES_SQL = """
+SELECT market, symbol, interval_ms, start_time, nxt AS next_start,
+       (epoch_us(start_time) + interval_ms * 1000 - epoch_us(nxt)) // 1000 AS overlap_ms,
+       CASE WHEN nxt = start_time THEN 'duplicate' ELSE 'overlap' END AS kind
+FROM (SELECT market, symbol, interval_ms, start_time,
+             lead(start_time) OVER (PARTITION BY market, symbol, interval_ms ORDER BY start_time) AS nxt
+      FROM bars)
+WHERE nxt IS NOT NULL AND nxt < start_time + to_milliseconds(interval_ms)
+"""
+
 CHUNK_RANGES_SQL = "WITH" + _GAPS_CTE.format(table="bars") + "," + _CHUNKS_CTE + "\nSELECT * FROM chunks"
 
 GAP_SUMMARY_SQL = "WITH" + _GAPS_CTE.format(table="bars") + "," + _CHUNKS_CTE + """

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import timedelta
 
 from hypothesis import HealthCheck, given, settings
@@ -50,3 +51,32 @@ def test_chunks_cover_each_gap(spark, spans):
         for (_, lo, hi), (_, nlo, _) in zip(got, got[1:]):
             assert nlo == lo + 490 and nlo < hi
         assert all(hi == min(lo + 500, n) and lo < n for _, lo, hi in got)
+
+
+def brute_force_overlaps(rows, span):
+    out = Counter()
+    for sym in {s for s, _ in rows}:
+        ts = sorted(k for s, k in rows if s == sym)
+        for a, b in zip(ts, ts[1:]):
+            if b < a + span:
+                out[(sym, a, b, (a + span - b) * MIN, "duplicate" if a == b else "overlap")] += 1
+    return out
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=series)
+def test_overlaps_match_brute_force(spark, rows):
+    # Three-minute candles at any minute, so neighbours overlap, repeat or leave holes.
+    df = bars(spark, [("spot", s, 3 * MIN, minute(k), None, None) for s, k in rows])
+    got = Counter((r.symbol, (aware(r.start_time) - minute(0)) // timedelta(minutes=1),
+                   (aware(r.next_start) - minute(0)) // timedelta(minutes=1), r.overlap_ms, r.kind)
+                  for r in gaps.find_overlaps(df, bucket_ms=500 * MIN).collect())
+    assert got == brute_force_overlaps(rows, 3)
+
+
+def test_overlaps_skip_rows_without_start_or_interval(spark):
+    df = bars(spark, [("spot", "A", MIN, minute(0), None, None), ("spot", "A", MIN, None, None, None),
+                      ("spot", "A", MIN, minute(0), None, None), ("spot", "A", None, minute(0), None, None),
+                      ("spot", "A", None, minute(0), None, None)])
+    got = [(r.interval_ms, r.overlap_ms, r.kind) for r in gaps.find_overlaps(df).collect()]
+    assert got == [(MIN, MIN, "duplicate")]

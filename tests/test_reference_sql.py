@@ -21,6 +21,7 @@ CASES = {
     "distinct_intervals": (stored.distinct_intervals, stored.DISTINCT_INTERVALS_SQL),
     "find_gaps": (gaps.find_gaps, gaps.FIND_GAPS_SQL),
     "find_gaps_pooled": (gaps.find_gaps_pooled, gaps.FIND_GAPS_POOLED_SQL),
+    "overlapping_candles": (gaps.overlapping_candles, gaps.OVERLAPPING_CANDLES_SQL),
     "chunk_ranges": (gaps.chunk_ranges, gaps.CHUNK_RANGES_SQL),
     "gap_summary": (gaps.gap_summary, gaps.GAP_SUMMARY_SQL),
     "fetch_ranges": (gaps.fetch_ranges, gaps.FETCH_RANGES_SQL),
