@@ -32,7 +32,7 @@ def usable_watch_entries(watchlist: DataFrame, timeframes: DataFrame, source: st
     entries = watchlist.where(F.col("source") == source).select(
         "entry_id", "source", strip_space(F.col("symbol")).alias("symbol"), F.col("timeframe").alias("label")
     ).where(~is_blank(F.col("symbol")))
-    return entries.join(F.broadcast(timeframes.select("label", "interval_ms")), "label", "inner")
+    return entries.join(timeframes.select("label", "interval_ms"), "label", "inner")
 
 
 def series_grid(watchlist: DataFrame, listings: DataFrame, timeframes: DataFrame, source: str,
@@ -58,7 +58,7 @@ def watchlist_problems(watchlist: DataFrame, listings: DataFrame, timeframes: Da
     trimmed = strip_space(F.col("symbol"))
     staged = (
         watchlist.withColumn("_sym", trimmed)
-        .join(F.broadcast(labels), F.col("timeframe") == F.col("_label"), "left")
+        .join(labels, F.col("timeframe") == F.col("_label"), "left")
         .join(listed, F.col("_sym") == F.col("_listed"), "left")
     )
     base_reason = (
@@ -203,7 +203,7 @@ def request_urls(requests: DataFrame, timeframes: DataFrame, spot_base: str, fut
         base, F.upper("symbol"), F.col("label"), F.unix_millis("from_time"), F.unix_millis("to_time"), F.lit(limit),
     )
     blank = is_blank(F.col("symbol"))
-    return requests.join(F.broadcast(timeframes.select("label", "interval_ms")), "interval_ms", "left").select(
+    return requests.join(timeframes.select("label", "interval_ms"), "interval_ms", "left").select(
         "request_key",
         F.when(~blank, url).alias("url"),
         F.when(blank, F.lit("empty symbol")).alias("error"),

@@ -39,12 +39,13 @@ def latest_start(candles: DataFrame, keys: list[str] | None = None) -> DataFrame
 def distinct_intervals(candles: DataFrame, timeframes: DataFrame) -> DataFrame:
     """Distinct (market, symbol, interval_ms) with whether the interval is a configured timeframe.
 
-    The timeframes table is a fixed five-row dimension, so broadcasting it is bounded.
+    The timeframes table is a small dimension; the optimizer broadcasts it while its size is
+    under the broadcast threshold and shuffles otherwise, so no hint forces it.
     """
     lengths = timeframes.select("interval_ms").distinct().withColumn("is_timeframe", F.lit(True))
     return (
         candles.select(*SERIES_KEY).distinct()
-        .join(F.broadcast(lengths), "interval_ms", "left")
+        .join(lengths, "interval_ms", "left")
         .select(*SERIES_KEY, F.coalesce("is_timeframe", F.lit(False)).alias("is_timeframe"))
     )
 

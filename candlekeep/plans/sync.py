@@ -141,7 +141,8 @@ def sync_archive(t: Tables, series: DataFrame | None = None) -> DataFrame:
     """
     pages = t.candle_pages if series is None else pages_of_series(t.candle_pages, series)
     lengths = t.timeframes.select("interval_ms").distinct()
-    return candle_versions(pages).join(F.broadcast(lengths), "interval_ms", "left_semi")
+    # The timeframes dimension is left to the optimizer's broadcast size threshold.
+    return candle_versions(pages).join(lengths, "interval_ms", "left_semi")
 
 
 def answer_requests(requests: DataFrame, archive: DataFrame, settings: Settings, work: str | None = None) -> DataFrame:
@@ -278,7 +279,7 @@ def ingest_run_report(spark: SparkSession, root: str) -> DataFrame:
     grid = (
         t.watchlist.select("source", strip_space(F.col("symbol")).alias("symbol"), F.col("timeframe").alias("label"))
         .where(~is_blank(F.col("symbol")))
-        .join(F.broadcast(tf), "label")
+        .join(tf, "label")
         .select("source", "symbol", "label", "interval_ms").distinct()
     )
     # One narrow pass decodes every page; only compact rows (page keys, landed candles and
