@@ -209,7 +209,7 @@ def fit_linear(data: Examples, slope, steps: int = 100, rate: float = 0.05, deca
 
 
 def calibrated(model: LinearModel, margins: np.ndarray, label: np.ndarray) -> LinearModel:
-    """The model with its log-odds fitted (slope and offset, by Newton steps) to labelled margins.
+    """The model with its log-odds fitted (slope and offset, by short Newton steps) to labelled margins.
 
     Labels are drawn in a little from 0 and 1 by their number, so that separable rows keep finite odds.
     """
@@ -220,9 +220,10 @@ def calibrated(model: LinearModel, margins: np.ndarray, label: np.ndarray) -> Li
     centre, spread = margins.mean(), margins.std() + 1e-9
     x = np.column_stack([(margins - centre) / spread, np.ones(len(margins))])
     line = np.array([0.0, np.log(positive / negative)])
-    for _ in range(30):
+    for _ in range(100):
         p = sigmoid(x @ line)
         hessian = (x * (p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2)
-        line -= np.linalg.solve(hessian, x.T @ (p - target) + 1e-3 * line)
+        step = np.linalg.solve(hessian, x.T @ (p - target) + 1e-3 * line)
+        line -= step * min(1.0, 0.5 / (np.abs(step).max() + 1e-12))  # rows that are well apart give flat slopes
     scale = max(line[0] / spread, 1e-3)
     return LinearModel(model.weights, model.share_weights, model.bias, float(scale), float(line[1] - scale * centre))

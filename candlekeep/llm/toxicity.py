@@ -27,6 +27,7 @@ STEMS = (4, 5)
 SAMPLE_ROWS = 12_000
 FEATURES = 4096
 TOXIC_AT = 0.5
+MILD = 1.0
 
 
 def text_terms(text: str | None) -> set[str]:
@@ -93,11 +94,12 @@ def severity_grades(matrix: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     return np.where(toxic == 1, 1 + (breadth > usual), 0)
 
 
-def fit_cumulative_links(x: np.ndarray, grade: np.ndarray, levels: int, steps: int = 300, rate: float = 0.1,
+def fit_cumulative_links(x: np.ndarray, grade: np.ndarray, levels: int, steps: int = 300, rate: float = 0.5,
                          sparsity: float = 2e-4) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds that minimise the loss of all steps between grades at once.
 
     A penalty on the weights' size keeps those at zero that other features explain better.
+    Thresholds stay at MILD or above, so a text without telling features is never toxic.
     """
     n, above = max(1, len(grade)), (grade[:, None] > np.arange(levels - 1)).astype(np.float32)
     weights, thresholds = np.zeros(x.shape[1]), np.arange(levels - 1) + 1.0
@@ -109,7 +111,7 @@ def fit_cumulative_links(x: np.ndarray, grade: np.ndarray, levels: int, steps: i
         pace = rate / np.sqrt(sizes)
         weights -= pace * slope
         weights = np.sign(weights) * np.maximum(np.abs(weights) - pace * sparsity, 0)
-        thresholds = np.maximum.accumulate(thresholds - rate * threshold_slope / np.sqrt(threshold_sizes))
+        thresholds = np.maximum.accumulate(np.maximum(thresholds - rate * threshold_slope / np.sqrt(threshold_sizes), MILD))
     return weights, thresholds
 
 
