@@ -11,6 +11,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# The first and last millisecond of the years 1 to 9999, which all that reads these times can hold.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_000
+
+
+def ms_in_calendar(ms: Column) -> Column:
+    """The milliseconds if they fall into the years 1 to 9999, else null."""
+    return F.when(ms.between(FIRST_MS, LAST_MS), ms)
+
+
 def ms_truncated_to_second(ms: Column) -> Column:
     # The remainder takes the sign of the dividend, so this truncates toward zero.
     return ms - ms % 1000

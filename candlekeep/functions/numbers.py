@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal: optional sign, digits with optional fraction or a leading point, optional exponent.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Variant type names of JSON integers and of all JSON numbers.
 INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
@@ -80,3 +80,15 @@ def json_number_or_decimal_text(v: Column) -> Column:
 def json_integer(v: Column) -> Column:
     """Long of a JSON integer value, else null."""
     return F.when(is_json_integer(v), F.try_variant_get(v, "$", "bigint"))
+
+
+def parse_json_text(body: Column) -> Column:
+    """The variant of a text that is one JSON value and nothing else, else null.
+
+    Spark's parser stops after the first value, so the text is parsed as the first of two
+    array items; anything behind the value then breaks the array or adds an item. The filter
+    reads the array once.
+    """
+    both = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]"))), "$", "array<variant>")
+    whole = F.filter(F.array(both), lambda items: F.size(items) == 2)
+    return F.get(F.get(whole, 0), 0)

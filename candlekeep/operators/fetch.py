@@ -26,7 +26,8 @@ from candlekeep.schemas import CANDLE_VALUES
 
 
 def _bin(ms, interval_ms, bin_intervals: int):
-    return F.floor(ms / (interval_ms * bin_intervals))
+    """The bin of a time; candles without a length share one."""
+    return F.when(interval_ms > 0, F.floor(ms / (interval_ms * bin_intervals))).otherwise(0)
 
 
 def fetch_ranges(requests: DataFrame, archive: DataFrame, request_keys: list[str],

@@ -113,7 +113,13 @@ def chunk_count(size: int = 500, overlap: int = 10, start: str = "gap_start", en
     step_n = _check_chunking(size, overlap)
     span = F.unix_micros(end) - F.unix_micros(start)
     step = F.col("interval_ms") * 1000 * step_n
-    return F.when(span > 0, F.ceil(span / step)).otherwise(0).cast("long")
+    return F.when((span > 0) & (F.col("interval_ms") > 0), F.ceil(span / step)).otherwise(0).cast("long")
+
+
+def _whole_intervals():
+    """Whole intervals inside a gap; none in a series whose candles have no length."""
+    span = F.unix_millis("gap_end") - F.unix_millis("gap_start")
+    return F.when(F.col("interval_ms") > 0, F.floor(span / F.col("interval_ms"))).otherwise(0).cast("long")
 
 
 def gap_summary(gaps: DataFrame, size: int = 500, overlap: int = 10,
@@ -121,22 +127,16 @@ def gap_summary(gaps: DataFrame, size: int = 500, overlap: int = 10,
     """Per gap: gaps of its series, chunks to refill it, missing intervals and a readable label."""
     series = [*keys, "interval_ms"]
     fmt = "yyyy-MM-dd HH:mm:ss"
-    missing = F.floor(
-        (F.unix_millis("gap_end") - F.unix_millis("gap_start")) / F.col("interval_ms")
-    ).cast("long")
     return gaps.select(
         *series,
         "gap_start",
         F.count(F.lit(1)).over(Window.partitionBy(*series)).alias("gaps"),
         chunk_count(size, overlap).alias("chunks"),
-        missing.alias("missing_intervals"),
+        _whole_intervals().alias("missing_intervals"),
         F.concat_ws(" - ", F.date_format("gap_start", fmt), F.date_format("gap_end", fmt)).alias("label"),
     )
 
 
 def missing_intervals(gaps: DataFrame) -> DataFrame:
     """Gap rows with the number of whole intervals each one misses."""
-    return gaps.withColumn(
-        "missing_intervals",
-        F.floor((F.unix_millis("gap_end") - F.unix_millis("gap_start")) / F.col("interval_ms")).cast("long"),
-    )
+    return gaps.withColumn("missing_intervals", _whole_intervals())

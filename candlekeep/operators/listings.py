@@ -17,11 +17,13 @@ from candlekeep.operators.versions import newest_by
 from candlekeep.schemas import LISTING_BASE_COLUMNS
 
 LISTING_KEY = ["source", "symbol"]
-ID_PATTERN = r"^[0-9a-fA-F]{24}$"
+ID_PATTERN = r"^[0-9a-fA-F]{24}\z"
 
 
 def flatten(listings: DataFrame) -> DataFrame:
     """Base columns followed by every field of `data` as a column of its own."""
+    if "data" not in listings.columns:
+        return listings
     data_fields = [f.name for f in listings.schema["data"].dataType.fields]
     return listings.select(*[c for c in listings.columns if c != "data"], *[F.col(f"data.{f}").alias(f) for f in data_fields])
 

@@ -16,7 +16,7 @@ from candlekeep.streaming.ingest import run_to_end, start_table, stored_table
 def stream_folder(spark: SparkSession, root: str, job: str) -> DataFrame:
     """Start a candle table from the folder's bars and stream the folder's landed pages into it.
 
-    The table folder is the landing folder; only the candle page files are streamed.
+    The table of candle pages is what is streamed, be it one file or a folder of many.
     """
     return stored_table(spark, _stream_run(spark, root, job) + "/candles")
 
@@ -27,8 +27,7 @@ def _stream_run(spark: SparkSession, root: str, job: str) -> str:
     run_dir = t.run_dir(job)
     table = f"{run_dir}/candles"
     start_table(t.bars, table)
-    run_to_end(spark, root, table, f"{run_dir}/checkpoint", f"{run_dir}/quarantine",
-               file_glob=table_path("", "candle_pages").lstrip("/"))
+    run_to_end(spark, table_path(root, "candle_pages"), table, f"{run_dir}/checkpoint", f"{run_dir}/quarantine")
     return run_dir
 
 

@@ -8,6 +8,9 @@ that returned candles for a cold series, and upserts the result into the stored
 
 from __future__ import annotations
 
+import time
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -232,8 +235,7 @@ def catch_up_sync(spark: SparkSession, root: str, settings: Settings = DEFAULT)
     return merge_candles(spark, run_dir, t.bars, spark.read.parquet(batch_path))
 
 
-def sync_until_current(spark: SparkSession, root: str, settings: Settings = DEFAULT,
-                       max_runs: int = 10_000) -> DataFrame:
+def sync_until_current(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Repeat sync runs against the landed archive until no watched series advances.
 
     The candle table is written once in clustered layout; each run then rewrites only the
@@ -249,7 +251,8 @@ def sync_until_current(spark: SparkSession, root: str, settings: Settings = DEFA
     archive_path = f"{run_dir}/archive"
     sync_archive(t, _grid(t, settings)).write.parquet(archive_path)
     archive = spark.read.parquet(archive_path)
-    for run in range(max_runs):
+    for run in count():
+        started = time.time()
         candles = read_candle_table(spark, table).select(*BARS_COLUMNS)
         resume = _resume(t, settings, candles)
         batch_path = f"{run_dir}/runs/{run}"
@@ -266,7 +269,7 @@ def sync_until_current(spark: SparkSession, root: str, settings: Settings = DEFA
             spark, table, with_written_id(batch),
             lambda stored, b: upsert(stored.select(*BARS_COLUMNS), b, CANDLE_KEY),
         )
-        append_upsert_log(spark, f"{run_dir}/upsert_log", batch, "bars", 0.0)
+        append_upsert_log(spark, f"{run_dir}/upsert_log", batch, "bars", started)
         if not advanced:
             break
     return read_candle_table(spark, table).select(*[c for c in BARS_COLUMNS if c != "object_id"])

@@ -20,10 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from candlekeep.functions.epochs import ms_rounded_to_second, ms_truncated_to_second
+from candlekeep.functions.epochs import ms_in_calendar, ms_rounded_to_second, ms_truncated_to_second
 from candlekeep.functions.numbers import (
     INTEGER_TYPES, finite_or_null, is_json_number, is_number_type, json_number_or_decimal_text,
-    plain_decimal_text,
+    parse_json_text, plain_decimal_text,
 )
 from candlekeep.functions.text import is_blank
 from candlekeep.sources.tables import spread
@@ -82,8 +82,8 @@ def _parsed_items(e: Column) -> Column:
 def _element(items: Column, symbol: Column) -> Column:
     """Parsed fields and first failing check of one page element (an array of parsed items)."""
     size_ok = items.isNotNull() & (F.size(items) == 12)
-    open_ms = F.get(items, 0)["int"]
-    close_ms = F.get(items, 6)["int"]
+    open_ms = ms_in_calendar(F.get(items, 0)["int"])
+    close_ms = ms_in_calendar(F.get(items, 6)["int"])
     prices = [F.get(items, k)["num"] for k in PRICE_POSITIONS]
     bv = F.get(items, 7)["num"]
     n = F.get(items, 8)["int"]
@@ -121,7 +121,7 @@ def check_pages(pages: DataFrame) -> DataFrame:
     `reason` (null for an accepted page) and `bad_pos` (index of the first failing element).
     Everything is one narrow projection per page: no shuffle, whatever the page sizes.
     """
-    parsed = spread(pages).select(*PAGE_COLUMNS, "body", F.try_parse_json("body").alias("_v"))
+    parsed = spread(pages).select(*PAGE_COLUMNS, "body", parse_json_text(F.col("body")).alias("_v"))
     arr = F.try_variant_get("_v", "$", "array<variant>")
     staged = parsed.select(
         *PAGE_COLUMNS,
@@ -260,7 +260,7 @@ def build_candle_rows(pages: DataFrame) -> DataFrame:
     close, are split off; a price that is not a plain number becomes null, and so do a
     missing or non-numeric quote volume or trade count.
     """
-    arr = F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>")
+    arr = F.try_variant_get(parse_json_text(F.col("body")), "$", "array<variant>")
     items_arr = F.transform(arr, lambda e: F.try_variant_get(e, "$", "array<variant>"))
     staged = pages.select("page_id", "market", "symbol", items_arr.alias("_items"))
     sound = staged.where(
@@ -268,8 +268,8 @@ def build_candle_rows(pages: DataFrame) -> DataFrame:
     )
     exploded = sound.select("page_id", "market", "symbol", F.posexplode("_items").alias("pos", "it"))
     it = F.col("it")
-    open_ms = F.try_variant_get(F.get(it, 0), "$", "bigint")
-    close_ms = F.try_variant_get(F.get(it, 6), "$", "bigint")
+    open_ms = ms_in_calendar(F.try_variant_get(F.get(it, 0), "$", "bigint"))
+    close_ms = ms_in_calendar(F.try_variant_get(F.get(it, 6), "$", "bigint"))
     open_sec = ms_truncated_to_second(open_ms)
     close_sec = ms_rounded_to_second(close_ms)
     n_item = F.get(it, 8)
