@@ -27,7 +27,8 @@ def _stream_run(spark: SparkSession, root: str, job: str) -> str:
     run_dir = t.run_dir(job)
     table = f"{run_dir}/candles"
     start_table(t.bars, table)
-    run_to_end(spark, table_path(root, "candle_pages"), table, f"{run_dir}/checkpoint", f"{run_dir}/quarantine")
+    # A pattern that only the table matches: unlike a plain path, a stream accepts it for a single file too.
+    run_to_end(spark, table_path(root, "[c]andle_pages"), table, f"{run_dir}/checkpoint", f"{run_dir}/quarantine")
     return run_dir
 
 
