@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
+from array import array
 from functools import lru_cache
 
 import ahocorasick
@@ -25,8 +27,12 @@ from candlekeep.llm.tokens import WordIndex, ragged, tokenizer_file
 TOKENIZER = "byte_bpe_50k.json"
 # How byte-level tokenizers cut a text into pieces.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-REMEMBERED_PIECES = 300_000
-REMEMBERED_PAIRS = 300_000
+# White space in Unicode. A piece never goes on from other characters into white space.
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+SPACED_WORDS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+REMEMBERED_WORDS = 600_000
+REMEMBERED_PIECES = 200_000
+REMEMBERED_PAIRS = 600_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -70,7 +76,8 @@ class BytePairCoder:
         self.forget()
 
     def forget(self) -> None:
-        self.index, self.written, self.piece_ids = WordIndex(), [], []
+        self.index, self.written, self.packed = WordIndex(), [], []
+        self.piece_ids = lru_cache(REMEMBERED_PIECES)(self.encode_piece)
 
     def longest(self, text: str, start: int, end: int) -> int | None:
         """The longest token at `start` that ends by `end`."""
@@ -105,9 +112,15 @@ class BytePairCoder:
     def encode_piece(self, piece: bytes) -> list[int]:
         """Token ids of one piece."""
         text, end = piece.decode("latin-1"), len(piece)
-        found: list[int] = []
+        greedy = [token for _, token in self.search.iter_long(text)]
+        fitting = 1  # longest tokens that go together are final; only the rest may need steps back
+        while fitting < len(greedy) and self.compatible(greedy[fitting - 1], greedy[fitting]):
+            fitting += 1
+        found = greedy[:fitting]
+        if fitting == len(greedy):
+            return [self.ids[t] for t in found]
         closed: set[int] = set()  # positions from which the rest can't be covered
-        at, token = 0, self.longest(text, 0, end)
+        at, token = sum(self.sizes[t] for t in found), greedy[fitting]
         while at < end:
             stop = at + self.sizes[token]
             if stop not in closed and (not found or self.compatible(found[-1], token)):
@@ -123,23 +136,29 @@ class BytePairCoder:
         return [self.ids[t] for t in found]
 
     def cut(self, text: str) -> list[str]:
-        """Pieces of a text; the names of special tokens are pieces of their own."""
+        """Words of a text, each with the white space before it; the names of special tokens stand alone."""
         if self.special_cut is None or not any(name in text for name in self.special):
-            return PIECES.findall(text)
+            return SPACED_WORDS.findall(text)
         parts = self.special_cut.split(text)
-        return [p for i, part in enumerate(parts) for p in ([part] if i % 2 else PIECES.findall(part))]
+        return [w for i, part in enumerate(parts) for w in ([part] if i % 2 else SPACED_WORDS.findall(part))]
+
+    def encode_word(self, word: str) -> list[int]:
+        """Token ids of what `cut` returns."""
+        if word in self.special:
+            return [self.special[word]]
+        return [i for piece in PIECES.findall(word) for i in self.piece_ids(piece.encode())]
 
     def encode(self, text: str | None) -> tuple[np.ndarray, str]:
         """The ids of a text, and the same written in decimal with commas. None for null or empty."""
-        if len(self.index) > REMEMBERED_PIECES:
+        if len(self.index) > REMEMBERED_WORDS:
             self.forget()
         numbers = list(map(self.index.__getitem__, self.cut(text or "")))
-        for piece in self.index.fresh:
-            ids = [self.special[piece]] if piece in self.special else self.encode_piece(piece.encode())
-            self.piece_ids.append(np.array(ids, np.int32))
+        for word in self.index.fresh:
+            ids = self.encode_word(word)
+            self.packed.append(array("i", ids).tobytes())
             self.written.append(",".join(map(str, ids)))
         self.index.fresh.clear()
-        ids = np.concatenate([np.zeros(0, np.int32), *map(self.piece_ids.__getitem__, numbers)])
+        ids = np.frombuffer(b"".join(map(self.packed.__getitem__, numbers)), np.int32)
         return ids, ",".join(map(self.written.__getitem__, numbers))
 
     def decode(self, ids: np.ndarray) -> str:
