@@ -22,8 +22,15 @@ def select_series(candles: DataFrame, market: str, symbol: str, interval_ms: int
 
 
 def time_range(df: DataFrame, column: str, lo: datetime, hi: datetime) -> DataFrame:
-    """Rows with `lo <= column <= hi`, both ends inclusive."""
-    return df.where(F.col(column).between(F.lit(lo), F.lit(hi)))
+    """Rows with `lo <= column <= hi`, both ends inclusive.
+
+    In a table clustered by the day of `start_time`, only the partitions of those days are read.
+    """
+    rows = df.where(F.col(column).between(F.lit(lo), F.lit(hi)))
+    if column == "start_time" and "day" in df.columns:
+        first, last = (F.date_from_unix_date(F.lit(int(t.timestamp() // 86400))) for t in (lo, hi))
+        rows = rows.where(F.col("day").between(first, last))
+    return rows
 
 
 def latest_start(candles: DataFrame, keys: list[str] | None = None) -> DataFrame:

@@ -95,8 +95,13 @@ def refresh_futures_listings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bootstrap(spark: SparkSession, t: Tables, run_dir: str) -> DataFrame:
-    """Spot listings with catalogues loaded for sources that had no stored row; written under `run_dir`."""
+    """Spot listings with catalogues loaded for sources that had no stored row; written under `run_dir`.
+
+    When every source has listings, nothing is decoded or written.
+    """
     stored = listings.flatten(t.spot_listings)
+    if listings.sources_without_listings(t.catalogue_snapshots.where(F.col("market") == "spot"), stored).isEmpty():
+        return stored.select(*_flat_columns("spot"))
     decoded = _decoded(t, "spot")
     merged = listings.bootstrap_listings(stored, decoded)
     return _write_listings(spark, run_dir, merged, "spot", None)

@@ -23,8 +23,12 @@ def find_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def find_gaps_pooled(spark: SparkSession, root: str) -> DataFrame:
-    """Holes per (market, interval_ms) with all symbols pooled."""
-    return gap_ops.find_gaps(Tables(spark, root).bars, keys=("market",))
+    """Holes per (market, interval_ms) with all symbols pooled.
+
+    Equal starts never leave a hole, so symbols that share a start count once before sorting.
+    """
+    starts = Tables(spark, root).bars.select("market", "interval_ms", "start_time").distinct()
+    return gap_ops.find_gaps(starts, keys=("market",))
 
 
 def overlapping_candles(spark: SparkSession, root: str) -> DataFrame:

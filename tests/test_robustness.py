@@ -8,10 +8,12 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from candlekeep.operators import gaps
+from candlekeep.operators import gaps, series
 from candlekeep.operators.fetch import fetch_ranges
 from candlekeep.plans import candles, catalogue, streams
+from candlekeep.plans.common import Tables
 from candlekeep.schemas import BARS_COLUMNS, CANDLE_PAGES, CATALOGUE_SNAPSHOTS
+from candlekeep.sinks.tables import write_clustered
 from candlekeep.sources.candle_pages import build_candle_rows, decode_candles
 from tests.frames import spark_rows
 from tests.test_catalogue import snap, spot
@@ -66,3 +68,26 @@ def test_streams_read_a_folder_of_files(spark, tables):
     assert streams.stream_revisions(spark, folder).where(F.col("page_id").isNotNull()).count() > 0
     refused = {r.page_id for r in candles.candle_page_rejects(spark, folder).collect()}
     assert {r.page_id for r in streams.stream_quarantine(spark, folder).collect()} == refused
+
+
+def test_bootstrap_writes_nothing_when_every_source_has_listings(spark, tables, tmp_path):
+    folder = str(tmp_path)
+    t = Tables(spark, f"{tables}/sf0.001")
+    t.spot_listings.write.parquet(f"{folder}/spot_listings.parquet")
+    known = t.catalogue_snapshots.join(t.spot_listings.select("source").distinct(), "source", "left_semi")
+    known.select(*[f.name for f in CATALOGUE_SNAPSHOTS]).write.parquet(f"{folder}/catalogue_snapshots.parquet")
+    got = catalogue.bootstrap(spark, Tables(spark, folder), f"{folder}/run")
+    assert got.count() == t.spot_listings.count()
+    assert not (tmp_path / "run").exists()
+
+
+def test_time_range_reads_only_its_days(spark, tmp_path):
+    day = 24 * 60
+    stored = bars(spark, [("spot", "ABCUSDZ", MIN, minute(k), None, None) for k in (0, 1, day, 2 * day, 3 * day)])
+    write_clustered(stored, f"{tmp_path}/candles")
+    clustered = spark.read.parquet(f"{tmp_path}/candles")
+    got = series.time_range(clustered, "start_time", minute(1), minute(2 * day))
+    assert sorted(r.start_time for r in got.collect()) == sorted(r.start_time for r in stored.collect())[1:4]
+    assert len(got.inputFiles()) <= len(clustered.inputFiles())
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "day" in plan.split("PartitionFilters:")[1].split("PushedFilters:")[0]
