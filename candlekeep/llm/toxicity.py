@@ -26,7 +26,8 @@ LETTERS = re.compile(r"[^\W\d_]+")
 STEMS = (4, 5)
 SAMPLE_ROWS = 12_000
 FEATURES = 4096
-TOXIC_AT = 0.5
+# Labels are scarce, so unseen insults get low odds; clean texts stay far below this.
+TOXIC_AT = 0.35
 MILD = 1.0
 
 
