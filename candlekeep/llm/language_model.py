@@ -1,21 +1,25 @@
 """Score texts with a smoothed n-gram model held as a weighted backoff automaton.
 
-The automaton has a root and a state for each word that makes up at least STATE_SHARE of the
-training tokens, so there are at most 1 / STATE_SHARE of them. An arc from a state reads the
-next word. Where a state has no arc for it, a failure arc with the state's backoff weight leads
-to the root, whose arcs are all known words and one for unknown ones. Probabilities use absolute
+Every context of up to ORDER - 1 words that comes at least twice in the training texts is a
+state, and so is the empty one, the root. An arc from a state reads the next word. Each state
+also passes a share of its probability, its backoff weight, on to the context without its first
+word. The root knows all words and keeps a share for unknown ones. Probabilities use absolute
 discounting, and those out of each state add up to one.
 
-The arcs grow with the corpus, so no task holds them all. Documents are dealt into blocks of
-about BLOCK_TOKENS tokens. Each block counts its own arcs; the counts are added up arc by arc
-over all blocks, and a block is then told those that differ from its own. With these it walks
-through its texts.
+States and arcs grow with the corpus, so no task holds them all. Documents are dealt into blocks
+of about BLOCK_TOKENS tokens. Each block counts its own arcs, and the counts are added up over all
+blocks, context by context. A block is then told the sums of the arcs and contexts it has itself.
+With these it walks through its texts.
+
+Contexts made of very frequent words only have so many different followers that each is dealt
+out by follower. Their sums are few, so they are added up apart and told to every block.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +30,15 @@ from pyspark.sql import functions as F
 from candlekeep.llm.common import crc_remainder, landed, map_texts, table, word_hashes
 
 FOLDS = 10
-STATE_SHARE = 1e-3
+ORDER = 3
+WIDE_SHARE = 2e-3  # of the training tokens: a word from here on is very frequent
 BLOCK_TOKENS = 2_000_000
 ADDED = 0.1
 END = b""  # no word is empty
-ROOT, ARC, SUCCESSORS, RARE = 0, 1, 2, 3
-WORD_BITS = np.uint64(50)
-COUNTS = "kind int, part int, block int, keys binary, counts binary"
+MIX = np.uint64(0x9E3779B97F4A7C15)
+LOW_BYTES = 2  # of a follower's hash that aren't sent
+COUNTS = "kind int, part int, block int, contexts binary, followers binary, words binary, counts binary"
+SUMS = "kind int, part int, block int, contexts binary, tokens binary, followers binary, counts binary"
 SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 )
@@ -45,22 +51,16 @@ def tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([np.zeros(0, np.uint64), *found]), np.cumsum(sizes) - sizes
 
 
-def to_bytes(values: np.ndarray) -> bytes:
-    """Numbers as byte planes, which compress well where high bytes are alike."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
-
-
-def from_bytes(data: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+def to_bytes(values: np.ndarray, skip: int = 0) -> bytes:
+    """Numbers as compressed byte planes, without the `skip` lowest: high bytes are mostly alike."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T[skip:]
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
 
 
-def to_keys(keys: np.ndarray) -> bytes:
-    """Sorted keys as gaps, which are smaller numbers."""
-    return to_bytes(np.diff(keys, prepend=np.uint64(0)))
-
-
-def from_keys(data: bytes) -> np.ndarray:
-    return np.cumsum(from_bytes(data, np.uint64), dtype=np.uint64)
+def from_bytes(data: bytes, kind: type = np.int64, skip: int = 0) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(size - skip, -1)
+    return np.ascontiguousarray(np.pad(planes, ((skip, 0), (0, 0))).T).view(kind).ravel()
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -79,11 +79,9 @@ class Totals:
 
     tokens: int
     words: int
-    discount: float
-    states: np.ndarray  # hashes of the states' words, sorted
-    state_tokens: np.ndarray
-    state_discount: float = 0.5
-    backoff: np.ndarray | None = None
+    wide_words: np.ndarray  # hashes of the very frequent words
+    discounts: list[float]  # of arcs by the length of their context
+    wide: dict[int, np.ndarray] = field(default_factory=dict)  # by length: contexts of such words, their tokens and followers
 
 
 def discount(once: float, twice: float) -> float:
@@ -92,108 +90,158 @@ def discount(once: float, twice: float) -> float:
 
 
 @dataclass
-class BlockTokens:
-    """A block's distinct root and state arcs with their training counts in the block, and each token's arc."""
+class Runs:
+    """A block's distinct runs of n words: each is an arc from a context of n - 1 words."""
 
-    keys: dict[int, np.ndarray]
-    counts: dict[int, np.ndarray]
-    arc: dict[int, np.ndarray]
-    state: np.ndarray
-    starts: np.ndarray
+    context: np.ndarray  # its place among the runs of n - 1 words; runs are sorted by it
+    word: np.ndarray  # the last word's place among the runs of one word
+    key: np.ndarray  # hash of the run
+    wide: np.ndarray  # whether all its words are very frequent
+    count: np.ndarray  # how often training texts of the block have it
+    of_token: np.ndarray  # the run that each token ends, or -1 near the start of a text
 
 
-def read_block(group: pa.Table, totals: Totals) -> BlockTokens:
+def read_block(group: pa.Table, wide_words: np.ndarray, order: int) -> tuple[list[Runs], np.ndarray]:
+    """The runs of 1 to `order` words in a block's texts, and the token each text starts with."""
     unpack = zstandard.ZstdDecompressor().decompress
     hashes, starts = tokens([unpack(x).decode() for x in group["body"].to_pylist()])
     sizes = np.diff(np.append(starts, len(hashes)))
     training = np.repeat(~group["held_out"].to_numpy(), sizes)
-    state = np.zeros(len(hashes), np.int64)  # 0 is the root, where each text starts
-    if len(totals.states):
-        at = np.minimum(np.searchsorted(totals.states, hashes), len(totals.states) - 1)
-        state[1:] = np.where(totals.states[at] == hashes, at + 1, 0)[:-1]
-        state[starts] = 0
-    inner = state > 0
-    arcs = state[inner].astype(np.uint64) << WORD_BITS | hashes[inner] >> (np.uint64(64) - WORD_BITS)
-    out = BlockTokens({}, {}, {}, state, starts)
-    for kind, keys, seen in ((ROOT, hashes, training), (ARC, arcs, training[inner])):
-        out.keys[kind], out.arc[kind] = np.unique(keys, return_inverse=True)
-        out.counts[kind] = np.bincount(out.arc[kind][seen], minlength=len(out.keys[kind]))
-    return out
-
-
-def merged_counts(blocks: DataFrame, totals: Totals, parts: int) -> DataFrame:
-    """Counts of all arcs over all blocks: for each block those that differ from its own, and sums over each part.
-
-    Keys are dealt into parts by their last bits, so that no part depends on how frequent a word is.
+    before = np.arange(len(hashes)) - np.repeat(starts, sizes)
+    keys, word = np.unique(hashes, return_inverse=True)
+    wide = np.isin(keys, wide_words)
+    count = np.bincount(word[training], minlength=len(keys))
+    found = [Runs(np.zeros(len(keys), np.int64), np.arange(len(keys)), keys, wide, count, word)]
+    for n in range(1, order):
+        shorter, inside = found[-1], np.flatnonzero(before >= n)
+        arcs, place = np.unique(shorter.of_token[inside - 1] << 32 | word[inside], return_inverse=True)
+        context, last = arcs >> 32, arcs & 0xFFFFFFFF
+        of_token = np.full(len(hashes), -1)
+        of_token[inside] = place
+        count = np.bincount(place[training[inside]], minlength=len(arcs))
+        found.append(Runs(context, last, shorter.key[context] * MIX + keys[last], shorter.wide[context] & wide[last], count, of_token))
+    return found, starts
+
+
+def dealt(found: list[Runs], parts: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """(kind, part, arcs, firsts): a block's arcs by the part that adds them up, and where each context starts there.
+
+    The kind is twice the context's length, plus one if its arcs are dealt out by follower.
+    """
+    for n, runs in enumerate(found):
+        wide = found[n - 1].wide[runs.context] if n else np.ones(len(runs.key), bool)
+        by = np.where(wide, found[0].key[runs.word], found[max(n - 1, 0)].key[runs.context])
+        group = ((by % np.uint64(parts)) << np.uint64(1) | wide.astype(np.uint64)).astype(np.min_scalar_type(2 * parts))
+        order = np.argsort(group, kind="stable")
+        for arcs in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
+            if len(arcs):
+                part, is_wide = divmod(int(group[arcs[0]]), 2)
+                yield 2 * n + is_wide, part, arcs, np.flatnonzero(np.diff(runs.context[arcs], prepend=-1))
+
+
+def merged_counts(blocks: DataFrame, wide_words: np.ndarray, order: int, parts: int) -> DataFrame:
+    """Sums over all blocks: for each block those of its arcs and contexts, in the order of `dealt`.
+
+    Rows without a block hold what is added up over the parts: the sums of contexts whose arcs are
+    dealt out by follower, and under kind -1 - n how many arcs from contexts of n words came once and twice.
     """
 
     def count(group: pa.Table) -> pa.Table:
-        found, rows = read_block(group, totals), []
-        for kind, keys in found.keys.items():
-            part = (keys % np.uint64(parts)).astype(np.int64)
-            for p in np.unique(part).tolist():
-                own = part == p
-                rows.append((kind, p, group["block"][0].as_py(), to_keys(keys[own]), to_bytes(found.counts[kind][own].astype(np.uint32))))
-        return as_table(rows)
+        found, rows = read_block(group, wide_words, order)[0], []
+        for kind, part, arcs, firsts in dealt(found, parts):
+            n, runs = kind // 2, found[kind // 2]
+            contexts = found[n - 1].key[runs.context[arcs[firsts]]] if n else np.zeros(1, np.uint64)
+            rows.append((kind, part, group["block"][0].as_py(), to_bytes(contexts), to_bytes(np.diff(firsts, append=len(arcs))),
+                         to_bytes(found[0].key[runs.word[arcs]], LOW_BYTES), to_bytes(runs.count[arcs])))
+        return as_table(rows, COUNTS)
 
     def merge(group: pa.Table) -> pa.Table:
         kind, part = group["kind"][0].as_py(), group["part"][0].as_py()
-        keys = [from_keys(x) for x in group["keys"].to_pylist()]
-        counts = [from_bytes(x, np.uint32) for x in group["counts"].to_pylist()]
-        distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-        total = np.bincount(place, np.concatenate(counts), minlength=len(distinct)).astype(np.int64)
-        rows, start = [], 0
-        for block, own_keys, own in zip(group["block"].to_pylist(), keys, counts):
-            whole = total[place[start : start + len(own)]]
-            start += len(own)
-            news = whole != own
-            if news.any():
-                rows.append((kind, part, block, to_keys(own_keys[news]), to_bytes(whole[news])))
-        if kind == ARC:
-            states, successors = np.unique(distinct[total > 0] >> WORD_BITS, return_counts=True)
-            rows.append((SUCCESSORS, part, None, to_bytes(states.astype(np.int64)), to_bytes(successors.astype(np.int64))))
-            rare = np.array([np.count_nonzero(total == 1), np.count_nonzero(total == 2)])
-            rows.append((RARE, part, None, to_bytes(np.array([1, 2])), to_bytes(rare)))
-        return as_table(rows)
-
-    return blocks.groupBy("block").applyInArrow(count, COUNTS).groupBy("kind", "part").applyInArrow(merge, COUNTS)
-
-
-def as_table(rows: list[tuple]) -> pa.Table:
-    types = [pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary()]
-    names = [c.split()[0] for c in COUNTS.split(", ")]
-    columns = zip(*rows) if rows else [[]] * len(names)
-    return pa.table([pa.array(c, t) for c, t in zip(columns, types)], names=names)
-
-
-def summed(merged: DataFrame, kind: int) -> dict[int, int]:
-    """Sums over all parts of the small counts of `kind`: one for each state at most."""
+        contexts = [from_bytes(x, np.uint64) for x in group["contexts"].to_pylist()]
+        words = [from_bytes(x, np.uint64, LOW_BYTES) for x in group["words"].to_pylist()]
+        sizes = np.concatenate([from_bytes(x) for x in group["followers"].to_pylist()])
+        every = np.concatenate(contexts)
+        distinct, context = np.unique(every, return_inverse=True)
+        arcs, place = np.unique(np.repeat(every, sizes) * MIX + np.concatenate(words), return_inverse=True)
+        total = np.bincount(place, np.concatenate([from_bytes(x) for x in group["counts"].to_pylist()])).astype(np.int64)
+        start = np.zeros(len(arcs), np.int64)
+        start[place] = np.repeat(context, sizes)
+        n_tokens = np.bincount(start, total, minlength=len(distinct)).astype(np.int64)
+        followers = np.bincount(start[total > 0], minlength=len(distinct))
+        rows, c, a = [], 0, 0
+        for block, own, held in zip(group["block"].to_pylist(), contexts, words):
+            at = context[c : c + len(own)]
+            rows.append((kind, part, block, None, *((None, None) if kind % 2 else (to_bytes(n_tokens[at]), to_bytes(followers[at]))),
+                         to_bytes(total[place[a : a + len(held)]])))
+            c, a = c + len(own), a + len(held)
+        if kind % 2:
+            rows.append((kind, part, None, to_bytes(distinct), to_bytes(n_tokens), to_bytes(followers), None))
+        from_state = total[(n_tokens[start] > 1) | (kind % 2 == 1)]
+        rare = np.array([np.count_nonzero(from_state == 1)]), np.array([np.count_nonzero(from_state == 2)])
+        rows.append((-1 - kind // 2, part, None, to_bytes(np.zeros(1, np.uint64)), *map(to_bytes, rare), None))
+        return as_table(rows, SUMS)
+
+    return blocks.groupBy("block").applyInArrow(count, COUNTS).groupBy("kind", "part").applyInArrow(merge, SUMS)
+
+
+def as_table(rows: list[tuple], schema: str) -> pa.Table:
+    types = [pa.int32()] * 3 + [pa.binary()] * 4
+    names = [c.split()[0] for c in schema.split(", ")]
+    return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
+
+
+def summed(merged: DataFrame) -> dict[int, np.ndarray]:
+    """By kind, the rows without a block added up over all parts: sorted contexts, tokens and followers."""
 
     def rows(batches):
         for batch in batches:
-            for keys, counts in zip(batch.column("keys").to_pylist(), batch.column("counts").to_pylist()):
-                yield pa.RecordBatch.from_arrays([from_bytes(keys, np.int64), from_bytes(counts, np.int64)], names=["key", "n"])
-
-    found = merged.where(F.col("kind") == kind).select("keys", "counts").mapInArrow(rows, "key long, n long")
-    return {r.key: r.total for r in found.groupBy("key").agg(F.sum("n").alias("total")).collect()}
+            for kind, *columns in zip(*(batch.column(c).to_pylist() for c in ("kind", "contexts", "tokens", "followers"))):
+                values = [from_bytes(x) for x in columns]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(values[0]), kind, np.int32)), *map(pa.array, values)],
+                                                 names=["kind", "context", "tokens", "followers"])
+
+    few = merged.where(F.col("block").isNull()).select("kind", "contexts", "tokens", "followers")
+    found = few.mapInArrow(rows, "kind int, context long, tokens long, followers long").groupBy("kind", "context").agg(
+        F.sum("tokens").alias("tokens"), F.sum("followers").alias("followers")).toArrow()
+    kind, *columns = (found[c].to_numpy() for c in ("kind", "context", "tokens", "followers"))
+    out = {}
+    for k in np.unique(kind).tolist():
+        sums = np.array([x[kind == k] for x in columns])
+        out[k] = sums[:, np.argsort(sums[0].view(np.uint64))]
+    return out
 
 
-def walk(group: pa.Table, told: pa.Table, totals: Totals) -> pa.Table:
-    """Score a block's texts. A token's state is set by the word before it, so all steps are taken side by side."""
-    found = read_block(group, totals)
-    for kind, keys, counts in zip(*(told[c].to_pylist() for c in ("kind", "keys", "counts"))):
-        found.counts[kind][np.searchsorted(found.keys[kind], from_keys(keys))] = from_bytes(counts, np.int64)
-    seen = found.counts[ROOT][found.arc[ROOT]]
+def walk(group: pa.Table, told: pa.Table, totals: Totals, parts: int) -> pa.Table:
+    """Score a block's texts. A token's states are set by the words before it, so all steps are taken side by side."""
+    found, starts = read_block(group, totals.wide_words, len(totals.discounts))
+    sums = {(kind, part): x for kind, part, *x in zip(*(told[c].to_pylist() for c in ("kind", "part", "tokens", "followers", "counts")))}
+    arc_counts = [np.zeros(len(runs.key), np.int64) for runs in found]
+    n_tokens, followers = ([np.zeros(len(runs.key), np.int64) for runs in found] for _ in range(2))
+    for kind, part, arcs, firsts in dealt(found, parts):
+        n, (context_tokens, context_followers, counts) = kind // 2, sums[kind, part]
+        arc_counts[n][arcs] = from_bytes(counts)
+        if kind % 2 == 0:
+            at = found[n].context[arcs[firsts]]
+            n_tokens[n - 1][at], followers[n - 1][at] = from_bytes(context_tokens), from_bytes(context_followers)
+    seen = arc_counts[0][found[0].of_token]
     n = max(1, totals.tokens)
-    unknown = totals.discount * totals.words / n if totals.tokens else 1.0
-    chance = np.where(seen > 0, (seen - totals.discount) / n, unknown)
-    inner = found.state > 0
-    if inner.any():
-        state, followed = found.state[inner] - 1, found.counts[ARC][found.arc[ARC]]
-        arc = np.maximum(followed - totals.state_discount, 0) / totals.state_tokens[state]
-        chance[inner] = arc + totals.backoff[state] * chance[inner]
+    unknown = totals.discounts[0] * totals.words / n if totals.tokens else 1.0
+    chance = np.where(seen > 0, (seen - totals.discounts[0]) / n, unknown)
+    for length, less in enumerate(totals.discounts[1:], 1):
+        contexts = found[length - 1]
+        if contexts.wide.any():
+            keys, wide_tokens, wide_followers = totals.wide[length]
+            at = np.searchsorted(keys.view(np.uint64), contexts.key[contexts.wide])
+            n_tokens[length - 1][contexts.wide], followers[length - 1][contexts.wide] = wide_tokens[at], wide_followers[at]
+        token = np.flatnonzero(found[length].of_token >= 0)
+        arc = found[length].of_token[token]
+        context = found[length].context[arc]
+        state = n_tokens[length - 1][context] > 1
+        token, arc, context = token[state], arc[state], context[state]
+        kept = np.maximum(arc_counts[length][arc] - less, 0) + less * followers[length - 1][context] * chance[token]
+        chance[token] = kept / n_tokens[length - 1][context]
     base = np.log10((seen + ADDED) / (totals.tokens + ADDED * (totals.words + 1)))
-    add = lambda x: np.add.reduceat(x, found.starts)
+    add = lambda x: np.add.reduceat(x, starts)
     columns = [
         group["doc_id"], group["held_out"], add(np.ones(len(seen), np.int64)), add((seen > 0).astype(np.int64)),
         np.full(len(group), totals.tokens, np.int64), add(base), add(np.log10(chance)),
@@ -201,25 +249,23 @@ def walk(group: pa.Table, told: pa.Table, totals: Totals) -> pa.Table:
     return pa.table(columns, names=[c.split()[0] for c in SCORES.split(", ")])
 
 
-def score_texts(docs: DataFrame) -> DataFrame:
+def score_texts(docs: DataFrame, order: int = ORDER, wide_share: float = WIDE_SHARE) -> DataFrame:
     """Score each row of `docs` (doc_id, text, held_out), learning from the rows that aren't held out.
 
     base_score is that of single words with ADDED counts; score is the automaton's log10
     probability of the text and its end. A null text is empty: one token, the end. With nothing
-    to learn from, every token is unknown and certain, so scores are zero.
+    to learn from, every token is unknown and certain, so scores are zero. `wide_share` sets how
+    the work is dealt out, not the scores.
     """
     counts = landed(word_counts(docs.where(~F.col("held_out"))), "word_counts")
     row = counts.agg(F.sum("n").alias("tokens"), F.count("*").alias("words"), F.count_if(F.col("n") == 1).alias("once"),
                      F.count_if(F.col("n") == 2).alias("twice")).first()
     end = int(word_hashes([END]).view(np.int64)[0])
-    frequent = counts.where((F.col("n") >= STATE_SHARE * (row.tokens or 0)) & (F.col("word") != end)).collect()  # 1 / STATE_SHARE at most
-    states = np.array([r.word for r in frequent], np.int64).view(np.uint64)
-    order = np.argsort(states)
-    totals = Totals(row.tokens or 0, row.words, discount(row.once, row.twice), states[order],
-                    np.array([r.n for r in frequent], float)[order])
+    frequent = counts.where((F.col("n") >= wide_share * (row.tokens or 0)) & (F.col("word") != end)).collect()  # 1 / wide_share at most
+    wide_words = np.array([r.word for r in frequent], np.int64).view(np.uint64)
 
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_blocks = max(parts, math.ceil(totals.tokens / BLOCK_TOKENS))
+    n_blocks = max(parts, math.ceil((row.tokens or 0) / BLOCK_TOKENS))
 
     def compress(batch: pa.RecordBatch) -> dict:
         pack = zstandard.ZstdCompressor().compress
@@ -229,16 +275,20 @@ def score_texts(docs: DataFrame) -> DataFrame:
     block = F.pmod(F.xxhash64("doc_id", F.substring("text", 1, 100)), F.lit(n_blocks)).cast("int")
     blocks = map_texts(docs.select("doc_id", "held_out", "text", block.alias("block")), "text",
                        "block int, doc_id long, held_out boolean, body binary", compress)
-    merged = landed(merged_counts(blocks, totals, n_blocks), "merged_counts")
-    rare, successors = summed(merged, RARE), summed(merged, SUCCESSORS)
-    totals.state_discount = discount(rare.get(1, 0), rare.get(2, 0))
-    followers = np.array([successors.get(i + 1, 0) for i in range(len(states))], float)
-    totals.backoff = totals.state_discount * followers / np.maximum(totals.state_tokens, 1)
+    merged = landed(merged_counts(blocks, wide_words, order, n_blocks), "merged_counts")
+    sums = summed(merged)
+    totals = Totals(row.tokens or 0, row.words, wide_words, [discount(row.once, row.twice)])
+    for n in range(1, order):
+        once, twice = sums[-1 - n][1:, 0].tolist() if -1 - n in sums else (0, 0)
+        if 2 * n + 1 in sums:
+            totals.wide[n] = sums[2 * n + 1]
+            once -= np.count_nonzero(totals.wide[n][1] == 1)  # contexts that came once are no states
+        totals.discounts.append(discount(once, twice))
 
     def score(group: pa.Table, told: pa.Table) -> pa.Table:
-        return walk(group, told, totals) if len(group) else walk(group, told, totals).slice(0, 0)
+        return walk(group, told, totals, n_blocks)
 
-    told = merged.where(F.col("block").isNotNull()).select("block", "kind", "keys", "counts")
+    told = merged.where(F.col("block").isNotNull()).select("block", "kind", "part", "tokens", "followers", "counts")
     return blocks.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(score, SCORES)
 
 
