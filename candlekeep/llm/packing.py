@@ -6,7 +6,8 @@ documents are then put in by their rank among pieces of equal length.
 
 Large lengths are rounded up within GROUPS groups of equal cardinality, which leaves few
 sizes; the best mix of row configurations for them is a small linear programme. Actual
-lengths take their group's places, and small pieces fill what is left, best fit first.
+lengths take their group's places, and small pieces fill what is left, best fit first. Where
+they are too few for that, rows with much room left are taken apart and packed by actual length.
 """
 
 from __future__ import annotations
@@ -116,8 +117,8 @@ class Rows:
             n -= filled * times
 
 
-def pack(histogram: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, tuple[tuple[int, int], ...]]]:
-    """Runs of rows (count, ((length, times), ...)) that hold `histogram` (length to number of pieces)."""
+def planned(histogram: dict[int, int], capacity: int) -> Rows:
+    """Rows that follow the best mix for rounded lengths, filled up by best fit."""
     rows, left = Rows(capacity), Counter(histogram)
     large = sorted((x for x in left if capacity * LARGE < x < capacity), reverse=True)
     if large:
@@ -148,7 +149,32 @@ def pack(histogram: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int,
                 count -= same
     for length in sorted(+left, reverse=True):
         rows.best_fit(length, left[length])
-    return [run for runs in rows.by_room.values() for run in runs]
+    return rows
+
+
+def repacked(plan: Rows, most_room: int) -> Rows:
+    """`plan` with the pieces of all rows that have more than `most_room` left placed again by best fit."""
+    rows, left = Rows(plan.capacity), Counter()
+    for room, runs in plan.by_room.items():
+        for count, held in runs:
+            if room <= most_room:
+                rows.add(count, held)
+            else:
+                for length, times in held:
+                    left[length] += count * times
+    for length in sorted(left, reverse=True):
+        rows.best_fit(length, left[length])
+    return rows
+
+
+def pack(histogram: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, tuple[tuple[int, int], ...]]]:
+    """Runs of rows (count, ((length, times), ...)) that hold `histogram` (length to number of pieces).
+
+    Of the plan and its repacked forms, down to one that keeps no planned row, the one with the fewest rows.
+    """
+    plan = planned(histogram, capacity)
+    forms = [plan, *(repacked(plan, most_room) for most_room in (capacity // 32, capacity // 64, 0, -1))]
+    return min(([run for runs in x.by_room.values() for run in runs] for x in forms), key=lambda runs: sum(count for count, _ in runs))
 
 
 def places(runs: list[tuple[int, tuple[tuple[int, int], ...]]]) -> np.ndarray:

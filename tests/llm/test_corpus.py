@@ -186,6 +186,19 @@ def test_packing_places_every_piece_once(spark):
     assert packing.pack_documents(documents(spark, []), tokens.tokenizer_file(packing.TOKENIZER)).count() == 0
 
 
+@pytest.mark.parametrize(("low", "high", "most"), [(683, 4095, 1.03), (900, 2499, 1.02), (1200, 1499, 1.02)])
+def test_packing_without_small_pieces_leaves_little_room(low, high, most):
+    lengths = Counter(np.linspace(low, high, 20_000).astype(int).tolist())
+    runs = packing.pack(lengths, 4096)
+    held = Counter()
+    for count, row in runs:
+        assert sum(length * times for length, times in row) <= 4096
+        for length, times in row:
+            held[length] += count * times
+    assert held == lengths
+    assert sum(count for count, _ in runs) <= most * sum(k * v for k, v in lengths.items()) / 4096
+
+
 def test_archives_resolve_revisits(spark):
     big, bigger = "b" * 1000, "é" * 700
     pages = [(1, big), (5, big), (3, big), (2, "small"), (4, "small"), (6, None), (7, bigger), (8, bigger), (None, big), (9, "a\r\n\r\nb")]
