@@ -77,18 +77,16 @@ def json_number_or_decimal_text(v: Column) -> Column:
     return F.coalesce(from_num, from_text)
 
 
-def json_integer(v: Column) -> Column:
-    """Long of a JSON integer value, else null."""
-    return F.when(is_json_integer(v), F.try_variant_get(v, "$", "bigint"))
-
-
 def parse_json_text(body: Column) -> Column:
     """The variant of a text that is one JSON value and nothing else, else null.
 
-    Spark's parser stops after the first value, so the text is parsed as the first of two
-    array items; anything behind the value then breaks the array or adds an item. The filter
-    reads the array once.
+    Spark's parser stops after the first value, so the text is parsed as the first of two array
+    items. The second is the text's own hash, which the text can't end with itself: anything
+    behind the value then breaks the array or hides the hash. The filter reads the array once.
     """
-    both = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]"))), "$", "array<variant>")
-    whole = F.filter(F.array(both), lambda items: F.size(items) == 2)
+    seal = F.xxhash64(body)
+    both = F.try_variant_get(
+        F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal.cast("string"), F.lit("]"))), "$", "array<variant>"
+    )
+    whole = F.filter(F.array(both), lambda items: (F.size(items) == 2) & (F.try_variant_get(F.get(items, 1), "$", "bigint") == seal))
     return F.get(F.get(whole, 0), 0)

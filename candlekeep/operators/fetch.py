@@ -14,6 +14,7 @@ per-request limit is a ranked window that Spark cuts early with a group limit.
 
 from __future__ import annotations
 
+import json
 import time
 from collections.abc import Callable, Iterator
 
@@ -100,9 +101,17 @@ PAGE_SCHEMA = T.StructType([
 FetchFn = Callable[[dict], tuple[int | None, str | None]]
 
 
+def is_empty_page(status: int | None, body: str | None) -> bool:
+    """Whether an answer is a good page without candles."""
+    try:
+        return status == 200 and body is not None and json.loads(body) == []
+    except ValueError:
+        return False
+
+
 def fetch_with(requests: DataFrame, fetch: FetchFn, parallelism: int = 2,
                pause_s: float = 0.0, group_by: tuple[str, ...] = ("market", "symbol", "interval_ms"),
-               payload: tuple[str, ...] = ()) -> DataFrame:
+               payload: tuple[str, ...] = (), until_found: bool = False) -> DataFrame:
     """Answer planned requests with a caller-supplied function, at most `parallelism` at a time.
 
     `fetch(request)` receives one request as a dict (request_key, market, symbol,
@@ -111,9 +120,11 @@ def fetch_with(requests: DataFrame, fetch: FetchFn, parallelism: int = 2,
     hash-partitioned by series into `parallelism` tasks, so concurrency towards the source
     is bounded and a series' windows are fetched in order by one task, with `pause_s`
     seconds between calls. Columns named in `payload` are handed to `fetch` with the request
-    but not returned. Returns one landed page row per request (PAGE_SCHEMA), ready for
-    `sources.candle_pages.decode_candles` once its `interval_label` is attached. Fetching has
-    side effects, so callers should write the pages before decoding them.
+    but not returned. With `until_found`, a series sends its requests in order until one is
+    answered with anything but an empty page, and the rest are never sent. Returns one landed
+    page row per request sent (PAGE_SCHEMA), ready for `sources.candle_pages.decode_candles`
+    once its `interval_label` is attached. Fetching has side effects, so callers should write
+    the pages before decoding them; a task that is run again asks again.
     """
     cols = [f.name for f in PAGE_SCHEMA.fields if f.name not in ("fetched_at", "http_status", "body", "error")]
     ordered = (
@@ -123,10 +134,13 @@ def fetch_with(requests: DataFrame, fetch: FetchFn, parallelism: int = 2,
     )
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        first = True
+        first, settled = True, None
         for pdf in batches:
             out = []
             for rec in pdf.to_dict("records"):
+                series = tuple(rec[c] for c in group_by)
+                if series == settled:
+                    continue
                 if not first and pause_s > 0:
                     time.sleep(pause_s)
                 first = False
@@ -136,6 +150,8 @@ def fetch_with(requests: DataFrame, fetch: FetchFn, parallelism: int = 2,
                     error = None
                 except Exception as exc:
                     status, body, error = None, None, f"{type(exc).__name__}: {exc}"
+                if until_found and not (error is None and is_empty_page(status, body)):
+                    settled = series
                 kept = {c: rec[c] for c in cols}
                 out.append({**kept, "fetched_at": fetched_at, "http_status": status, "body": body, "error": error})
             yield pd.DataFrame(out, columns=[f.name for f in PAGE_SCHEMA.fields])

@@ -9,6 +9,8 @@ a fresh folder and read back, never over the table being read.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -113,6 +115,41 @@ def bootstrap_listings(spark: SparkSession, root: str) -> DataFrame:
     return bootstrap(spark, t, t.run_dir("bootstrap_listings"))
 
 
+def load_catalogues(t: Tables, stored: dict[str, DataFrame], sources: DataFrame,
+                    fetch: Callable[[str, str], DataFrame]) -> dict[str, DataFrame]:
+    """Fill the listings of every source that has none, and return the listings of both markets.
+
+    `stored` holds the spot and futures listings, as stored or as returned by an earlier load, and
+    `sources` the (market, source) pairs to serve.
+    `fetch(market, source)` returns the exchange's responses as rows like those of
+    `catalogue_snapshots`. It is called only for pairs without stored rows, and what it raises stops
+    the load before anything of that market is written. A table without new rows isn't written. Each
+    catalogue loaded is logged with its number of instruments.
+    """
+    run_dir, out = t.run_dir("load_catalogues"), {}
+    for market, listed in stored.items():
+        started = time.time()
+        flat = (listings.flatten(listed) if "data" in listed.columns else listed).select(*_flat_columns(market))
+        pairs = sources.where(F.col("market") == market).select("source").distinct()
+        missing = [r.source for r in listings.sources_without_listings(pairs, flat).sort("source").collect()]  # a few exchanges
+        out[market] = flat
+        if not missing:
+            continue
+        responses = reduce(DataFrame.unionByName, [fetch(market, source) for source in missing])
+        write_parquet(responses, f"{run_dir}/responses/{market}")
+        rows, _ = decode_catalogue(t.spark.read.schema(responses.schema).parquet(f"{run_dir}/responses/{market}"), market)
+        write_parquet(listings.refresh_listings(flat.limit(0), rows), f"{run_dir}/loaded/{market}")
+        loaded = t.spark.read.schema(flat.schema).parquet(f"{run_dir}/loaded/{market}")
+        counts = {r.source: r["count"] for r in loaded.groupBy("source").count().collect()}
+        name, elapsed = LISTING_TABLES[market], time.time() - started
+        log = [(name, None, None, counts.get(x, 0), elapsed, f"{name}: {counts.get(x, 0)} rows of {x}") for x in missing]
+        t.spark.createDataFrame(log, UPSERT_LOG).write.mode("append").parquet(f"{run_dir}/upsert_log")
+        if counts:
+            write_parquet(flat.unionByName(loaded), f"{run_dir}/{name}")
+            out[market] = t.spark.read.schema(flat.schema).parquet(f"{run_dir}/{name}")
+    return out
+
+
 def select_watched_assets(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Base fields of the source's stored spot instruments that are on the watch list."""
     t = Tables(spark, root)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlekeep.operators import coverage
 from candlekeep.operators import gaps as gap_ops
 from candlekeep.operators.fetch import fetch_ranges as range_join
 from candlekeep.plans.candles import LATEST_VERSIONS_CTE, candle_versions, merge_candles, pages_of_series
@@ -12,6 +13,7 @@ from candlekeep.sources.candle_pages import DECODED_PAGES_SQL
 from candlekeep.plans.common import Tables
 from candlekeep.plans.settings import DEFAULT, Settings
 from candlekeep.schemas import CANDLE_KEY, CANDLE_VALUES
+from candlekeep.sinks.tables import land_decoded_pages
 
 GAP_KEY = ["market", "symbol", "interval_ms", "gap_start"]
 CHUNK_KEY = [*GAP_KEY, "chunk_idx"]
@@ -119,6 +121,15 @@ def backfill_gaps(spark: SparkSession, root: str, settings: Settings = DEFAULT)
     return backfill(spark, Tables(spark, root), settings)
 
 
+def explain_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """For every hole of a timeframe series, how many of its candles were received, had no data, were refused or never asked for."""
+    t = Tables(spark, root)
+    landed = land_decoded_pages(spark, t.candle_pages, f"{t.run_dir('explain_gaps')}/decoded")
+    candles, refused = (landed.where(F.col("kind") == kind) for kind in ("candle", "refused"))
+    gaps = gap_ops.find_gaps(t.bars.join(t.timeframes.select("interval_ms"), "interval_ms", "left_semi"))
+    return coverage.explain_gaps(gaps, coverage.known_ranges(t.candle_pages, candles, refused, t.timeframes))
+
+
 def gaps_after_backfill(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Holes that remain after a backfill from the archive."""
     return gap_ops.find_gaps(backfill(spark, Tables(spark, root), settings))

@@ -8,9 +8,10 @@ from pyspark.sql import types as T
 from candlekeep.plans.candles import CANDLE_PAGE_REJECTS_SQL
 from candlekeep.plans.common import Tables
 from candlekeep.schemas import BARS_COLUMNS, CANDLE_VALUES, SERIES_KEY
+from candlekeep.sinks.revisions import read_table, start_table
 from candlekeep.sources.candle_pages import QUARANTINE, REJECT_COLUMNS
 from candlekeep.sources.tables import table_path
-from candlekeep.streaming.ingest import run_to_end, start_table, stored_table
+from candlekeep.streaming.ingest import run_to_end
 
 
 def stream_folder(spark: SparkSession, root: str, job: str) -> DataFrame:
@@ -18,7 +19,7 @@ def stream_folder(spark: SparkSession, root: str, job: str) -> DataFrame:
 
     The table of candle pages is what is streamed, be it one file or a folder of many.
     """
-    return stored_table(spark, _stream_run(spark, root, job) + "/candles")
+    return read_table(spark, _stream_run(spark, root, job) + "/candles")
 
 
 def _stream_run(spark: SparkSession, root: str, job: str) -> str:

@@ -1,17 +1,14 @@
 """Structured Streaming ingest of landed candle pages into a stored candle table.
 
 Pages are read as a file stream in landing order. Each micro-batch is decoded, its refused
-pages are appended to a quarantine table, and the newest version of each key in the batch
-is merged into the clustered candle table, rewriting only the (market, interval_ms, day)
-partitions the batch touches. Every written candle keeps its revision order
-(fetched_at, page_id, pos), and a streamed candle replaces the stored one only when its
-order is greater, so micro-batches may arrive in any order and a replayed older page never
-undoes a newer version; rows of the starting table carry no order and always lose.
-
-The merge is a maximum over revision order, so applying a micro-batch again leaves the
-table as it was: a batch replayed after a failure, or re-run after a restart from the
-checkpoint, changes nothing. Progress lives in the streaming checkpoint, which must be in
-a shared folder.
+pages become a partition of a quarantine table, and the newest version of each key is added to
+the candle table as a batch of its own (`sinks.revisions`). Nothing stored is rewritten, so a
+micro-batch costs what it brings, and a stop at any point loses no candle.
+
+Every candle keeps its revision order (fetched_at, page_id, pos), and readers take the greatest.
+Micro-batches may therefore arrive in any order, and a replayed older page never undoes a newer
+version. A micro-batch that is run again after a failure replaces its own files. Progress lives
+in the streaming checkpoint, which must be in a shared folder.
 
 Gaps cannot be found on a stream (`lead` is not supported there); run the gap jobs on the
 stored table instead.
@@ -23,48 +20,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from candlekeep.operators.merge import derived_id, upsert_newest
-from candlekeep.operators.versions import latest_candle_versions
-from candlekeep.schemas import BARS_COLUMNS, CANDLE_KEY, CANDLE_PAGES, REVISION
-from candlekeep.sinks.tables import (
-    land_decoded_pages, read_candle_table, upsert_candle_table, with_day, write_clustered,
-)
+from candlekeep.schemas import CANDLE_PAGES
+from candlekeep.sinks.revisions import add_batch
+from candlekeep.sinks.tables import land_decoded_pages
 from candlekeep.sources.candle_pages import CANDLE_ROW_COLUMNS, REJECT_COLUMNS
 
-STORED_COLUMNS = [*BARS_COLUMNS, *REVISION]
-
-
-def start_table(starting: DataFrame, path: str) -> None:
-    """Write a starting candle table in clustered layout with empty revision columns."""
-    table = starting.select(*BARS_COLUMNS).select(
-        "*",
-        F.lit(None).cast("timestamp").alias("fetched_at"),
-        F.lit(None).cast("long").alias("page_id"),
-        F.lit(None).cast("int").alias("pos"),
-    )
-    write_clustered(with_day(table), path, dynamic=False)
-
 
 def apply_pages(spark: SparkSession, pages: DataFrame, table_path: str, quarantine_path: str,
                 batch_id: int = 0) -> None:
-    """Merge one batch of landed pages into the table at `table_path` by revision order.
+    """Add one batch of landed pages to the table at `table_path`.
 
-    The batch is decoded once into a folder of its own beside the table (replaced if the
-    batch is replayed); its refused pages go to the batch's partition of the quarantine and
-    the merge reads the landed candle rows, so the bodies are parsed once per batch.
+    The batch is decoded once into a folder of its own beside the table; its refused pages go to
+    the batch's partition of the quarantine and the table gets the landed candles, so the bodies
+    are parsed once per batch.
     """
     landed = land_decoded_pages(spark, pages, f"{table_path.rstrip('/')}.batches/batch_id={batch_id}")
     (landed.where(F.col("kind") == "refused").select(*REJECT_COLUMNS).dropDuplicates(["page_id"])
      .write.mode("overwrite").parquet(f"{quarantine_path.rstrip('/')}/batch_id={batch_id}"))
-    rows = landed.where(F.col("kind") == "candle").select(*CANDLE_ROW_COLUMNS)
-    batch = latest_candle_versions(rows).withColumn(
-        "object_id", derived_id("market", "symbol", "interval_ms", F.unix_micros("start_time"), *REVISION)
-    ).select(*STORED_COLUMNS)
-    upsert_candle_table(
-        spark, table_path, batch,
-        lambda stored, b: upsert_newest(stored.select(*STORED_COLUMNS), b, CANDLE_KEY, REVISION),
-        with_revision=True,
-    )
+    add_batch(landed.where(F.col("kind") == "candle").select(*CANDLE_ROW_COLUMNS), table_path, batch_id)
 
 
 def stream_ingest(spark: SparkSession, landing: str, table_path: str, checkpoint: str, quarantine_path: str,
@@ -103,7 +76,3 @@ def run_to_end(spark: SparkSession, landing: str, table_path: str, checkpoint: s
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
-
-
-def stored_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_candle_table(spark, table_path, with_revision=True).select(*STORED_COLUMNS)

@@ -16,7 +16,8 @@ from candlekeep.operators.versions import latest_candle_versions
 from candlekeep.plans import gaps, stored
 from candlekeep.schemas import BARS_COLUMNS, CANDLE_KEY, CANDLE_PAGES
 from candlekeep.sources.candle_pages import decode_candles
-from candlekeep.streaming.ingest import run_to_end, start_table, stored_table
+from candlekeep.sinks.revisions import read_table, start_table
+from candlekeep.streaming.ingest import run_to_end
 from tests.frames import spark_rows
 from tests.test_semantics import MIN, OPEN, bars, element, minute, page
 
@@ -57,7 +58,7 @@ def test_stream_restart_equals_batch(spark, stop_after):
         land(k)
     run_to_end(spark, f"{landing}/*", table, f"{run}/checkpoint", f"{run}/quarantine", max_files_per_trigger=1)
 
-    got = stored_table(spark, table)
+    got = read_table(spark, table)
     assert spark_rows(got, VALUE_COLUMNS) == spark_rows(batch_result(spark, start, pages), VALUE_COLUMNS)
     assert spark.read.parquet(f"{run}/quarantine").select("page_id").distinct().count() == 1
     revised = got.where((F.col("symbol") == "ABCUSDZ") & (F.col("start_time") == minute(1))).collect()
