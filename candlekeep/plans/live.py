@@ -69,17 +69,19 @@ def ask_and_store(spark: SparkSession, run_dir: str, table: str, requests: DataF
 
 
 def live_sync(t: Tables, table: str, fetch: FetchFn, settings: Settings, parallelism: int = 2, pause_s: float = 0.0,
-              context: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+              context: Callable[[DataFrame], DataFrame] | None = None, cursors: DataFrame | None = None) -> DataFrame:
     """One sync run of all due watched series. Returns one row per request sent.
 
     A series with candles asks for its next window. One without asks for window after window from the
     default start on, and stops after the first that returns candles or fails. `latest_start` is the
-    series' latest candle after the run, null without any.
+    series' latest candle after the run, null without any. With `cursors` (`streaming.status`), the
+    candle table isn't read to see where series stand.
     """
     validate(settings)
     run_dir = t.run_dir("live_sync")
     grid = planning.series_grid(t.watchlist, t.spot_listings, t.timeframes, settings.source)
-    resume = planning.resume_points(grid, read_table(t.spark, table), default_start(settings))
+    stored = read_table(t.spark, table) if cursors is None else cursors.withColumnRenamed("latest_start", "start_time")
+    resume = planning.resume_points(grid, stored, default_start(settings))
     due = _written(planning.due_series(resume, settings.now, settings.min_age_hours), f"{run_dir}/due")
     requests = planning.plan_sync_requests(due, default_start(settings), settings.now, settings.sync_overlap, settings.span_intervals)
     sent, batch = ask_and_store(t.spark, run_dir, table, requests, t.timeframes, fetch, context,

@@ -12,6 +12,7 @@ from candlekeep.sinks.revisions import read_table, start_table
 from candlekeep.sources.candle_pages import QUARANTINE, REJECT_COLUMNS
 from candlekeep.sources.tables import table_path
 from candlekeep.streaming.ingest import run_to_end
+from candlekeep.streaming.status import read_days, series_status, start_status
 
 
 def stream_folder(spark: SparkSession, root: str, job: str) -> DataFrame:
@@ -22,17 +23,26 @@ def stream_folder(spark: SparkSession, root: str, job: str) -> DataFrame:
     return read_table(spark, _stream_run(spark, root, job) + "/candles")
 
 
-def _stream_run(spark: SparkSession, root: str, job: str) -> str:
+def _stream_run(spark: SparkSession, root: str, job: str, with_status: bool = False) -> str:
     """Run the streaming ingest of the folder's pages to the end; returns the run folder."""
     t = Tables(spark, root)
     run_dir = t.run_dir(job)
     table = f"{run_dir}/candles"
     start_table(t.bars, table)
+    status = f"{run_dir}/status" if with_status else None
+    if status:
+        start_status(t.bars, status)
     # A pattern that only the table matches: unlike a plain path, a stream accepts it for a single file too.
-    run_to_end(spark, table_path(root, "[c]andle_pages"), table, f"{run_dir}/checkpoint", f"{run_dir}/quarantine")
+    run_to_end(spark, table_path(root, "[c]andle_pages"), table, f"{run_dir}/checkpoint", f"{run_dir}/quarantine",
+               status_path=status)
     return run_dir
 
 
+def stream_series_status(spark: SparkSession, root: str) -> DataFrame:
+    """Latest start, candles and gaps of every series after streaming every landed page, without reading the candle table."""
+    return series_status(read_days(spark, f"{_stream_run(spark, root, 'stream_series_status', with_status=True)}/status"))
+
+
 def stream_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """The refused pages of every streaming micro-batch, read back with the batch id.
 

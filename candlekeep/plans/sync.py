@@ -170,14 +170,18 @@ def sync_run(spark: SparkSession, t: Tables, candles: DataFrame, archive: DataFr
     return answer_requests(planned_requests(t, settings, candles), archive, settings, work)
 
 
-def sync_once(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
-    """The stored candle table after one sync run answered from the landed archive."""
+def sync_once(spark: SparkSession, root: str, settings: Settings = DEFAULT, archive: DataFrame | None = None) -> DataFrame:
+    """The stored candle table after one sync run answered from the landed archive.
+
+    With `archive`, as kept by `streaming.archive.decoded_archive`, no page is parsed.
+    """
     validate(settings)
     t = Tables(spark, root)
     run_dir = t.run_dir("sync_once")
-    archive_path = f"{run_dir}/archive"
-    sync_archive(t, _grid(t, settings)).write.parquet(archive_path)
-    batch = sync_run(spark, t, t.bars, spark.read.parquet(archive_path), settings, f"{run_dir}/answers")
+    if archive is None:
+        sync_archive(t, _grid(t, settings)).write.parquet(f"{run_dir}/archive")
+        archive = spark.read.parquet(f"{run_dir}/archive")
+    batch = sync_run(spark, t, t.bars, archive, settings, f"{run_dir}/answers")
     batch_path = f"{run_dir}/batch"
     batch.write.parquet(batch_path)
     return merge_candles(spark, run_dir, t.bars, spark.read.parquet(batch_path))

@@ -24,11 +24,12 @@ from candlekeep.schemas import CANDLE_PAGES
 from candlekeep.sinks.revisions import add_batch
 from candlekeep.sinks.tables import land_decoded_pages
 from candlekeep.sources.candle_pages import CANDLE_ROW_COLUMNS, REJECT_COLUMNS
+from candlekeep.streaming.status import add_to_status
 
 
 def apply_pages(spark: SparkSession, pages: DataFrame, table_path: str, quarantine_path: str,
-                batch_id: int = 0) -> None:
-    """Add one batch of landed pages to the table at `table_path`.
+                batch_id: int = 0, status_path: str | None = None) -> None:
+    """Add one batch of landed pages to the table at `table_path`, and its starts to the status at `status_path`.
 
     The batch is decoded once into a folder of its own beside the table; its refused pages go to
     the batch's partition of the quarantine and the table gets the landed candles, so the bodies
@@ -37,17 +38,20 @@ def apply_pages(spark: SparkSession, pages: DataFrame, table_path: str, quaranti
     landed = land_decoded_pages(spark, pages, f"{table_path.rstrip('/')}.batches/batch_id={batch_id}")
     (landed.where(F.col("kind") == "refused").select(*REJECT_COLUMNS).dropDuplicates(["page_id"])
      .write.mode("overwrite").parquet(f"{quarantine_path.rstrip('/')}/batch_id={batch_id}"))
-    add_batch(landed.where(F.col("kind") == "candle").select(*CANDLE_ROW_COLUMNS), table_path, batch_id)
+    batch = add_batch(landed.where(F.col("kind") == "candle").select(*CANDLE_ROW_COLUMNS), table_path, batch_id)
+    if status_path:
+        add_to_status(batch, status_path, batch_id)
 
 
 def stream_ingest(spark: SparkSession, landing: str, table_path: str, checkpoint: str, quarantine_path: str,
                   trigger: dict | None = None, max_files_per_trigger: int | None = None,
-                  file_glob: str | None = None) -> StreamingQuery:
+                  file_glob: str | None = None, status_path: str | None = None) -> StreamingQuery:
     """Start the streaming ingest of the page files landing in the folder `landing`.
 
     `trigger` is passed to `DataStreamWriter.trigger` (default: every 30 seconds, the
     service's poll period); `{"availableNow": True}` drains what has landed and stops.
     `file_glob` keeps only matching file names, for a landing folder shared with other tables.
+    With `status_path`, cursors and gaps are kept current there (`streaming.status`).
     """
     reader = spark.readStream.schema(CANDLE_PAGES)
     if max_files_per_trigger:
@@ -57,7 +61,7 @@ def stream_ingest(spark: SparkSession, landing: str, table_path: str, checkpoint
     pages = reader.parquet(landing)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_pages(batch.sparkSession, batch, table_path, quarantine_path, batch_id)
+        apply_pages(batch.sparkSession, batch, table_path, quarantine_path, batch_id, status_path)
 
     return (
         pages.writeStream.foreachBatch(each_batch)
@@ -68,11 +72,12 @@ def stream_ingest(spark: SparkSession, landing: str, table_path: str, checkpoint
 
 
 def run_to_end(spark: SparkSession, landing: str, table_path: str, checkpoint: str, quarantine_path: str,
-               max_files_per_trigger: int | None = None, file_glob: str | None = None) -> None:
+               max_files_per_trigger: int | None = None, file_glob: str | None = None,
+               status_path: str | None = None) -> None:
     """Process everything that has landed, then stop."""
     q = stream_ingest(spark, landing, table_path, checkpoint, quarantine_path,
                       trigger={"availableNow": True}, max_files_per_trigger=max_files_per_trigger,
-                      file_glob=file_glob)
+                      file_glob=file_glob, status_path=status_path)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()

@@ -5,19 +5,22 @@ Pages and candles here are made up for the tests.
 
 from __future__ import annotations
 
+import random
 import tempfile
 from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from candlekeep.operators.gaps import find_gaps
 from candlekeep.operators.merge import upsert
 from candlekeep.operators.versions import latest_candle_versions
 from candlekeep.plans import gaps, stored
 from candlekeep.schemas import BARS_COLUMNS, CANDLE_KEY, CANDLE_PAGES
 from candlekeep.sources.candle_pages import decode_candles
-from candlekeep.sinks.revisions import read_table, start_table
+from candlekeep.sinks.revisions import finished_writes, read_table, start_table
 from candlekeep.streaming.ingest import run_to_end
+from candlekeep.streaming.status import add_to_status, compact_status, current_gaps, read_days, series_cursors, start_status
 from tests.frames import spark_rows
 from tests.test_semantics import MIN, OPEN, bars, element, minute, page
 
@@ -47,22 +50,43 @@ def test_stream_restart_equals_batch(spark, stop_after):
     table, landing = f"{run}/candles", f"{run}/landing"
     start_table(start, table)
 
+    status = f"{run}/status"
+    start_status(start, status)
+
     def land(k):
         spark.createDataFrame([pages[k]], CANDLE_PAGES).coalesce(1).write.parquet(f"{landing}/part={k}")
 
     for k in range(stop_after):
         land(k)
     if stop_after:
-        run_to_end(spark, f"{landing}/*", table, f"{run}/checkpoint", f"{run}/quarantine", max_files_per_trigger=1)
+        run_to_end(spark, f"{landing}/*", table, f"{run}/checkpoint", f"{run}/quarantine", max_files_per_trigger=1, status_path=status)
     for k in range(stop_after, len(pages)):
         land(k)
-    run_to_end(spark, f"{landing}/*", table, f"{run}/checkpoint", f"{run}/quarantine", max_files_per_trigger=1)
+    run_to_end(spark, f"{landing}/*", table, f"{run}/checkpoint", f"{run}/quarantine", max_files_per_trigger=1, status_path=status)
 
     got = read_table(spark, table)
     assert spark_rows(got, VALUE_COLUMNS) == spark_rows(batch_result(spark, start, pages), VALUE_COLUMNS)
     assert spark.read.parquet(f"{run}/quarantine").select("page_id").distinct().count() == 1
     revised = got.where((F.col("symbol") == "ABCUSDZ") & (F.col("start_time") == minute(1))).collect()
     assert [(r.o, r.page_id) for r in revised] == [(2.0, 2)]
+    assert spark_rows(current_gaps(read_days(spark, status))) == spark_rows(find_gaps(got))
+
+
+def test_status_equals_a_recount_after_any_batches(spark, tmp_path):
+    pick, path = random.Random(6), f"{tmp_path}/status"
+    starts = [("spot", s, MIN, minute(pick.randrange(4000)), None, None) for s in "ABA" for _ in range(60)]
+    parts = [starts[k::5] for k in range(5)]
+    start_status(bars(spark, parts[0]), path)
+    for number, part in enumerate(parts[1:]):
+        if number == 3:
+            compact_status(spark, path)
+        for _ in range(1 + number % 2):  # every other batch runs twice
+            add_to_status(bars(spark, part), path, number)
+        so_far = bars(spark, [r for p in parts[: number + 2] for r in p])
+        days = read_days(spark, path)
+        assert spark_rows(current_gaps(days)) == spark_rows(find_gaps(so_far))
+        counted = so_far.groupBy("market", "symbol", "interval_ms").agg(F.max("start_time"), F.countDistinct("start_time")).collect()
+        assert sorted(map(tuple, series_cursors(days).collect())) == sorted(map(tuple, counted))
 
 
 def physical_plan(df) -> str:
@@ -100,3 +124,16 @@ def test_sync_until_current_is_a_fixed_point(spark, tables, folder):
     after = upsert(candles, once_more.withColumn("object_id", F.lit("")), CANDLE_KEY)
     assert spark_rows(after, VALUE_COLUMNS) == spark_rows(candles, VALUE_COLUMNS)
     assert final.count() >= t.bars.count() - t.bars.groupBy(*CANDLE_KEY).count().where("count > 1").count()
+
+
+def test_pages_are_decoded_once_for_all_syncs(spark, tables, tmp_path):
+    from candlekeep.plans import candles, sync
+    from candlekeep.streaming.archive import decoded_archive
+
+    root, keep = f"{tables}/sf0.001", f"{tmp_path}/archive"
+    want = candles.latest_candle_versions(spark, root)
+    for _ in range(2):
+        archive = decoded_archive(spark, f"{root}/[c]andle_pages.parquet", keep)
+        assert finished_writes(spark, f"{keep}/candles/batches") == [0]  # the only decode there was
+    assert spark_rows(archive.select(*want.columns)) == spark_rows(want)
+    assert sync.sync_once(spark, root, archive=archive).count() >= stored.Tables(spark, root).bars.select(*CANDLE_KEY).distinct().count()
