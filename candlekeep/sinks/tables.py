@@ -21,9 +21,6 @@ from candlekeep.sources.candle_pages import decoded_and_refused
 
 CANDLE_PARTITIONS = ["market", "interval_ms", "day"]
 
-# Most days a batch may touch for its days to be passed to the scan as a partition filter;
-# larger batches read every partition and rely on the semi join alone.
-MAX_PRUNED_DAYS = 10_000
 REVISION_FIELDS = [
     T.StructField("fetched_at", T.TimestampType()),
     T.StructField("page_id", T.LongType()),
@@ -81,29 +78,17 @@ def touched_partitions(batch: DataFrame) -> DataFrame:
     return b.select(*CANDLE_PARTITIONS).distinct()
 
 
-def touched_days(batch: DataFrame, limit: int = MAX_PRUNED_DAYS) -> list | None:
-    """The distinct days of a batch, or None when there are more than `limit`.
-
-    A semi join on partition columns does not prune the stored scan by itself (the batch
-    side carries no selective filter), so the days, a list bounded by `limit`, become a
-    literal partition filter and only those day folders are listed and read.
-    """
-    days = [r.day for r in batch.select("day").distinct().limit(limit + 1).collect()]
-    return days if len(days) <= limit else None
-
-
 def upsert_candle_table(spark: SparkSession, path: str, batch: DataFrame, merge, with_revision: bool = False) -> None:
     """Merge `batch` into the clustered table at `path`, rewriting only touched partitions.
 
     `merge(stored, batch)` returns the new content of the touched partitions. The stored scan
-    is pruned to the batch's days, and rows are then narrowed to its exact
-    (market, interval_ms, day) partitions with a semi join on partition columns.
+    is pruned to the span of the batch's days, as a semi join on partition columns doesn't prune it,
+    and rows are then narrowed to the batch's exact (market, interval_ms, day) partitions.
     """
     batch = batch if "day" in batch.columns else with_day(batch)
     stored = read_candle_table(spark, path, with_revision)
-    days = touched_days(batch)
-    if days is not None:
-        stored = stored.where(F.col("day").isin(days))
+    span = batch.agg(F.min("day").alias("first"), F.max("day").alias("last")).first()
+    stored = stored.where(F.col("day").between(F.lit(span["first"]), F.lit(span["last"])))
     stored_touched = stored.join(touched_partitions(batch), CANDLE_PARTITIONS, "left_semi")
     merged = merge(stored_touched, batch)
     merged = merged if "day" in merged.columns else with_day(merged)
