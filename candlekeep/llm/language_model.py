@@ -1,295 +1,243 @@
 """Score texts with a smoothed n-gram model held as a weighted backoff automaton.
 
 Every context of up to ORDER - 1 words that comes at least twice in the training texts is a
-state, and so is the empty one, the root. An arc from a state reads the next word. Each state
-also passes a share of its probability, its backoff weight, on to the context without its first
-word. The root knows all words and keeps a share for unknown ones. Probabilities use absolute
-discounting, and those out of each state add up to one.
-
-States and arcs grow with the corpus, so no task holds them all. Documents are dealt into blocks
-of about BLOCK_TOKENS tokens. Each block counts its own arcs, and the counts are added up over all
-blocks, context by context. A block is then told the sums of the arcs and contexts it has itself.
-With these it walks through its texts.
-
-Contexts made of very frequent words only have so many different followers that each is dealt
-out by follower. Their sums are few, so they are added up apart and told to every block.
+state, and so is the empty one, the root. An arc from a state reads the next word. When a state
+has no arc for it, its failure arc leads to the context without its first word, at the price of
+the share that the state sets aside for such words. Each text is walked once from left to right:
+the walk carries its state and adds up the log-probabilities of the arcs that it takes.
+
+States and arcs grow with the corpus, so no task holds them all. Texts are read in blocks of about
+BLOCK_BYTES. Each block counts its own runs of up to ORDER words, the counts are added up over all
+blocks by the hash of the run, and every block is told the sums of its own runs. These are all the
+states and arcs that its texts can reach. A run comes at most once from each block and hashes
+spread runs evenly, so frequent words make no task larger than the rest.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlekeep.llm.common import crc_remainder, landed, map_texts, table, word_hashes
+from candlekeep.llm.common import crc_remainder, landed, sliced, table, word_hashes
 
 FOLDS = 10
 ORDER = 3
-WIDE_SHARE = 2e-3  # of the training tokens: a word from here on is very frequent
-BLOCK_TOKENS = 2_000_000
+BLOCK_BYTES = 10 << 20
+BLOCKS_PER_PART = 4  # of runs that one task adds up
 ADDED = 0.1
 END = b""  # no word is empty
 MIX = np.uint64(0x9E3779B97F4A7C15)
-LOW_BYTES = 2  # of a follower's hash that aren't sent
-COUNTS = "kind int, part int, block int, contexts binary, followers binary, words binary, counts binary"
-SUMS = "kind int, part int, block int, contexts binary, tokens binary, followers binary, counts binary"
+# Factor and power of a count by which contexts of one word, and of more, are trusted. Chosen on held-out texts.
+TRUST = ((0.3, 0.15), (0.5, 0.25))
+NO_ARC = 1.0  # a logarithm of a probability is never positive
+COUNTS = "part int, block long, runs binary, counts binary"
+SUMS = "part int, block long, counts binary, tokens long, words long"
+BLOCKS = "block long, doc_id long, held_out boolean, body binary"
 SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 )
 
 
-def tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all tokens of the texts, each text closed by END, and where each text starts."""
-    found = [word_hashes([*(x or "").encode().lower().split(), END]) for x in texts]
-    sizes = np.fromiter(map(len, found), np.int64, len(found))
-    return np.concatenate([np.zeros(0, np.uint64), *found]), np.cumsum(sizes) - sizes
+def passed_on(count: np.ndarray, length: int) -> np.ndarray:
+    """The share that a state of `length` words, seen `count` times, leaves to where its failure arc leads.
+
+    New followers get rarer as a context is seen more often, roughly by a power of its count.
+    """
+    factor, power = TRUST[min(length, len(TRUST)) - 1]
+    return 1 / (1 + factor * count**power)
 
 
-def to_bytes(values: np.ndarray, skip: int = 0) -> bytes:
-    """Numbers as compressed byte planes, without the `skip` lowest: high bytes are mostly alike."""
-    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T[skip:]
+def to_bytes(values: np.ndarray) -> bytes:
+    """Numbers as compressed byte planes: high bytes are mostly alike."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T
     return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
 
 
-def from_bytes(data: bytes, kind: type = np.int64, skip: int = 0) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(size - skip, -1)
-    return np.ascontiguousarray(np.pad(planes, ((skip, 0), (0, 0))).T).view(kind).ravel()
+def from_bytes(data: bytes, kind: type = np.int64) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """(word, n): how often each token, by its hash, occurs in all of `docs`."""
+@dataclass
+class Runs:
+    """A block's distinct runs of n words: each is an arc from a context of n - 1 words."""
 
-    def rows(batch: pa.RecordBatch) -> dict:
-        word, n = np.unique(tokens(batch.column("text").to_pylist())[0], return_counts=True)
-        return {"word": word.view(np.int64), "n": n}
+    key: np.ndarray  # hash of the run
+    context: np.ndarray  # the place of the run without its last word among the runs of n - 1 words
+    shorter: np.ndarray  # the place of the run without its first word there
+    count: np.ndarray  # how often the block's training texts have it
+    of_token: np.ndarray  # the run that each token ends, or -1 near the start of a text
 
-    return map_texts(docs.select("text"), "text", "word long, n long", rows).groupBy("word").agg(F.sum("n").alias("n"))
 
+def read_runs(texts: list[bytes], held_out: np.ndarray, order: int) -> tuple[list[Runs], np.ndarray]:
+    """The runs of 1 to `order` tokens in a block's texts, and where each text starts among its tokens."""
+    found = [word_hashes([*x.lower().split(), END]) for x in texts]
+    sizes = np.fromiter(map(len, found), np.int64, len(found))
+    starts = np.cumsum(sizes) - sizes
+    training = np.repeat(~held_out, sizes)
+    keys, word = np.unique(np.concatenate(found), return_inverse=True)
+    before = np.arange(len(word)) - np.repeat(starts, sizes)
+    nothing = np.zeros(len(keys), np.int64)
+    runs = [Runs(keys, nothing, nothing, np.bincount(word[training], minlength=len(keys)), word)]
+    for n in range(1, order):
+        last, inside = runs[-1], np.flatnonzero(before >= n)
+        pairs, place = np.unique(last.of_token[inside - 1] << 32 | word[inside], return_inverse=True)
+        context, shorter = pairs >> 32, np.zeros(len(pairs), np.int64)
+        shorter[place] = last.of_token[inside]
+        of_token = np.full(len(word), -1)
+        of_token[inside] = place
+        count = np.bincount(place[training[inside]], minlength=len(pairs))
+        runs.append(Runs(last.key[context] * MIX + keys[pairs & 0xFFFFFFFF], context, shorter, count, of_token))
+    return runs, starts
 
-@dataclass
-class Totals:
-    """What every block needs to know of the whole training corpus."""
 
-    tokens: int
-    words: int
-    wide_words: np.ndarray  # hashes of the very frequent words
-    discounts: list[float]  # of arcs by the length of their context
-    wide: dict[int, np.ndarray] = field(default_factory=dict)  # by length: contexts of such words, their tokens and followers
+def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
+    """The rows of one partition in blocks of about BLOCK_BYTES of text, the same ones whenever it is read."""
+    block, held, size = TaskContext.get().partitionId() << 32, [], 0
+    for batch in sliced(batches, "text"):
+        held.append(batch)
+        size += pc.sum(pc.binary_length(batch.column("text"))).as_py() or 0
+        if size >= BLOCK_BYTES:
+            yield block, pa.Table.from_batches(held)
+            block, held, size = block + 1, [], 0
+    if held:
+        yield block, pa.Table.from_batches(held)
 
 
-def discount(once: float, twice: float) -> float:
-    """Absolute discount from the numbers of things seen once and twice, kept off its limits."""
-    return float(np.clip(once / (once + 2 * twice), 0.1, 0.9)) if once else 0.5
+def merged_counts(docs: DataFrame, order: int, parts: int) -> DataFrame:
+    """For each block, how often all training texts have each of its runs, in the order of their hashes.
 
+    Each part covers an equal range of hashes. One row of each part, without a block, holds the number
+    of training tokens and of different ones.
+    """
+    edges = np.array([k * 2**64 // parts for k in range(1, parts)], np.uint64)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, rows in read_blocks(batches):
+            runs, _ = read_runs([(x or "").encode() for x in rows["text"].to_pylist()], rows["held_out"].to_numpy(), order)
+            keys = np.concatenate([r.key for r in runs])
+            by_key = np.argsort(keys)
+            counts = 2 * np.concatenate([r.count for r in runs]) + (np.arange(len(keys)) < len(runs[0].key))  # odd: a word
+            keys, counts = keys[by_key], counts[by_key]
+            cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
+            sent = [(part, block, to_bytes(np.diff(keys[a:b], prepend=np.uint64(0))), to_bytes(counts[a:b]))
+                    for part, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+            yield as_rows(sent, COUNTS)
 
-@dataclass
-class Runs:
-    """A block's distinct runs of n words: each is an arc from a context of n - 1 words."""
+    def merge(group: pa.Table) -> pa.Table:
+        keys = [np.cumsum(from_bytes(x, np.uint64), dtype=np.uint64) for x in group["runs"].to_pylist()]
+        counts = np.concatenate([from_bytes(x) for x in group["counts"].to_pylist()])
+        distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
+        total = np.bincount(place, counts >> 1).astype(np.int64)
+        words = np.zeros(len(distinct), bool)
+        words[place[counts & 1 == 1]] = True
+        part, ends = group["part"][0].as_py(), np.cumsum([len(x) for x in keys])
+        rows = [(part, block, to_bytes(total[own]), None, None)
+                for block, own in zip(group["block"].to_pylist(), np.split(place, ends[:-1]))]
+        rows.append((part, None, None, int(total[words].sum()), int(np.count_nonzero(total[words]))))
+        return pa.Table.from_batches([as_rows(rows, SUMS)])
 
-    context: np.ndarray  # its place among the runs of n - 1 words; runs are sorted by it
-    word: np.ndarray  # the last word's place among the runs of one word
-    key: np.ndarray  # hash of the run
-    wide: np.ndarray  # whether all its words are very frequent
-    count: np.ndarray  # how often training texts of the block have it
-    of_token: np.ndarray  # the run that each token ends, or -1 near the start of a text
+    return docs.mapInArrow(count, COUNTS).groupBy("part").applyInArrow(merge, SUMS)
 
 
-def read_block(group: pa.Table, wide_words: np.ndarray, order: int) -> tuple[list[Runs], np.ndarray]:
-    """The runs of 1 to `order` words in a block's texts, and the token each text starts with."""
-    unpack = zstandard.ZstdDecompressor().decompress
-    hashes, starts = tokens([unpack(x).decode() for x in group["body"].to_pylist()])
-    sizes = np.diff(np.append(starts, len(hashes)))
-    training = np.repeat(~group["held_out"].to_numpy(), sizes)
-    before = np.arange(len(hashes)) - np.repeat(starts, sizes)
-    keys, word = np.unique(hashes, return_inverse=True)
-    wide = np.isin(keys, wide_words)
-    count = np.bincount(word[training], minlength=len(keys))
-    found = [Runs(np.zeros(len(keys), np.int64), np.arange(len(keys)), keys, wide, count, word)]
-    for n in range(1, order):
-        shorter, inside = found[-1], np.flatnonzero(before >= n)
-        arcs, place = np.unique(shorter.of_token[inside - 1] << 32 | word[inside], return_inverse=True)
-        context, last = arcs >> 32, arcs & 0xFFFFFFFF
-        of_token = np.full(len(hashes), -1)
-        of_token[inside] = place
-        count = np.bincount(place[training[inside]], minlength=len(arcs))
-        found.append(Runs(context, last, shorter.key[context] * MIX + keys[last], shorter.wide[context] & wide[last], count, of_token))
-    return found, starts
+def as_rows(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
+    names, types = zip(*(c.split() for c in schema.split(", ")))
+    return pa.RecordBatch.from_arrays([pa.array(c, kinds[t]) for c, t in zip(zip(*rows), types)], names=names)
 
 
-def dealt(found: list[Runs], parts: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """(kind, part, arcs, firsts): a block's arcs by the part that adds them up, and where each context starts there.
+def automaton(runs: list[Runs], totals: list[np.ndarray], root: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """The weights of the arcs that each run stands for, and of the failure arcs of its context.
 
-    The kind is twice the context's length, plus one if its arcs are dealt out by follower.
-    """
-    for n, runs in enumerate(found):
-        wide = found[n - 1].wide[runs.context] if n else np.ones(len(runs.key), bool)
-        by = np.where(wide, found[0].key[runs.word], found[max(n - 1, 0)].key[runs.context])
-        group = ((by % np.uint64(parts)) << np.uint64(1) | wide.astype(np.uint64)).astype(np.min_scalar_type(2 * parts))
-        order = np.argsort(group, kind="stable")
-        for arcs in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
-            if len(arcs):
-                part, is_wide = divmod(int(group[arcs[0]]), 2)
-                yield 2 * n + is_wide, part, arcs, np.flatnonzero(np.diff(runs.context[arcs], prepend=-1))
-
-
-def merged_counts(blocks: DataFrame, wide_words: np.ndarray, order: int, parts: int) -> DataFrame:
-    """Sums over all blocks: for each block those of its arcs and contexts, in the order of `dealt`.
-
-    Rows without a block hold what is added up over the parts: the sums of contexts whose arcs are
-    dealt out by follower, and under kind -1 - n how many arcs from contexts of n words came once and twice.
+    `root` holds the probabilities of single words. A longer arc mixes the frequency of its word after
+    the context with the probability that the shorter context gives it. A last weight is for tokens that
+    end no run of that length.
     """
+    chance, arcs, failures = root, [np.log10(root)], [np.zeros(len(root))]
+    for n in range(1, len(runs)):
+        seen = totals[n - 1][runs[n].context]
+        share = passed_on(np.maximum(seen, 1), n)
+        chance = (1 - share) * totals[n] / np.maximum(seen, 1) + share * chance[runs[n].shorter]
+        arcs.append(np.where(totals[n] > 0, np.log10(chance), NO_ARC))
+        failures.append(np.log10(share))
+    return [np.append(x, NO_ARC) for x in arcs], [np.append(x, 0.0) for x in failures]
 
-    def count(group: pa.Table) -> pa.Table:
-        found, rows = read_block(group, wide_words, order)[0], []
-        for kind, part, arcs, firsts in dealt(found, parts):
-            n, runs = kind // 2, found[kind // 2]
-            contexts = found[n - 1].key[runs.context[arcs[firsts]]] if n else np.zeros(1, np.uint64)
-            rows.append((kind, part, group["block"][0].as_py(), to_bytes(contexts), to_bytes(np.diff(firsts, append=len(arcs))),
-                         to_bytes(found[0].key[runs.word[arcs]], LOW_BYTES), to_bytes(runs.count[arcs])))
-        return as_table(rows, COUNTS)
 
-    def merge(group: pa.Table) -> pa.Table:
-        kind, part = group["kind"][0].as_py(), group["part"][0].as_py()
-        contexts = [from_bytes(x, np.uint64) for x in group["contexts"].to_pylist()]
-        words = [from_bytes(x, np.uint64, LOW_BYTES) for x in group["words"].to_pylist()]
-        sizes = np.concatenate([from_bytes(x) for x in group["followers"].to_pylist()])
-        every = np.concatenate(contexts)
-        distinct, context = np.unique(every, return_inverse=True)
-        arcs, place = np.unique(np.repeat(every, sizes) * MIX + np.concatenate(words), return_inverse=True)
-        total = np.bincount(place, np.concatenate([from_bytes(x) for x in group["counts"].to_pylist()])).astype(np.int64)
-        start = np.zeros(len(arcs), np.int64)
-        start[place] = np.repeat(context, sizes)
-        n_tokens = np.bincount(start, total, minlength=len(distinct)).astype(np.int64)
-        followers = np.bincount(start[total > 0], minlength=len(distinct))
-        rows, c, a = [], 0, 0
-        for block, own, held in zip(group["block"].to_pylist(), contexts, words):
-            at = context[c : c + len(own)]
-            rows.append((kind, part, block, None, *((None, None) if kind % 2 else (to_bytes(n_tokens[at]), to_bytes(followers[at]))),
-                         to_bytes(total[place[a : a + len(held)]])))
-            c, a = c + len(own), a + len(held)
-        if kind % 2:
-            rows.append((kind, part, None, to_bytes(distinct), to_bytes(n_tokens), to_bytes(followers), None))
-        from_state = total[(n_tokens[start] > 1) | (kind % 2 == 1)]
-        rare = np.array([np.count_nonzero(from_state == 1)]), np.array([np.count_nonzero(from_state == 2)])
-        rows.append((-1 - kind // 2, part, None, to_bytes(np.zeros(1, np.uint64)), *map(to_bytes, rare), None))
-        return as_table(rows, SUMS)
-
-    return blocks.groupBy("block").applyInArrow(count, COUNTS).groupBy("kind", "part").applyInArrow(merge, SUMS)
-
-
-def as_table(rows: list[tuple], schema: str) -> pa.Table:
-    types = [pa.int32()] * 3 + [pa.binary()] * 4
-    names = [c.split()[0] for c in schema.split(", ")]
-    return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
-
-
-def summed(merged: DataFrame) -> dict[int, np.ndarray]:
-    """By kind, the rows without a block added up over all parts: sorted contexts, tokens and followers."""
-
-    def rows(batches):
-        for batch in batches:
-            for kind, *columns in zip(*(batch.column(c).to_pylist() for c in ("kind", "contexts", "tokens", "followers"))):
-                values = [from_bytes(x) for x in columns]
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(values[0]), kind, np.int32)), *map(pa.array, values)],
-                                                 names=["kind", "context", "tokens", "followers"])
-
-    few = merged.where(F.col("block").isNull()).select("kind", "contexts", "tokens", "followers")
-    found = few.mapInArrow(rows, "kind int, context long, tokens long, followers long").groupBy("kind", "context").agg(
-        F.sum("tokens").alias("tokens"), F.sum("followers").alias("followers")).toArrow()
-    kind, *columns = (found[c].to_numpy() for c in ("kind", "context", "tokens", "followers"))
-    out = {}
-    for k in np.unique(kind).tolist():
-        sums = np.array([x[kind == k] for x in columns])
-        out[k] = sums[:, np.argsort(sums[0].view(np.uint64))]
-    return out
-
-
-def walk(group: pa.Table, told: pa.Table, totals: Totals, parts: int) -> pa.Table:
-    """Score a block's texts. A token's states are set by the words before it, so all steps are taken side by side."""
-    found, starts = read_block(group, totals.wide_words, len(totals.discounts))
-    sums = {(kind, part): x for kind, part, *x in zip(*(told[c].to_pylist() for c in ("kind", "part", "tokens", "followers", "counts")))}
-    arc_counts = [np.zeros(len(runs.key), np.int64) for runs in found]
-    n_tokens, followers = ([np.zeros(len(runs.key), np.int64) for runs in found] for _ in range(2))
-    for kind, part, arcs, firsts in dealt(found, parts):
-        n, (context_tokens, context_followers, counts) = kind // 2, sums[kind, part]
-        arc_counts[n][arcs] = from_bytes(counts)
-        if kind % 2 == 0:
-            at = found[n].context[arcs[firsts]]
-            n_tokens[n - 1][at], followers[n - 1][at] = from_bytes(context_tokens), from_bytes(context_followers)
-    seen = arc_counts[0][found[0].of_token]
-    n = max(1, totals.tokens)
-    unknown = totals.discounts[0] * totals.words / n if totals.tokens else 1.0
-    chance = np.where(seen > 0, (seen - totals.discounts[0]) / n, unknown)
-    for length, less in enumerate(totals.discounts[1:], 1):
-        contexts = found[length - 1]
-        if contexts.wide.any():
-            keys, wide_tokens, wide_followers = totals.wide[length]
-            at = np.searchsorted(keys.view(np.uint64), contexts.key[contexts.wide])
-            n_tokens[length - 1][contexts.wide], followers[length - 1][contexts.wide] = wide_tokens[at], wide_followers[at]
-        token = np.flatnonzero(found[length].of_token >= 0)
-        arc = found[length].of_token[token]
-        context = found[length].context[arc]
-        state = n_tokens[length - 1][context] > 1
-        token, arc, context = token[state], arc[state], context[state]
-        kept = np.maximum(arc_counts[length][arc] - less, 0) + less * followers[length - 1][context] * chance[token]
-        chance[token] = kept / n_tokens[length - 1][context]
-    base = np.log10((seen + ADDED) / (totals.tokens + ADDED * (totals.words + 1)))
-    add = lambda x: np.add.reduceat(x, starts)
-    columns = [
-        group["doc_id"], group["held_out"], add(np.ones(len(seen), np.int64)), add((seen > 0).astype(np.int64)),
-        np.full(len(group), totals.tokens, np.int64), add(base), add(np.log10(chance)),
-    ]
+def walk(arcs: list[list[float]], failures: list[list[float]], states: list[int]) -> float:
+    """The log-probability of one text, read from left to right.
+
+    The state is carried as its number of words. For each token, `arcs` and `failures` list the weights
+    that the states of 0, 1, ... words before it have, and `states` the state that reading it leads to.
+    """
+    score, state = 0.0, 0
+    for arc, failure, reached in zip(zip(*arcs), zip(*failures), states):
+        while arc[state] == NO_ARC:
+            score += failure[state]
+            state -= 1
+        score += arc[state]
+        state = reached
+    return score
+
+
+def score_block(group: pa.Table, told: pa.Table, n_tokens: int, n_words: int, order: int) -> pa.Table:
+    """Score the texts of a block with the sums it was told."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    runs, starts = read_runs([unpack(x) for x in group["body"].to_pylist()], group["held_out"].to_numpy(), order)
+    keys = np.concatenate([r.key for r in runs])
+    totals = np.zeros(len(keys), np.int64)
+    totals[np.argsort(keys)] = np.concatenate([from_bytes(x) for x in told.sort_by("part")["counts"].to_pylist()])
+    totals = np.split(totals, np.cumsum([len(r.key) for r in runs])[:-1])
+    root = (totals[0] + ADDED) / (n_tokens + ADDED * (n_words + 1))
+    arcs, failures = automaton(runs, totals, root)
+    ends = np.append(starts[1:], len(runs[0].of_token))
+    reached = np.zeros(ends[-1], np.int64)
+    for n, (r, total) in enumerate(zip(runs[:-1], totals), 1):
+        reached[np.append(total, 0)[r.of_token] > 1] = n
+    scores = []
+    for a, b in zip(starts.tolist(), ends.tolist()):
+        at = [r.of_token[a:b] for r in runs]
+        scores.append(walk([w[x].tolist() for w, x in zip(arcs, at)], [w[x].tolist() for w, x in zip(failures, at)], reached[a:b].tolist()))
+    word = runs[0].of_token
+    known = np.add.reduceat((totals[0] > 0)[word].astype(np.int64), starts)
+    columns = [group["doc_id"], group["held_out"], ends - starts, known, np.full(len(group), n_tokens), np.add.reduceat(arcs[0][word], starts), scores]
     return pa.table(columns, names=[c.split()[0] for c in SCORES.split(", ")])
 
 
-def score_texts(docs: DataFrame, order: int = ORDER, wide_share: float = WIDE_SHARE) -> DataFrame:
+def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
     """Score each row of `docs` (doc_id, text, held_out), learning from the rows that aren't held out.
 
-    base_score is that of single words with ADDED counts; score is the automaton's log10
-    probability of the text and its end. A null text is empty: one token, the end. With nothing
-    to learn from, every token is unknown and certain, so scores are zero. `wide_share` sets how
-    the work is dealt out, not the scores.
+    base_score is that of single words with ADDED counts; score is the automaton's log10 probability of
+    the text and its end. A null text is empty: one token, the end. Repeated rows count and are scored
+    each time; no rows give none. With nothing to learn from, every token is unknown and certain, so
+    scores are zero. `docs` is read twice and must give the same rows in the same partitions, as tables do.
     """
-    counts = landed(word_counts(docs.where(~F.col("held_out"))), "word_counts")
-    row = counts.agg(F.sum("n").alias("tokens"), F.count("*").alias("words"), F.count_if(F.col("n") == 1).alias("once"),
-                     F.count_if(F.col("n") == 2).alias("twice")).first()
-    end = int(word_hashes([END]).view(np.int64)[0])
-    frequent = counts.where((F.col("n") >= wide_share * (row.tokens or 0)) & (F.col("word") != end)).collect()  # 1 / wide_share at most
-    wide_words = np.array([r.word for r in frequent], np.int64).view(np.uint64)
-
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_blocks = max(parts, math.ceil((row.tokens or 0) / BLOCK_TOKENS))
+    docs = docs.select("doc_id", "held_out", "text")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    sums = landed(merged_counts(docs, order, math.ceil(size / BLOCK_BYTES / BLOCKS_PER_PART) or 1), "merged_counts")
+    n_tokens, n_words = sums.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
 
-    def compress(batch: pa.RecordBatch) -> dict:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor().compress
-        return {"block": batch.column("block"), "doc_id": batch.column("doc_id"), "held_out": batch.column("held_out"),
-                "body": [pack((x or "").encode()) for x in batch.column("text").to_pylist()]}
-
-    block = F.pmod(F.xxhash64("doc_id", F.substring("text", 1, 100)), F.lit(n_blocks)).cast("int")
-    blocks = map_texts(docs.select("doc_id", "held_out", "text", block.alias("block")), "text",
-                       "block int, doc_id long, held_out boolean, body binary", compress)
-    merged = landed(merged_counts(blocks, wide_words, order, n_blocks), "merged_counts")
-    sums = summed(merged)
-    totals = Totals(row.tokens or 0, row.words, wide_words, [discount(row.once, row.twice)])
-    for n in range(1, order):
-        once, twice = sums[-1 - n][1:, 0].tolist() if -1 - n in sums else (0, 0)
-        if 2 * n + 1 in sums:
-            totals.wide[n] = sums[2 * n + 1]
-            once -= np.count_nonzero(totals.wide[n][1] == 1)  # contexts that came once are no states
-        totals.discounts.append(discount(once, twice))
+        for block, rows in read_blocks(batches):
+            for batch in rows.to_batches():
+                body = pa.array([pack((x or "").encode()) for x in batch.column("text").to_pylist()], pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(batch), block)), batch.column("doc_id"), batch.column("held_out"), body],
+                                                 names=[c.split()[0] for c in BLOCKS.split(", ")])
 
     def score(group: pa.Table, told: pa.Table) -> pa.Table:
-        return walk(group, told, totals, n_blocks)
+        return score_block(group, told, n_tokens, n_words, order)
 
-    told = merged.where(F.col("block").isNotNull()).select("block", "kind", "part", "tokens", "followers", "counts")
-    return blocks.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(score, SCORES)
+    told = sums.where(F.col("block").isNotNull()).select("block", "part", "counts")
+    return docs.mapInArrow(deal, BLOCKS).groupBy("block").cogroup(told.groupBy("block")).applyInArrow(score, SCORES)
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:

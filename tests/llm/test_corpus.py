@@ -57,35 +57,31 @@ def test_language_model_matches_plain_counts(spark):
     assert sum(r.score for r in held) > 0.8 * sum(r.base_score for r in held)
 
 
-def test_language_model_knows_every_context_that_repeats(spark):
+def test_language_model_knows_every_context_that_repeats(spark, monkeypatch):
     # The last texts, made up for this test, repeat words that are far below a thousandth of all tokens.
     rows = ODD + [(100 + i, chained(i, 80)) for i in range(60)] + [(200 + i, f"rare{i // 3} pair{i // 3} then{i // 3} end") for i in range(60)]
     docs = documents(spark, rows).withColumn("held_out", F.coalesce(F.col("doc_id") % 10 == 0, F.lit(False)))
     split = lambda x: (x or "").encode().lower().split() + [b""]
     runs = Counter(tuple(t[i - n : i + 1]) for d, x in rows if d is None or d % 10 for t in [split(x)]
                    for i in range(len(t)) for n in range(3) if i >= n)
-    total, followers = Counter(), Counter()
+    total = Counter()
     for run, k in runs.items():
         total[run[:-1]] += k
-        followers[run[:-1]] += 1
-    less = []
-    for n in range(3):
-        seen = Counter(k for run, k in runs.items() if len(run) == n + 1 and total[run[:-1]] > 1)
-        less.append(language_model.discount(seen[1], seen[2]))
 
     def chance(run):
-        context, d = run[:-1], less[len(run) - 1]
-        shorter = chance(run[1:]) if context else 1.0
-        if total[context] < 2:
-            return shorter
+        context = run[:-1]
         if not context:
-            return (runs[run] - d if runs[run] else d * followers[()]) / total[()]
-        return (max(runs[run] - d, 0) + d * followers[context] * shorter) / total[context]
+            return (runs[run] + 0.1) / (total[()] + 0.1 * (sum(len(r) == 1 for r in runs) + 1))
+        if total[context] < 2:
+            return chance(run[1:])
+        share = language_model.passed_on(total[context], len(context))
+        return (1 - share) * runs[run] / total[context] + share * chance(run[1:])
 
     want = sorted((i or 0, round(sum(math.log10(chance(tuple(t[max(0, k - 2) : k + 1]))) for k in range(len(t))), 6))
                   for i, x in rows for t in [split(x)])
-    for wide_share in (2.0, 0.01, 0.0):
-        got = language_model.score_texts(docs, wide_share=wide_share).collect()
+    for block_bytes in (10 << 20, 3000):  # runs added up in one part, or in several
+        monkeypatch.setattr(language_model, "BLOCK_BYTES", block_bytes)
+        got = language_model.score_texts(docs).collect()
         for (a, x), (b, y) in zip(sorted((r.doc_id or 0, r.score) for r in got), want, strict=True):
             assert a == b and x == pytest.approx(y, abs=1e-5)
 
