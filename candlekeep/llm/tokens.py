@@ -14,6 +14,7 @@ from pathlib import Path
 import numpy as np
 
 REMEMBERED_WORDS = 400_000
+JOINED_WORDS = 256
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -57,11 +58,16 @@ class WordEncoder:
         self.lengths = np.zeros(0, np.int64)
 
     def learn(self, fresh: list[bytes]) -> None:
-        coded = [x.ids for x in self.tokenizer.encode_batch_fast([w.decode() for w in fresh], add_special_tokens=False)]
-        lengths = np.fromiter(map(len, coded), np.int64, len(coded))
-        flat = np.fromiter((i for ids in coded for i in ids), np.int32, int(lengths.sum()))
-        self.ids = np.concatenate([self.ids, flat])
-        self.lengths = np.concatenate([self.lengths, lengths])
+        """Encode new words, many joined by spaces at once: offsets tell which word a token belongs to."""
+        ids, lengths = [self.ids], [self.lengths]
+        for i in range(0, len(fresh), JOINED_WORDS):
+            text = b" ".join(fresh[i : i + JOINED_WORDS]).decode()
+            coded = self.tokenizer.encode(text, add_special_tokens=False)
+            ends = np.cumsum([len(w) + 1 for w in text.split(" ")])
+            begins = np.fromiter((start for start, _ in coded.offsets), np.int64, len(coded.ids))
+            ids.append(np.array(coded.ids, np.int32))
+            lengths.append(np.bincount(np.searchsorted(ends, begins, side="right"), minlength=len(ends)))
+        self.ids, self.lengths = np.concatenate(ids), np.concatenate(lengths)
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text; none for null or white space."""

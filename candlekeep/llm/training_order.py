@@ -61,36 +61,42 @@ def permuted(index: np.ndarray, n: int, key: int = ORDER_KEY) -> np.ndarray:
 def token_sequences(docs: DataFrame, tokenizer: str, length: int = SEQUENCE) -> DataFrame:
     """Sequences of exactly `length` ids, compressed, numbered within each task; the last one is filled up with END_ID.
 
-    A null or empty text gives its end token. Ids take two bytes.
+    A null or empty text gives its end token. Ids take two bytes, so larger vocabularies are refused.
     """
+    if (size := word_encoder(tokenizer).tokenizer.get_vocab_size()) > 1 << 16:
+        raise ValueError(f"ids of a vocabulary of {size} don't fit two bytes")
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, nth = TaskContext.get().partitionId(), 0
         pack = zstandard.ZstdCompressor().compress
-        rest, rest_docs = np.zeros(0, "<u2"), np.zeros(0, np.int64)
+        coder = word_encoder(tokenizer)
+        rest, rest_ids, rest_sizes = np.zeros(0, "<u2"), [], np.zeros(0, np.int64)
 
-        def cut(ids: np.ndarray, owner: np.ndarray) -> pa.RecordBatch:
+        def cut(ids: np.ndarray, doc_ids: list[int | None], ends: np.ndarray) -> pa.RecordBatch:
+            """Sequences of `ids`, in which the text of each document ends at one of `ends`."""
             nonlocal nth
-            pieces = range(0, len(ids), length)
+            starts = np.arange(0, len(ids), length)
+            first = np.searchsorted(ends, starts, side="right").tolist()
+            last = np.searchsorted(ends, starts + length - 1, side="right").tolist()
             columns = [
-                pa.array([part] * len(pieces), pa.int32()), pa.array(range(nth, nth + len(pieces)), pa.int64()),
-                pa.array([sorted(set(owner[i : i + length][np.r_[True, np.diff(owner[i : i + length]) != 0]].tolist()) - {-1}) for i in pieces], pa.list_(pa.int64())),
-                pa.array([pack(ids[i : i + length].tobytes()) for i in pieces], pa.binary()),
+                pa.array([part] * len(starts), pa.int32()), pa.array(range(nth, nth + len(starts)), pa.int64()),
+                pa.array([sorted(set(doc_ids[a : b + 1]) - {None}) for a, b in zip(first, last)], pa.list_(pa.int64())),
+                pa.array([pack(ids[i : i + length].tobytes()) for i in starts.tolist()], pa.binary()),
             ]
-            nth += len(pieces)
+            nth += len(starts)
             return pa.RecordBatch.from_arrays(columns, names=["part", "nth", "doc_ids", "ids"])
 
         for batch in sliced(batches, "text"):
-            coded = [np.append(x, END_ID).astype("<u2") for x in word_encoder(tokenizer).encode(batch.column("text").to_pylist())]
-            doc_ids = batch.column("doc_id").fill_null(-1).to_numpy()  # -1 marks rows without an id
+            coded = [np.append(x, END_ID).astype("<u2") for x in coder.encode(batch.column("text").to_pylist())]
             ids = np.concatenate([rest, *coded])
-            owner = np.concatenate([rest_docs, np.repeat(doc_ids, [len(x) for x in coded])])
+            doc_ids = rest_ids + batch.column("doc_id").to_pylist()
+            ends = np.cumsum(np.concatenate([rest_sizes, [len(x) for x in coded]]).astype(np.int64))
             full = len(ids) // length * length
-            yield cut(ids[:full], owner[:full])
-            rest, rest_docs = ids[full:], owner[full:]
+            yield cut(ids[:full], doc_ids, ends)
+            open_from = int(np.searchsorted(ends, full, side="right"))  # the first document that goes on after the cut
+            rest, rest_ids, rest_sizes = ids[full:], doc_ids[open_from:], np.diff(ends[open_from:], prepend=full)
         if len(rest):
-            padding = length - len(rest)
-            yield cut(np.pad(rest, (0, padding), constant_values=END_ID), np.pad(rest_docs, (0, padding), mode="edge"))
+            yield cut(np.pad(rest, (0, length - len(rest)), constant_values=END_ID), rest_ids, np.cumsum(rest_sizes))
 
     return docs.select("doc_id", "text").mapInArrow(rows, SEQUENCES)
 
