@@ -31,8 +31,8 @@ from candlekeep.llm.common import crc_remainder, landed, sliced, table, word_has
 
 FOLDS = 10
 ORDER = 3
-BLOCK_BYTES = 10 << 20
-BLOCKS_PER_PART = 4  # of runs that one task adds up
+BLOCK_BYTES = 5 << 20
+SPARED_BITS = 8  # of a run's hash: 56 bits tell apart the runs of any corpus, but for one in thousands of the largest
 ADDED = 0.1
 END = b""  # no word is empty
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -41,7 +41,7 @@ TRUST = ((0.3, 0.15), (0.5, 0.25))
 NO_ARC = 1.0  # a logarithm of a probability is never positive
 COUNTS = "part int, block long, runs binary, counts binary"
 SUMS = "part int, block long, counts binary, tokens long, words long"
-BLOCKS = "block long, doc_id long, held_out boolean, body binary"
+BLOCKS = "block long, texts binary"
 SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 )
@@ -78,12 +78,17 @@ class Runs:
     of_token: np.ndarray  # the run that each token ends, or -1 near the start of a text
 
 
-def read_runs(texts: list[bytes], held_out: np.ndarray, order: int) -> tuple[list[Runs], np.ndarray]:
+def run_hashes(runs: list[Runs]) -> np.ndarray:
+    """The hashes of a block's runs as blocks send them, all lengths in one."""
+    return np.concatenate([r.key for r in runs]) >> np.uint64(SPARED_BITS)
+
+
+def read_runs(rows: pa.Table, order: int) -> tuple[list[Runs], np.ndarray]:
     """The runs of 1 to `order` tokens in a block's texts, and where each text starts among its tokens."""
-    found = [word_hashes([*x.lower().split(), END]) for x in texts]
+    found = [word_hashes([*(x or "").encode().lower().split(), END]) for x in rows["text"].to_pylist()]
     sizes = np.fromiter(map(len, found), np.int64, len(found))
     starts = np.cumsum(sizes) - sizes
-    training = np.repeat(~held_out, sizes)
+    training = np.repeat(~rows["held_out"].to_numpy(), sizes)
     keys, word = np.unique(np.concatenate(found), return_inverse=True)
     before = np.arange(len(word)) - np.repeat(starts, sizes)
     nothing = np.zeros(len(keys), np.int64)
@@ -119,13 +124,13 @@ def merged_counts(docs: DataFrame, order: int, parts: int) -> DataFrame:
     Each part covers an equal range of hashes. One row of each part, without a block, holds the number
     of training tokens and of different ones.
     """
-    edges = np.array([k * 2**64 // parts for k in range(1, parts)], np.uint64)
+    edges = np.array([k * 2 ** (64 - SPARED_BITS) // parts for k in range(1, parts)], np.uint64)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, rows in read_blocks(batches):
-            runs, _ = read_runs([(x or "").encode() for x in rows["text"].to_pylist()], rows["held_out"].to_numpy(), order)
-            keys = np.concatenate([r.key for r in runs])
-            by_key = np.argsort(keys)
+            runs, _ = read_runs(rows, order)
+            keys = run_hashes(runs)
+            by_key = np.argsort(keys, kind="stable")
             counts = 2 * np.concatenate([r.count for r in runs]) + (np.arange(len(keys)) < len(runs[0].key))  # odd: a word
             keys, counts = keys[by_key], counts[by_key]
             cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
@@ -190,11 +195,11 @@ def walk(arcs: list[list[float]], failures: list[list[float]], states: list[int]
 
 def score_block(group: pa.Table, told: pa.Table, n_tokens: int, n_words: int, order: int) -> pa.Table:
     """Score the texts of a block with the sums it was told."""
-    unpack = zstandard.ZstdDecompressor().decompress
-    runs, starts = read_runs([unpack(x) for x in group["body"].to_pylist()], group["held_out"].to_numpy(), order)
-    keys = np.concatenate([r.key for r in runs])
+    rows = pa.concat_tables([pa.ipc.open_stream(x).read_all() for x in group["texts"].to_pylist()])
+    runs, starts = read_runs(rows, order)
+    keys = run_hashes(runs)
     totals = np.zeros(len(keys), np.int64)
-    totals[np.argsort(keys)] = np.concatenate([from_bytes(x) for x in told.sort_by("part")["counts"].to_pylist()])
+    totals[np.argsort(keys, kind="stable")] = np.concatenate([from_bytes(x) for x in told.sort_by("part")["counts"].to_pylist()])
     totals = np.split(totals, np.cumsum([len(r.key) for r in runs])[:-1])
     root = (totals[0] + ADDED) / (n_tokens + ADDED * (n_words + 1))
     arcs, failures = automaton(runs, totals, root)
@@ -208,7 +213,7 @@ def score_block(group: pa.Table, told: pa.Table, n_tokens: int, n_words: int, or
         scores.append(walk([w[x].tolist() for w, x in zip(arcs, at)], [w[x].tolist() for w, x in zip(failures, at)], reached[a:b].tolist()))
     word = runs[0].of_token
     known = np.add.reduceat((totals[0] > 0)[word].astype(np.int64), starts)
-    columns = [group["doc_id"], group["held_out"], ends - starts, known, np.full(len(group), n_tokens), np.add.reduceat(arcs[0][word], starts), scores]
+    columns = [rows["doc_id"], rows["held_out"], ends - starts, known, np.full(len(rows), n_tokens), np.add.reduceat(arcs[0][word], starts), scores]
     return pa.table(columns, names=[c.split()[0] for c in SCORES.split(", ")])
 
 
@@ -222,16 +227,16 @@ def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
     """
     docs = docs.select("doc_id", "held_out", "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    sums = landed(merged_counts(docs, order, math.ceil(size / BLOCK_BYTES / BLOCKS_PER_PART) or 1), "merged_counts")
+    sums = landed(merged_counts(docs, order, math.ceil(size / BLOCK_BYTES) or 1), "merged_counts")
     n_tokens, n_words = sums.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pack = zstandard.ZstdCompressor().compress
+        small = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))
         for block, rows in read_blocks(batches):
-            for batch in rows.to_batches():
-                body = pa.array([pack((x or "").encode()) for x in batch.column("text").to_pylist()], pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(batch), block)), batch.column("doc_id"), batch.column("held_out"), body],
-                                                 names=[c.split()[0] for c in BLOCKS.split(", ")])
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, rows.schema, options=small) as out:
+                out.write_table(rows.combine_chunks())
+            yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([sink.getvalue().to_pybytes()])], names=["block", "texts"])
 
     def score(group: pa.Table, told: pa.Table) -> pa.Table:
         return score_block(group, told, n_tokens, n_words, order)
