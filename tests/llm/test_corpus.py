@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from candlekeep.llm import (
@@ -225,6 +226,21 @@ def test_top_k_with_ties_and_unusable_vectors(spark):
     assert sorted(map(tuple, got.collect())) == sorted(want)
 
 
+def test_sequences_name_their_documents(spark):
+    """Cut in plain Python, each sequence lists the documents whose ids it holds."""
+    from tokenizers import Tokenizer
+
+    content = tokens.tokenizer_file(training_order.TOKENIZER)
+    known = Tokenizer.from_str(content)
+    docs = documents(spark, ODD).coalesce(1)
+    flat = [(d, t) for d, x in ODD for t in [*known.encode(x or "", add_special_tokens=False).ids, training_order.END_ID]]
+    want = [(k, sorted({d for d, _ in flat[a : a + 64]} - {None}), [t for _, t in flat[a : a + 64]]) for k, a in enumerate(range(0, len(flat), 64))]
+    want[-1][2].extend([training_order.END_ID] * (64 - len(want[-1][2])))
+    unpack = zstandard.ZstdDecompressor().decompress
+    got = training_order.token_sequences(docs, content, 64).orderBy("nth").collect()
+    assert [(r.nth, r.doc_ids, np.frombuffer(unpack(r.ids), "<u2").tolist()) for r in got] == want
+
+
 def test_training_order_shards_hold_every_token(spark):
     for n in (1, 2, 3, 5, 64, 1000, 4097):
         assert sorted(training_order.permuted(np.arange(n), n).tolist()) == list(range(n))
