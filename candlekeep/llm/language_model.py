@@ -58,12 +58,12 @@ def passed_on(count: np.ndarray, length: int) -> np.ndarray:
 
 def to_bytes(values: np.ndarray) -> bytes:
     """Numbers as compressed byte planes: high bytes are mostly alike."""
-    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
     return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
 
 
 def from_bytes(data: bytes, kind: type = np.int64) -> np.ndarray:
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(8, -1)
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
     return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
