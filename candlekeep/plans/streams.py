@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from candlekeep.plans.candles import CANDLE_PAGE_REJECTS_SQL
+from candlekeep.plans.candles import CANDLE_PAGE_REJECTS_SQL, DECODE_CANDLE_PAGES_SQL
 from candlekeep.plans.common import Tables
 from candlekeep.schemas import BARS_COLUMNS, CANDLE_VALUES, SERIES_KEY
 from candlekeep.sinks.revisions import read_table, start_table
 from candlekeep.sources.candle_pages import QUARANTINE, REJECT_COLUMNS
 from candlekeep.sources.tables import table_path
+from candlekeep.streaming.history import HISTORY_COLUMNS, changes, read_versions, stream_history
 from candlekeep.streaming.ingest import run_to_end
 from candlekeep.streaming.status import read_days, series_status, start_status
 
@@ -67,6 +68,26 @@ def stream_revisions(spark: SparkSession, root: str) -> DataFrame:
     return out.select(*SERIES_KEY, "start_time", *CANDLE_VALUES, "fetched_at", "page_id", "pos")
 
 
+def candle_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each candle in the folder's landed pages, with the time in which it was the newest known."""
+    run_dir = Tables(spark, root).run_dir("candle_history")
+    stream_history(spark, table_path(root, "[c]andle_pages"), f"{run_dir}/history", f"{run_dir}/checkpoint")
+    return changes(read_versions(spark, f"{run_dir}/history")).select(*HISTORY_COLUMNS)
+
+
+CANDLE_HISTORY_SQL = """
+WITH versions AS (
+    SELECT *, {'o': o, 'h': h, 'l': l, 'c': c, 'v': v, 'bv': bv, 'n': n} AS held,
+        lag(held) OVER (PARTITION BY market, symbol, interval_ms, start_time ORDER BY fetched_at, page_id, pos) AS before
+    FROM (""" + DECODE_CANDLE_PAGES_SQL + """)
+)
+SELECT market, symbol, interval_ms, start_time, row_number() OVER candle AS version, fetched_at AS known_from,
+    lead(fetched_at) OVER candle AS known_to, epoch_us(fetched_at) >= epoch_us(start_time) + interval_ms * 1000 AS closed,
+    o, h, l, c, v, bv, n
+FROM versions WHERE before IS NULL OR before IS DISTINCT FROM held
+WINDOW candle AS (PARTITION BY market, symbol, interval_ms, start_time ORDER BY fetched_at, page_id, pos)
+"""
+
 # The single candle page file of a table folder lands as one micro-batch (id 0), so its
 # quarantine is the page rejects with that batch id.
 STREAM_QUARANTINE_SQL = """

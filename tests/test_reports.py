@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import pytest
 
-from candlekeep.plans import reports
+from candlekeep.plans import reports, streams
 from tests.frames import assert_same_rows, duck
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job, sql", [
     (reports.daily_candles, reports.DAILY_CANDLES_SQL), (reports.revision_lag, reports.REVISION_LAG_SQL),
+    (reports.futures_premium, reports.FUTURES_PREMIUM_SQL), (reports.reconcile_timeframes, reports.RECONCILE_TIMEFRAMES_SQL),
+    (reports.similar_instruments, reports.SIMILAR_INSTRUMENTS_SQL), (streams.candle_history, streams.CANDLE_HISTORY_SQL),
 ])
 def test_matches_reference_sql(spark, tables, folder, job, sql):
     root = f"{tables}/{folder}"
