@@ -8,6 +8,7 @@ Models are fitted with numpy on a bounded sample of labelled rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlekeep.llm.common import landed, map_texts, word_hashes, words
+from candlekeep.llm.common import landed, map_texts, sliced, word_hashes, words
 
 BUCKET_BITS = 16
 BUCKETS = 1 << BUCKET_BITS
@@ -27,6 +28,7 @@ SYMBOLS = "#*$%&|<>"
 WINDOW = 5
 # Share of sampled texts that must have an item for it to get a weight.
 COMMON = 0.01
+COUNTED = ["item", "texts", "squares", "marked_texts", "marked_squares"]
 
 
 def repeated_words(hashes: np.ndarray, window: int = WINDOW) -> int:
@@ -69,12 +71,63 @@ def text_features(text: str | None) -> tuple[list[np.ndarray], np.ndarray]:
         min(1.0, len(raw) / n / 32),
         np.log1p(len(found)) / 10,
     ])
-    items = [
+    return hashed_items(hashes, raw), shares
+
+
+def hashed_items(hashes: np.ndarray, raw: np.ndarray) -> list[np.ndarray]:
+    """The buckets of a text's words, word pairs and three-byte windows, from its word hashes and its bytes."""
+    return [
         _buckets(hashes),
         _buckets(hashes[:-1] * np.uint64(3) ^ hashes[1:]),
         _buckets(raw[:-2] | raw[1:-1] << np.uint64(8) | raw[2:] << np.uint64(16)),
     ]
-    return items, shares
+
+
+@dataclass
+class ItemCounts:
+    """What a set of texts holds: for each item the texts with it and the sum of its squared shares, and the number of texts."""
+
+    texts: np.ndarray
+    squares: np.ndarray
+    n: int
+
+
+def count_items(docs: DataFrame, marked: DataFrame) -> tuple[ItemCounts, ItemCounts]:
+    """Count the items of all texts of `docs`, and of those whose doc_id is in `marked`, in one pass.
+
+    `marked` is a bounded sample of ids. Each task adds up its own texts, so at most one row for
+    each item and task is sent, and one for each item reaches the driver.
+    """
+    size = GROUPS * BUCKETS
+    rows = docs.select("doc_id", "text").join(F.broadcast(marked.select("doc_id", F.lit(1).alias("mark"))), "doc_id", "left")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, squares = np.zeros((2, size + 1), np.int64), np.zeros((2, size + 1))  # the last place counts all texts
+        for batch in batches:
+            for part in sliced([batch], "text"):
+                for text, mark in zip(part["text"].to_pylist(), part["mark"].to_pylist()):
+                    text = text or ""
+                    items = hashed_items(word_hashes(words(text)), np.frombuffer(text.encode(), np.uint8).astype(np.uint64))
+                    for which in (0, 1) if mark else (0,):
+                        texts[which, size] += 1
+                        for group, x in enumerate(items):
+                            counts = np.bincount(x)
+                            seen = np.flatnonzero(counts)
+                            texts[which, seen + group * BUCKETS] += 1
+                            squares[which, seen + group * BUCKETS] += (counts[seen] / len(x)) ** 2
+        item = np.flatnonzero(texts[0])
+        columns = [item, texts[0][item], squares[0][item], texts[1][item], squares[1][item]]
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], COUNTED)
+
+    names = [F.sum(name).alias(name) for name in COUNTED[1:]]
+    schema = "item long, texts long, squares double, marked_texts long, marked_squares double"
+    got = rows.mapInArrow(count, schema).groupBy("item").agg(*names).toArrow()
+    out = []
+    for name in ("texts", "squares", "marked_texts", "marked_squares"):
+        column = np.zeros(size + 1)
+        column[got["item"].to_numpy()] = got[name].to_numpy()
+        out.append(column)
+    return tuple(ItemCounts(texts[:-1], squares[:-1], int(texts[-1])) for texts, squares in (out[:2], out[2:]))
 
 
 @dataclass
@@ -100,6 +153,15 @@ def sigmoid(x):
     return 1 / (1 + np.exp(-np.clip(x, -50, 50)))
 
 
+def chosen_labels(labels: DataFrame, column: str, max_rows: int) -> DataFrame:
+    """(doc_id, label) of at most `max_rows` labelled documents, chosen by a hash of the id."""
+    return (
+        labels.where(F.col(column).isin(0, 1) & F.col("doc_id").isNotNull())
+        .groupBy("doc_id").agg(F.max(column).cast("int").alias("label"))
+        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    )
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_rows: int) -> DataFrame:
     """At most `max_rows` labelled documents as (doc_id, text, label), near copies once.
 
@@ -108,11 +170,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_rows: i
     the same smallest three-word shingle count as copies, or a group of them would lend its rare
     words a weight they don't deserve.
     """
-    chosen = (
-        labels.where(F.col(column).isin(0, 1) & F.col("doc_id").isNotNull())
-        .groupBy("doc_id").agg(F.max(column).cast("int").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    )
+    chosen = chosen_labels(labels, column, max_rows)
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # max_rows rows at most
 
     def with_signature(batch: pa.RecordBatch) -> dict:
@@ -179,33 +237,42 @@ def examples(sample: DataFrame) -> Examples:
     )
 
 
-def fit_linear(data: Examples, slope, steps: int = 100, rate: float = 0.05, decay: float = 1e-3) -> LinearModel:
+def fit_linear(data: Examples, slope, steps: int = 100, rate: float = 0.05, decay: float = 1e-3,
+               counts: ItemCounts | None = None, evidence: np.ndarray | None = None) -> LinearModel:
     """Minimise a loss by Adam on the whole sample. `slope(margins)` gives the loss's derivative for each row.
 
-    Features are scaled to equal size first, so that one rate suits frequent and rare ones.
+    Features are scaled to equal size first, so that one rate suits frequent and rare ones. Which are
+    used, and their size, comes from `counts` of a larger set of texts, or from the sample. `evidence`
+    is a weight for every item known beforehand: its mean over a text is one more share to learn from.
     """
     n = max(1, len(data.label))
-    size = np.sqrt(np.bincount(data.column, data.value.astype(float) ** 2, minlength=GROUPS * BUCKETS) / n)
-    seen = np.bincount(data.column, minlength=GROUPS * BUCKETS)
-    common = seen >= max(3, COMMON * n)  # rarer items would only let the model remember its examples
+    counts = counts or ItemCounts(
+        np.bincount(data.column, minlength=GROUPS * BUCKETS),
+        np.bincount(data.column, data.value.astype(float) ** 2, minlength=GROUPS * BUCKETS), n,
+    )
+    size = np.sqrt(counts.squares / max(1, counts.n))
+    common = counts.texts >= max(3, COMMON * counts.n)  # rarer items would only let the model remember its examples
     inverse = np.where(common, 1 / np.maximum(size, 1e-4), 0) / 30
+    evidence = np.zeros(GROUPS * BUCKETS) if evidence is None else evidence
+    all_shares = np.column_stack([data.shares, data.times(evidence)])
     data = data.only(common)
-    centre = data.shares.mean(0) if len(data.shares) else np.zeros(SHARES)
-    spread = data.shares.std(0) + 1e-3 if len(data.shares) else np.ones(SHARES)
-    shares = (data.shares - centre) / spread
-    theta = np.zeros(GROUPS * BUCKETS + SHARES + 1)
+    centre = all_shares.mean(0) if len(all_shares) else np.zeros(SHARES + 1)
+    spread = all_shares.std(0) + 1e-3 if len(all_shares) else np.ones(SHARES + 1)
+    shares = (all_shares - centre) / spread
+    theta = np.zeros(GROUPS * BUCKETS + SHARES + 2)
     first, second = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, steps + 1 if len(data.label) else 1):
-        margins = data.times(theta[: -SHARES - 1] * inverse) + shares @ theta[-SHARES - 1 : -1] + theta[-1]
+        margins = data.times(theta[: GROUPS * BUCKETS] * inverse) + shares @ theta[GROUPS * BUCKETS : -1] + theta[-1]
         errors = slope(margins)
         gradient = np.concatenate([data.transposed_times(errors) * inverse, errors @ shares, [errors.sum()]])
         gradient[:-1] += decay * theta[:-1]
         first = 0.9 * first + 0.1 * gradient
         second = 0.99 * second + 0.01 * gradient**2
         theta -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
-    weights = (theta[: -SHARES - 1] * inverse).reshape(GROUPS, BUCKETS).astype(np.float32)
-    share_weights = theta[-SHARES - 1 : -1] / spread
-    return LinearModel(weights, share_weights, float(theta[-1] - centre @ share_weights))
+    share_weights = theta[GROUPS * BUCKETS : -1] / spread
+    weights = theta[: GROUPS * BUCKETS] * inverse + share_weights[-1] * evidence
+    bias = float(theta[-1] - centre @ share_weights)
+    return LinearModel(weights.reshape(GROUPS, BUCKETS).astype(np.float32), share_weights[:-1], bias)
 
 
 def calibrated(model: LinearModel, margins: np.ndarray, label: np.ndarray) -> LinearModel:

@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlekeep.llm.common import crc_remainder, map_texts, table
-from candlekeep.llm.features import LinearModel, calibrated, examples, fit_linear, labelled_sample, sigmoid
+from candlekeep.llm.features import (
+    ItemCounts, LinearModel, calibrated, chosen_labels, count_items, examples, fit_linear, labelled_sample, sigmoid,
+)
 from candlekeep.llm.quality_rules import sample_margins
 
 FOLDS = 4
@@ -48,20 +50,35 @@ def estimate_prior(label: np.ndarray) -> float:
     return float(np.clip(label.mean() - PRIOR_MARGIN, 0.05, 0.95)) if len(label) else 0.5
 
 
+def goodness(good: ItemCounts, web: ItemCounts) -> np.ndarray:
+    """For each item, the log of how often good texts have it over how often they would if they were like the web.
+
+    An item that neither is expected in the good texts nor found there says nothing: zero.
+    """
+    return np.log((good.texts + 1) / (good.n * web.texts / max(1, web.n) + 1))
+
+
 def train_pu_model(docs: DataFrame, labels: DataFrame, max_rows: int = SAMPLE_ROWS) -> LinearModel:
-    """Fit on the good ones of at most `max_rows` labelled texts and on as many unlabelled ones, then calibrate.
+    """Fit on the good ones of at most `max_rows` labelled texts against unlabelled web text, then calibrate.
+
+    The items of all texts are counted. The counts choose the features and their scale, and say of
+    each item, rare ones too, whether good texts have it less often than the web. How much that and
+    each frequent item weigh is fitted on the labelled rows and as many unlabelled ones.
 
-    A fifth of the labelled texts is kept from the fit. It sets slope and offset of the
+    A fifth of the labelled texts is kept from all of this. It sets slope and offset of the
     log-odds, so that a fixed threshold fits texts that the model hasn't seen.
     """
+    kept_back = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(5)) == 0
+    chosen = chosen_labels(labels, "quality", max_rows)
+    web, good = count_items(docs, chosen.where(~kept_back & (F.col("label") == 1)))
     labelled = labelled_sample(docs, labels, "quality", max_rows)
     mixed = labelled_sample(docs, docs.select("doc_id", F.lit(0).alias("quality")), "quality", max_rows)
-    data = examples(labelled.unionByName(mixed.withColumn("label", F.lit(UNLABELLED))))
-    kept_back = (np.arange(len(data.label)) % 5 == 4) & (data.label != UNLABELLED)
-    prior = estimate_prior(data.label[data.label != UNLABELLED])
-    slope = risk_slope((data.label == 1) & ~kept_back, data.label == UNLABELLED, prior)
-    model = fit_linear(data, slope)
-    return calibrated(model, sample_margins(model, data)[kept_back], data.label[kept_back])
+    data = examples(labelled.where(~kept_back).unionByName(mixed.withColumn("label", F.lit(UNLABELLED))))
+    unseen = examples(labelled.where(kept_back))
+    prior = estimate_prior(np.concatenate([data.label[data.label != UNLABELLED], unseen.label]))
+    slope = risk_slope(data.label == 1, data.label == UNLABELLED, prior)
+    model = fit_linear(data, slope, counts=web, evidence=goodness(good, web))
+    return calibrated(model, sample_margins(model, unseen), unseen.label)
 
 
 def score_quality(docs: DataFrame, model: LinearModel, predict_at: float = PREDICT_AT) -> DataFrame:

@@ -14,7 +14,7 @@ import zstandard
 from pyspark.sql import functions as F
 
 from candlekeep.llm import (
-    bpe, language_model, packing, quality_pu, quality_rules, simhash, tokens, topk, toxicity, training_order, warc,
+    bpe, features, language_model, packing, quality_pu, quality_rules, simhash, tokens, topk, toxicity, training_order, warc,
 )
 
 WORDS = "the of and to in market price open close high low volume trade order book candle week month year gap".split()
@@ -276,6 +276,37 @@ def test_quality_models_tell_held_out_rows_apart(spark):
     assert quality_rules.passes_rules(docs, seen).columns == docs.columns
 
 
+def test_items_of_all_texts_are_counted(spark):
+    docs = documents(spark, [(i, prose(i, 9)) for i in range(30)] + [(30, None), (31, ""), (None, "b")])
+    web, good = features.count_items(docs, spark.createDataFrame([(i,) for i in range(0, 31, 3)], "doc_id long"))
+    for counts, chosen in ((web, lambda i: True), (good, lambda i: i is not None and i % 3 == 0)):
+        texts, squares = np.zeros((2, features.GROUPS, features.BUCKETS))
+        rows = [r.text for r in docs.collect() if chosen(r.doc_id)]
+        for text in rows:
+            for group, items in enumerate(features.text_features(text)[0]):
+                for item, n in Counter(items.tolist()).items():
+                    texts[group, item] += 1
+                    squares[group, item] += (n / len(items)) ** 2
+        assert counts.n == len(rows) and (counts.texts == texts.ravel()).all() and np.allclose(counts.squares, squares.ravel())
+
+
+def test_words_too_rare_for_the_sample_count_against_a_text(spark):
+    """The rare word is made up. It is on one page in 125, all of them bad and without a label."""
+    bad = lambda i: " | ".join(w + "%%%" for w in prose(i, 40).split()) + (" qzx" * 5 if i % 125 == 0 else "")
+    docs = documents(spark, [(i, bad(i) if i % 5 == 0 else prose(i, 40)) for i in range(2500)])
+    labels = spark.createDataFrame([(i, int(i % 5 != 0)) for i in range(2500) if i % 125], "doc_id long, quality int")
+    model = quality_pu.train_pu_model(docs, labels, max_rows=300)
+    word = features.text_features("qzx")[0][0][0]
+    assert model.weights[0][word] < 0
+    assert model.probability(prose(1, 40) + " qzx" * 5) < model.probability(prose(1, 40) + " qzy" * 5)
+
+
+def test_quality_model_without_any_rows(spark):
+    none = documents(spark, [])
+    model = quality_pu.train_pu_model(none, spark.createDataFrame([], "doc_id long, quality int"))
+    assert 0 <= model.probability("some words") <= 1 and 0 <= model.probability(None) <= 1
+
+
 def test_text_statistics():
     text = "a b c d e a b c d e\nx\n\nx\n #1 |"
     assert quality_rules.text_statistics(text) == (14, 15, 2, 1, 10)
