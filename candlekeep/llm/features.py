@@ -108,13 +108,13 @@ def count_items(docs: DataFrame, marked: DataFrame) -> tuple[ItemCounts, ItemCou
                 for text, mark in zip(part["text"].to_pylist(), part["mark"].to_pylist()):
                     text = text or ""
                     items = hashed_items(word_hashes(words(text)), np.frombuffer(text.encode(), np.uint8).astype(np.uint64))
-                    for which in (0, 1) if mark else (0,):
-                        texts[which, size] += 1
-                        for group, x in enumerate(items):
-                            counts = np.bincount(x)
-                            seen = np.flatnonzero(counts)
-                            texts[which, seen + group * BUCKETS] += 1
-                            squares[which, seen + group * BUCKETS] += (counts[seen] / len(x)) ** 2
+                    texts[: 2 if mark else 1, size] += 1
+                    for group, x in enumerate(items):
+                        seen, counts = np.unique(x, return_counts=True)  # for most texts quicker than a count of every bucket
+                        seen, square = seen + group * BUCKETS, (counts / max(1, len(x))) ** 2
+                        for which in (0, 1) if mark else (0,):
+                            texts[which, seen] += 1
+                            squares[which, seen] += square
         item = np.flatnonzero(texts[0])
         columns = [item, texts[0][item], squares[0][item], texts[1][item], squares[1][item]]
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], COUNTED)
