@@ -14,7 +14,7 @@ from candlekeep.plans import candles, catalogue, streams
 from candlekeep.plans.common import Tables
 from candlekeep.schemas import BARS_COLUMNS, CANDLE_PAGES, CATALOGUE_SNAPSHOTS
 from candlekeep.sinks.tables import write_clustered
-from candlekeep.sources.candle_pages import build_candle_rows, decode_candles
+from candlekeep.sources.candle_pages import PLAIN_PAGE, build_candle_rows, decode_candles
 from tests.frames import spark_rows
 from tests.test_catalogue import snap, spot
 from tests.test_semantics import MIN, OPEN, bars, element, minute, page
@@ -91,3 +91,19 @@ def test_time_range_reads_only_its_days(spark, tmp_path):
     assert len(got.inputFiles()) <= len(clustered.inputFiles())
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "day" in plan.split("PartitionFilters:")[1].split("PushedFilters:")[0]
+
+
+def test_plain_pages_are_read_without_looking_up_types(spark):
+    # All pages are made up. Spaces and numbers without quotes are plain; signs, exponents and odd items aren't.
+    plain = [[], GOOD, [element(OPEN, price=2.5), element(OPEN + MIN, price="3")]]
+    other = [[element(OPEN, price="-1")], [element(OPEN, price="1e3")], [element(float(OPEN))], [element(OPEN)[:11]], {"code": 1}]
+    texts = [*map(json.dumps, plain), f" {json.dumps(GOOD, separators=(',', ':'))}\n", *map(json.dumps, other), json.dumps(GOOD)[:-1]]
+    got = spark.createDataFrame([(t,) for t in texts], "body string").select(F.col("body").rlike(PLAIN_PAGE).alias("plain")).collect()
+    assert [r.plain for r in got] == [True] * 4 + [False] * 6
+    pages = spark.createDataFrame([page(k, t) for k, t in enumerate(texts)], CANDLE_PAGES)
+    rows, rejects = decode_candles(pages)
+    assert sorted((r.page_id, r.pos, r.o) for r in rows.collect()) == [
+        (1, 0, 9436.06), (2, 0, 2.5), (2, 1, 3.0), (3, 0, 9436.06), (4, 0, -1.0), (5, 0, 1000.0)]
+    assert sorted((r.page_id, r.reason) for r in rejects.collect()) == [(6, "open_time"), (7, "length"), (8, "not_array"), (9, "json")]
+    assert sorted((r.page_id, r.o) for r in build_candle_rows(pages).collect()) == [
+        (1, 9436.06), (2, 2.5), (2, 3.0), (3, 9436.06), (4, -1.0), (5, 1000.0), (6, 9436.06)]
