@@ -36,7 +36,7 @@ def apply_pages(spark: SparkSession, pages: DataFrame, table_path: str, quaranti
     are parsed once per batch.
     """
     landed = land_decoded_pages(spark, pages, f"{table_path.rstrip('/')}.batches/batch_id={batch_id}")
-    (landed.where(F.col("kind") == "refused").select(*REJECT_COLUMNS).dropDuplicates(["page_id"])
+    (landed.where(F.col("kind") == "refused").select(*REJECT_COLUMNS)
      .write.mode("overwrite").parquet(f"{quarantine_path.rstrip('/')}/batch_id={batch_id}"))
     batch = add_batch(landed.where(F.col("kind") == "candle").select(*CANDLE_ROW_COLUMNS), table_path, batch_id)
     if status_path:

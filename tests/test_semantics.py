@@ -138,6 +138,16 @@ def test_convert_epochs_rounding(spark):
     assert all(r.back_ms == r.open_ms for r in got)
 
 
+def test_decoding_uses_all_cores_and_keeps_each_page_once(spark):
+    # All rows in one of many partitions, as a scan gives them for a large row group.
+    landed = spark.createDataFrame([page(k, [element(OPEN)]) for k in range(50)], CANDLE_PAGES).coalesce(1)
+    rest = spark.createDataFrame([], CANDLE_PAGES).repartition(spark.sparkContext.defaultParallelism)
+    rows, _ = decode_candles(landed.union(landed).coalesce(1).union(rest))
+    tasks = [r.task for r in rows.select(F.spark_partition_id().alias("task")).collect()]
+    assert len(tasks) == 50
+    assert len(set(tasks)) > 1
+
+
 def test_latest_version_ignores_landing_order(spark):
     early = page(1, [element(OPEN, price="1")], fetched=minute(100))
     late = page(2, [element(OPEN, price="2")], fetched=minute(200))
