@@ -22,7 +22,7 @@ DAY_KEY = [*SERIES_KEY, "day"]
 
 def _starts_by_day(candles: DataFrame) -> DataFrame:
     rows = with_day(candles.select(*SERIES_KEY, "start_time"))
-    return rows.groupBy(*DAY_KEY).agg(F.array_sort(F.collect_set(F.unix_micros("start_time"))).alias("starts"))
+    return rows.groupBy(*DAY_KEY).agg(F.sort_array(F.collect_set(F.unix_micros("start_time"))).alias("starts"))
 
 
 def read_days(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
@@ -45,11 +45,11 @@ def start_status(candles: DataFrame, path: str) -> None:
 def add_to_status(candles: DataFrame, path: str, number: int) -> None:
     """Add the starts of batch `number` to the days that it touches."""
     spark, fresh = candles.sparkSession, _starts_by_day(candles)
-    span = fresh.agg(F.min("day").alias("first"), F.max("day").alias("last")).first()
+    span = with_day(candles.select("start_time")).agg(F.min("day").alias("first"), F.max("day").alias("last")).first()
     known = read_days(spark, path, before=number).where(F.col("day").between(F.lit(span["first"]), F.lit(span["last"])))
     both = fresh.join(known.withColumnRenamed("starts", "_known"), DAY_KEY, "left")
     none = F.array().cast("array<long>")
-    _write(both.withColumn("starts", F.array_sort(F.array_union("starts", F.coalesce("_known", none)))), f"{path}/batches/{number}", number)
+    _write(both.withColumn("starts", F.sort_array(F.array_union("starts", F.coalesce("_known", none)))), f"{path}/batches/{number}", number)
 
 
 def compact_status(spark: SparkSession, path: str) -> None:
@@ -71,11 +71,11 @@ def current_gaps(days: DataFrame) -> DataFrame:
     # A day's starts, and the first of the next day that has any, side by side with the one after each.
     following = F.lead(F.get("starts", 0)).over(Window.partitionBy(*SERIES_KEY).orderBy("day"))
     chain = days.select(*SERIES_KEY, F.array_compact(F.concat("starts", F.array(following))).alias("starts"))
-    step = F.col("interval_ms") * 1000
-    after = F.slice("starts", F.lit(2), F.size("starts"))
-    pairs = F.zip_with("starts", after, lambda a, b: F.struct((a + step).alias("start"), b.alias("end")))
-    return chain.select(*SERIES_KEY, F.explode(F.filter(pairs, lambda p: p["start"] < p["end"])).alias("gap")).select(
-        *SERIES_KEY, F.timestamp_micros("gap.start").alias("gap_start"), F.timestamp_micros("gap.end").alias("gap_end")
+    after = F.slice("starts", F.lit(2), F.size("starts")).alias("after")
+    pairs = chain.select(*SERIES_KEY, "starts", after).select(*SERIES_KEY, F.inline(F.arrays_zip("starts", "after")).alias("start", "end"))
+    gap_start = F.col("start") + F.col("interval_ms") * 1000
+    return pairs.where(gap_start < F.col("end")).select(
+        *SERIES_KEY, F.timestamp_micros(gap_start).alias("gap_start"), F.timestamp_micros("end").alias("gap_end")
     )
 
 
