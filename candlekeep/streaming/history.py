@@ -36,7 +36,9 @@ def read_versions(spark: SparkSession, path: str) -> DataFrame:
     folders += [f"{path}/batches/{n}" for n in finished_writes(spark, f"{path}/batches") if n > held]
     if not folders:
         return spark.createDataFrame([], SCHEMA).select(*COLUMNS)
-    return distinct_candle_rows(spark.read.schema(SCHEMA).parquet(*folders)).select(*COLUMNS)
+    rows = spark.read.schema(SCHEMA).parquet(*folders)
+    # A folder holds each page once, so only pages that were delivered to several batches can repeat.
+    return (distinct_candle_rows(rows) if len(folders) > 1 else rows).select(*COLUMNS)
 
 
 def compact_versions(spark: SparkSession, path: str) -> None:

@@ -36,6 +36,16 @@ def test_order_of_batches_replays_and_compaction_change_nothing(spark, pages, tm
     assert spark_rows(changes(read_versions(spark, path))) == expected
 
 
+def test_a_single_batch_is_read_without_a_shuffle(spark, pages, tmp_path):
+    path = f"{tmp_path}/history"
+    add_versions(pages.unionByName(pages), path, 0)  # every page delivered twice
+    versions = read_versions(spark, path)
+    assert "Exchange" not in versions._jdf.queryExecution().executedPlan().toString()
+    assert spark_rows(versions, ["page_id", "pos"]) == spark_rows(versions.select("page_id", "pos").distinct())
+    add_versions(pages, path, 1)
+    assert spark_rows(read_versions(spark, path)) == spark_rows(versions)
+
+
 def test_a_moment_shows_what_was_fetched_by_then(spark, pages, tmp_path):
     add_versions(pages, f"{tmp_path}/history", 0)
     times = sorted(r.fetched_at for r in pages.select("fetched_at").distinct().collect())
